@@ -87,8 +87,15 @@ def _ts_from_parts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: C
 _MONTH_ABBR = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
+def _sql_map(pairs) -> Column:
+    """A map literal from (key, value) text pairs, built as one SQL expression."""
+    def q(x: str) -> str:
+        return "'" + x.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return F.expr("map(" + ", ".join(f"{q(k)}, {q(v)}" for k, v in pairs) + ")")
+
+
 def _months() -> Column:
-    return F.create_map(*[x for i, m in enumerate(_MONTH_ABBR, start=1) for x in (F.lit(m), F.lit(str(i)))])
+    return _sql_map((m, str(i)) for i, m in enumerate(_MONTH_ABBR, start=1))
 
 
 def _hour12(h: Column, ampm: Column) -> Column:
@@ -160,8 +167,7 @@ def batch_tokens(c: Column | str) -> Column:
 
 
 def _alias_map() -> Column:
-    aliases = rules.state_aliases()
-    return F.create_map(*[F.lit(x) for k, v in aliases.items() for x in (k, v)])
+    return _sql_map(rules.state_aliases().items())
 
 
 def normalize_state(c: Column | str) -> Column:

@@ -95,9 +95,9 @@ def map_sku(lines: DataFrame, mapping_dim: DataFrame, prefer_mapping: bool = Fal
     ERP and master SKU are filled from the mapping only where the line's are blank,
     unless `prefer_mapping`, where a mapping value wins. Adds `mapped`. Row count is kept.
     """
-    m = broadcast_if_small(mapping_dim.select(
+    m = broadcast_if_small(mapping_dim).select(
         "platform", "clean_platform_sku", F.col("erp_sku").alias("_m_erp"), F.col("master_sku").alias("_m_master"),
-        F.lit(True).alias("_m_hit")))
+        F.lit(True).alias("_m_hit"))
     joined = lines.join(m, ["platform", "clean_platform_sku"], "left")
 
     def fill(own: str, theirs: str) -> Column:
@@ -118,8 +118,8 @@ def attach_sku_master(lines: DataFrame, master_dim: DataFrame) -> DataFrame:
     are the master's, empty when the ERP SKU is unknown. Row count is kept.
     """
     attrs = ("product_family", "category", "flavor", "pack_size")
-    m = broadcast_if_small(master_dim.select(
-        "erp_sku", F.col("master_sku").alias("_d_master"), *[F.col(a).alias(f"_d_{a}") for a in attrs]))
+    m = broadcast_if_small(master_dim).select(
+        "erp_sku", F.col("master_sku").alias("_d_master"), *[F.col(a).alias(f"_d_{a}") for a in attrs])
     joined = lines.drop(*[a for a in attrs if a in lines.columns]).join(m, "erp_sku", "left")
     return (joined
             .withColumn("master_sku", F.coalesce(C.nullif_blank("master_sku"), C.nullif_blank("_d_master"),

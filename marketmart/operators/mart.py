@@ -155,8 +155,8 @@ def product_expanded(fact: DataFrame, bundle_dim: DataFrame, master_dim: DataFra
         for m in temu.MONEY:
             j = j.withColumn(m, F.col(m) * share)
     attrs = ("master_sku", "product_family", "category", "flavor", "pack_size", "unit_size", "case_pack")
-    m = broadcast_if_small(master_dim.select(F.col("erp_sku").alias("_x_erp"), *[F.col(a).alias(f"_x_{a}")
-                                                                                 for a in attrs]))
+    m = broadcast_if_small(master_dim).select(F.col("erp_sku").alias("_x_erp"),
+                                              *[F.col(a).alias(f"_x_{a}") for a in attrs])
     j = j.drop(*[a for a in attrs if a in fact.columns]).join(m, F.col("analysis_erp_sku") == m["_x_erp"], "left")
     for a in attrs:
         j = j.withColumn(a, F.col(f"_x_{a}"))
@@ -176,7 +176,7 @@ def unmatched_sku(fact: DataFrame) -> DataFrame:
 
 def unknown_sku_report(fact: DataFrame, master_dim: DataFrame) -> DataFrame:
     """Lines whose ERP SKU is blank or unknown to the SKU master, per platform, SKU and file."""
-    known = broadcast_if_small(master_dim.select(F.col("erp_sku").alias("_known")).distinct())
+    known = broadcast_if_small(master_dim).select(F.col("erp_sku").alias("_known")).distinct()
     j = fact.join(known, fact["erp_sku"] == known["_known"], "left")
     blank = C.clean_text("erp_sku") == ""
     bad = j.filter(blank | F.col("_known").isNull())

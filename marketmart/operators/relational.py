@@ -87,16 +87,36 @@ def top_n(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
             .filter(F.col(rank_col) <= n))
 
 
+_SIZE_CHECKED: dict[int, tuple[DataFrame, DataFrame]] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark `df` for broadcast only after checking it has at most `max_rows` rows.
 
-    Meant for dimension tables, which are cached so the check and the join read them
-    once; a larger table is returned unmarked and joins by shuffle.
+    Meant for dimension tables: the table is cached, counted once (the answer is
+    remembered for this DataFrame object) and broadcast when small; a larger table is
+    returned unmarked and joins by shuffle. Derive projections from the returned frame
+    so the hint carries through them.
+    """
+    hit = _SIZE_CHECKED.get(id(df))
+    if hit is not None and hit[0] is df:
+        return hit[1]
+    cached = df if df.is_cached else df.cache()
+    n = cached.limit(max_rows + 1).count()
+    out = F.broadcast(cached) if n <= max_rows else cached
+    _SIZE_CHECKED[id(df)] = (df, out)
+    return out
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage: an eager checkpoint to the session's checkpoint folder.
+
+    Used for intermediates that several later steps read, so their plan is neither
+    recomputed per reader nor re-analysed as part of every downstream plan.
     """
-    if not df.is_cached:
-        df = df.cache()
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    from marketmart.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def position(*cols: Column | str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketmart import rules
 from marketmart.functions import cleaning as C
 from marketmart.operators.feeds import PLATFORM_RANK, attach_sku_master, map_sku
-from marketmart.operators.relational import broadcast_if_small, fill_down, first_non_blank, keep_first
+from marketmart.operators.relational import broadcast_if_small, fill_down, first_non_blank, keep_first, materialize
 
 ORDER_KEYS = ["source_file", "order_id"]
 
@@ -126,8 +126,13 @@ def distinct_warehouse_rows(warehouse_orders: DataFrame, warehouse_products: Dat
             .select("kind", "reference", "warehouse_order", "erp_sku", "quantity", "source_file", "row_no"))
 
 
-def _has_rows(df: DataFrame) -> bool:
-    return len(df.select(F.lit(1)).take(1)) > 0
+def _all_present(*tables: DataFrame) -> DataFrame:
+    """One row `_k = 0` when every table has a row, else no row (evaluated lazily)."""
+    flag = None
+    for t in tables:
+        one = t.select(F.lit(0).alias("_k")).limit(1)
+        flag = one if flag is None else flag.join(one, "_k", "inner")
+    return flag
 
 
 def bridge_rows(order_info: DataFrame, warehouse_orders: DataFrame, warehouse_products: DataFrame) -> DataFrame:
@@ -138,8 +143,8 @@ def bridge_rows(order_info: DataFrame, warehouse_orders: DataFrame, warehouse_pr
     Blank or null keys never match. `_pos` orders rows by order-info position, then
     warehouse positions. Empty when any input is empty.
     """
-    if not (_has_rows(order_info) and _has_rows(warehouse_orders) and _has_rows(warehouse_products)):
-        order_info = order_info.limit(0)
+    present = F.broadcast(_all_present(order_info, warehouse_orders, warehouse_products))
+    order_info = order_info.withColumn("_k", F.lit(0)).join(present, "_k", "left_semi").drop("_k")
     oi = order_info_rows(order_info)
     tokens = oi.select(
         "order_id", "state", "order_date",
@@ -210,7 +215,7 @@ def fallback_components(lines: DataFrame, master_dim: DataFrame) -> DataFrame:
     grouped = (lines.withColumn("clean_platform_sku", C.clean_sku("platform_sku"))
                .groupBy(*ORDER_KEYS, "platform_sku", "clean_platform_sku")
                .agg(F.sum("quantity").alias("quantity")))
-    known = broadcast_if_small(master_dim.select(F.col("erp_sku").alias("_known")).distinct())
+    known = broadcast_if_small(master_dim).select(F.col("erp_sku").alias("_known")).distinct()
     j = grouped.join(known, grouped["clean_platform_sku"] == known["_known"], "left")
     return j.select(*ORDER_KEYS, "platform_sku", "clean_platform_sku",
                     F.when(F.col("_known").isNotNull(), F.col("clean_platform_sku")).otherwise(F.lit(""))
@@ -278,10 +283,14 @@ def allocate_order_money(with_money: DataFrame) -> DataFrame:
 def temu_fact(settlement: DataFrame, order_info: DataFrame, warehouse_orders: DataFrame,
               warehouse_products: DataFrame, mapping_dim: DataFrame, master_dim: DataFrame,
               sales_factor: str = rules.TEMU_SALES_FACTOR, prefer_mapping: bool = False) -> DataFrame:
-    """Allocated, mapped and enriched Temu product lines (decimal money, with `_pos`)."""
-    lines = temu_lines(settlement)
-    financials = temu_order_financials(lines, sales_factor)
-    bridge = order_sku_bridge(order_info, warehouse_orders, warehouse_products)
+    """Allocated, mapped and enriched Temu product lines (decimal money, with `_pos`).
+
+    The filled-down lines, the order money and the bridge are each read by several
+    later steps, so each is materialized once.
+    """
+    lines = materialize(temu_lines(settlement))
+    financials = materialize(temu_order_financials(lines, sales_factor))
+    bridge = materialize(order_sku_bridge(order_info, warehouse_orders, warehouse_products))
     components = choose_components(financials, bridge_components(bridge), fallback_components(lines, master_dim))
     orders = attach_order_attrs(financials, bridge_order_attrs(bridge))
     allocated = allocate_order_money(attach_order_money(components, orders))

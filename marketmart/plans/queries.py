@@ -215,7 +215,7 @@ def distinct_warehouse_rows(spark, folder):
 
 
 def _bridge(L: Landed) -> DataFrame:
-    return temu.order_sku_bridge(L["temu_order_info"], L["warehouse_orders"], L["warehouse_products"])
+    return Rel.materialize(temu.order_sku_bridge(L["temu_order_info"], L["warehouse_orders"], L["warehouse_products"]))
 
 
 def order_sku_bridge(spark, folder):
@@ -243,8 +243,8 @@ def fallback_components(spark, folder):
 
 def _components(m: MartInputs):
     L = m.landed
-    lines = temu.temu_lines(L["temu_settlement"])
-    fin = temu.temu_order_financials(lines)
+    lines = Rel.materialize(temu.temu_lines(L["temu_settlement"]))
+    fin = Rel.materialize(temu.temu_order_financials(lines))
     bridge = _bridge(L)
     comps = temu.choose_components(fin, temu.bridge_components(bridge), temu.fallback_components(lines, m.master_dim))
     return fin, bridge, comps
@@ -257,7 +257,7 @@ def choose_components(spark, folder):
 
 def attach_order_attrs(spark, folder):
     L = Landed(spark, folder)
-    fin = temu.temu_order_financials(temu.temu_lines(L["temu_settlement"]))
+    fin = Rel.materialize(temu.temu_order_financials(temu.temu_lines(L["temu_settlement"])))
     out = temu.attach_order_attrs(fin, temu.bridge_order_attrs(_bridge(L)))
     return out.select("source_file", "order_id", "platform_sku",
                       *[F.col(c).cast("double").alias(c) for c in ("quantity", *temu.MONEY)],
@@ -333,7 +333,7 @@ def cross_file_duplicate_orders(spark, folder):
 
 def money_conservation_check(spark, folder):
     m = inputs(spark, folder)
-    fin = temu.temu_order_financials(temu.temu_lines(m.landed["temu_settlement"]))
+    fin = Rel.materialize(temu.temu_order_financials(temu.temu_lines(m.landed["temu_settlement"])))
     return mart.money_conservation_check(fin, publish_lines(m.temu))
 
 
