@@ -17,7 +17,10 @@ from marketmart import rules
 # Parsed money and quantities: 6 decimals, ample integer digits for sums.
 NUMBER = DecimalType(28, 6)
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode whitespace character (tab, line breaks, no-break space, U+3000, ...),
+# trimmed from both ends of exported text.
+WHITESPACE = "".join(chr(c) for c in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x85, 0xA0, 0x1680,
+                                      *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -27,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Null -> empty text; strip leading and trailing Unicode whitespace."""
-    return F.regexp_replace(F.coalesce(_col(c).cast("string"), F.lit("")), _EDGE_SPACE, "")
+    return F.btrim(F.coalesce(_col(c).cast("string"), F.lit("")), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -104,14 +107,32 @@ def _hour12(h: Column, ampm: Column) -> Column:
     return F.when((hour >= 1) & (hour <= 12), (hour % 12) + F.when(pm, 12).otherwise(0))
 
 
+_UTC_ZONES = ("UTC", "GMT", "Etc/UTC", "Etc/GMT", "Z", "+00:00", "Zulu", "UCT")
+_TS_PATTERNS = ("MMM d, yyyy h:mm:ss a", "M/d/yyyy h:mm:ss a", "yyyy-M-d H:mm:ss", "yyyy/M/d H:mm")
+
+
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """Lenient wall-clock timestamp parse; a trailing zone name is dropped, never applied.
 
     Shapes (one- or two-digit fields): `Mon d, yyyy h:mm:ss AM [ZONE]`, `M/d/yyyy h:mm:ss AM`,
-    `yyyy-MM-dd HH:mm:ss`, `yyyy/M/d H:mm`. Anything else gives null. The result does not
-    depend on the session time zone.
+    `yyyy-MM-dd HH:mm:ss`, `yyyy/M/d H:mm`. Anything else gives null. In a UTC session the
+    shapes are parsed by date patterns (a UTC wall clock has no gaps); otherwise by
+    extracting the fields, so the result never depends on the session time zone.
     """
     t = clean_text(c)
+    if _session_is_utc():
+        text = F.regexp_replace(F.regexp_replace(t, r"\s+", " "), r"([AaPp][Mm]) [A-Za-z]{1,6}$", "$1")
+        return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in _TS_PATTERNS]).cast("timestamp_ntz")
+    return _parse_timestamp_fields(t)
+
+
+def _parse_timestamp_fields(t: Column) -> Column:
     p1 = r"^([A-Za-z]{3})[A-Za-z]*\.? +(\d{1,2}), *(\d{4}) +(\d{1,2}):(\d{2}):(\d{2}) *([AaPp][Mm])(?: +[A-Za-z]{1,6})?$"
     p2 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{2}):(\d{2}) *([AaPp][Mm])$"
     p3 = r"^(\d{4})-(\d{1,2})-(\d{1,2}) +(\d{1,2}):(\d{2}):(\d{2})$"
