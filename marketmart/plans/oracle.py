@@ -1,18 +1,370 @@
-"""DuckDB SQL that states what some jobs return, one `.sql` file per job in `sql/`.
+"""DuckDB SQL stating what the mart jobs return, used to test the Spark jobs.
 
-Each file is written over the landed tables registered as views under their
-table names; the tests compare the Spark job with it.
+Each constant is one DuckDB `SELECT` over the landed tables registered as views
+under their table names. They are written from the business rules directly
+(window functions and ordered aggregates where the rules speak of file order),
+not from the Spark plans. Amounts allocated by quantity share are carried to 6
+decimals, as the mart stores them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from marketmart import rules
+from marketmart.functions.cleaning import WHITESPACE
 
-SQL_DIR = Path(__file__).with_name("sql")
+_WS = "||".join(f"chr({ord(c)})" for c in WHITESPACE)
 
 
-def load() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+def ct(x: str) -> str:
+    """clean_text: null as '', Unicode whitespace trimmed."""
+    return f"trim(coalesce(CAST({x} AS VARCHAR), ''), {_WS})"
 
 
-ORACLE_SQL = load()
+def _plain(t: str) -> str:
+    return f"regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"
+
+
+def num(x: str, default: str | None = "1") -> str:
+    t = ct(x)
+    d = "NULL" if default is None else default
+    return f"(CASE WHEN {_plain(t)} THEN CAST({t} AS DECIMAL(28,6)) ELSE {d} END)"
+
+
+def money(x: str) -> str:
+    s = f"coalesce(CAST({x} AS VARCHAR), '')"
+    for ch in (",", "$", "¥", "￥", ")"):
+        s = f"replace({s}, '{ch}', '')"
+    s = f"replace({s}, '(', '-')"
+    t = ct(s)
+    return f"(CASE WHEN {_plain(t)} THEN CAST({t} AS DECIMAL(28,6)) ELSE 0 END)"
+
+
+def zs(x: str) -> str:
+    return f"(CASE WHEN {x} IS NULL OR abs({x}) < 0.01 THEN 0 ELSE {x} END)"
+
+
+def ts(x: str) -> str:
+    t = f"regexp_replace(regexp_replace({ct(x)}, '\\s+', ' ', 'g'), '([AaPp][Mm]) [A-Za-z]{{1,6}}$', '\\1')"
+    fmts = ("%b %d, %Y %I:%M:%S %p", "%m/%d/%Y %I:%M:%S %p", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d %H:%M")
+    return "coalesce(" + ", ".join(f"try_strptime({t}, '{f}')" for f in fmts) + ")"
+
+
+def csku(x: str) -> str:
+    return ct(f"regexp_replace({ct(x)}, '(?i)-FB[MA]$', '')")
+
+
+def std(x: str) -> str:
+    return f"regexp_replace({ct(x)}, '\\.0$', '')"
+
+
+def state(x: str) -> str:
+    t = ct(x)
+    key = ct(f"replace(upper({t}), '.', '')")
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in rules.state_aliases().items())
+    return (f"(CASE WHEN {t} = '' THEN '' ELSE coalesce(CASE {key} {cases} END, CASE {t} {cases} END, "
+            f"CASE WHEN regexp_full_match({t}, '\\p{{L}}{{2}}') THEN {t} END, '') END)")
+
+
+def month(x: str) -> str:
+    return f"strftime({x}, '%Y-%m')"
+
+
+def status_of(f: str) -> str:
+    return f"(CASE WHEN lower({f}) LIKE '%unsettled%' OR {f} LIKE '%未结算%' THEN 'Unsettled' ELSE 'Settled' END)"
+
+
+def joined(x: str, sep: str) -> str:
+    """join_unique: distinct trimmed values, blanks and nan/none/null dropped, sorted, joined."""
+    v = ct(x)
+    return (f"coalesce(array_to_string(list_sort(list_distinct(list({v}) FILTER (WHERE {v} <> '' "
+            f"AND lower({v}) NOT IN ('nan', 'none', 'null')))), '{sep}'), '')")
+
+
+DIMENSIONS = f"""
+md_rows AS (
+  SELECT row_no, {std('erp_sku')} AS erp_sku, {ct('master_sku')} AS master_sku,
+         nullif({ct('product_family')}, '') AS fam, nullif({ct('category')}, '') AS cat,
+         {ct('flavor')} AS flavor, {ct('pack_size')} AS pack_size, {ct('unit_size')} AS unit_size,
+         {ct('case_pack')} AS case_pack, {ct('status')} AS status
+  FROM sku_master WHERE {std('erp_sku')} <> ''),
+md_filled AS (
+  SELECT *, coalesce(last_value(fam IGNORE NULLS) OVER w, '') AS product_family,
+            coalesce(last_value(cat IGNORE NULLS) OVER w, '') AS category
+  FROM md_rows WINDOW w AS (ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+md AS (
+  SELECT erp_sku, CASE WHEN master_sku = '' THEN erp_sku ELSE master_sku END AS master_sku, product_family,
+         category, flavor, pack_size, unit_size, case_pack, status
+  FROM (SELECT *, row_number() OVER (PARTITION BY erp_sku ORDER BY row_no) AS rn FROM md_filled) WHERE rn = 1),
+mp AS (
+  SELECT platform, clean_platform_sku, erp_sku, master_sku FROM (
+    SELECT {ct('platform')} AS platform,
+           CASE WHEN {csku('clean_platform_sku')} <> '' THEN {csku('clean_platform_sku')}
+                ELSE {csku('platform_sku')} END AS clean_platform_sku,
+           {ct('erp_sku')} AS erp_sku, {ct('master_sku')} AS master_sku, row_no
+    FROM sku_mapping)
+  QUALIFY row_number() OVER (PARTITION BY platform, clean_platform_sku ORDER BY row_no) = 1)"""
+
+
+def _feed_lines(name: str, platform: str, table: str, keep: str, order_id: str, date: str, st: str, sku: str,
+                gmv: str, ship: str, pdisc: str, sdisc: str, rank: int) -> str:
+    return f"""
+{name}_base AS (
+  SELECT '{platform}' AS platform, {ct(order_id)} AS order_id, {ts(date)} AS order_date, {state(st)} AS state,
+         {ct(sku)} AS platform_sku, {csku(sku)} AS clean_platform_sku, {num('quantity')} AS quantity,
+         CAST({gmv} AS DECIMAL(28,6)) AS gmv_product, CAST({ship} AS DECIMAL(28,6)) AS shipping_revenue,
+         CAST({pdisc} AS DECIMAL(28,6)) AS platform_discount, CAST({sdisc} AS DECIMAL(28,6)) AS seller_discount,
+         '' AS settlement_status, source_file, row_no
+  FROM {table} WHERE {keep}),
+{name} AS (
+  SELECT b.platform, b.order_id, b.order_date, b.state, b.platform_sku, b.clean_platform_sku,
+         coalesce(nullif(b.clean_platform_sku, ''), nullif(mp.erp_sku, ''), '') AS erp_sku,
+         coalesce(nullif(mp.master_sku, ''), nullif(md.master_sku, ''),
+                  coalesce(nullif(b.clean_platform_sku, ''), nullif(mp.erp_sku, ''), '')) AS master_sku,
+         coalesce(md.product_family, '') AS product_family, coalesce(md.category, '') AS category,
+         coalesce(md.flavor, '') AS flavor, coalesce(md.pack_size, '') AS pack_size, b.quantity, b.gmv_product,
+         b.shipping_revenue, b.gmv_product + b.shipping_revenue AS gmv_incl_shipping_tax, b.platform_discount,
+         b.seller_discount, b.settlement_status, b.source_file,
+         {rank} AS p_rank, b.row_no AS line, '' AS sub
+  FROM {name}_base b
+  LEFT JOIN mp ON mp.platform = b.platform AND mp.clean_platform_sku = b.clean_platform_sku
+  LEFT JOIN md ON md.erp_sku = coalesce(nullif(b.clean_platform_sku, ''), nullif(mp.erp_sku, ''), ''))"""
+
+
+AMAZON = _feed_lines(
+    "amazon_lines", "Amazon", "amazon_settlement",
+    f"{ct('order_id')} <> '' AND lower({ct('order_id')}) <> 'order id'",
+    "order_id", "date_time", "order_state", "sku",
+    f"{money('product_sales')} + {money('promotional_rebates')}", money("shipping_credits"), "0", "0", 0)
+
+TIKTOK = _feed_lines(
+    "tiktok_lines", "TikTok", "tiktok_orders",
+    f"{ct('order_id')} <> '' AND lower({ct('order_id')}) NOT LIKE '%platform unique%' "
+    f"AND lower({ct('order_id')}) NOT LIKE '%order id%' "
+    f"AND lower(coalesce(seller_sku, '')) NOT LIKE '%seller sku input by the seller%'",
+    "order_id", "created_time", "state", "seller_sku",
+    money("sku_subtotal_after_discount"), money("shipping_fee_after_discount"), money("platform_discount"),
+    money("seller_discount"), 1)
+
+_SEPARATORS = "[\\x{4E00}-\\x{9FFF}\\s\\pZ\\x{0B}\\x{85},，;；/、]+"
+
+TEMU = f"""
+tl_filled AS (
+  SELECT *, last_value(nullif({ct('po_number')}, '') IGNORE NULLS) OVER (
+           PARTITION BY source_file ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS order_id
+  FROM temu_settlement),
+temu_lines AS (
+  SELECT source_file, row_no, order_id, {ct('sku_code')} AS platform_sku, {num('quantity')} AS quantity,
+         {money('sales_proceeds')} AS sales, {money('sales_reversal')} AS sales_reversal,
+         {money('shipping_proceeds')} AS shipping, {money('shipping_reversal')} AS shipping_reversal,
+         {status_of('source_file')} AS settlement_status
+  FROM tl_filled WHERE order_id IS NOT NULL),
+fin_sums AS (
+  SELECT source_file, order_id, sum(quantity) AS quantity,
+         coalesce(array_to_string(list_sort(list_distinct(list(platform_sku) FILTER (
+             WHERE platform_sku <> '' AND lower(platform_sku) <> 'nan'))), ' + '), '') AS platform_sku,
+         {zs('(sum(sales) - abs(sum(sales_reversal))) * 1.25')} AS gmv_product,
+         {zs('sum(shipping) - abs(sum(shipping_reversal))')} AS shipping_revenue,
+         max(settlement_status) AS settlement_status, min(row_no) AS first_row
+  FROM temu_lines GROUP BY source_file, order_id),
+temu_order_financials AS (
+  SELECT *, {zs('gmv_product + shipping_revenue')} AS gmv_incl_shipping_tax FROM fin_sums),
+all_present AS (
+  SELECT (SELECT count(*) FROM temu_order_info) > 0 AND (SELECT count(*) FROM warehouse_orders) > 0
+         AND (SELECT count(*) FROM warehouse_products) > 0 AS ok),
+oi AS (
+  SELECT source_file, row_no, {ct('order_id')} AS order_id, province, {ts('order_created_time')} AS order_date,
+         list_filter(string_split_regex(coalesce(batch_order_ids, ''), '{_SEPARATORS}'), lambda x: x <> '') AS toks
+  FROM temu_order_info WHERE (SELECT ok FROM all_present)),
+tok AS (
+  SELECT source_file AS oi_file, row_no AS oi_row, order_id, province, order_date,
+         unnest(CASE WHEN len(toks) > 0 THEN toks ELSE [NULL::VARCHAR] END) AS batch_id,
+         unnest(CASE WHEN len(toks) > 0 THEN range(len(toks)) ELSE [0] END) AS tok_pos
+  FROM oi),
+wo AS (
+  SELECT reference, warehouse_order, source_file AS wo_file, row_no AS wo_row FROM (
+    SELECT {ct('order_reference')} AS reference, {ct('warehouse_order_id')} AS warehouse_order, source_file, row_no
+    FROM warehouse_orders)
+  QUALIFY row_number() OVER (PARTITION BY reference, warehouse_order ORDER BY source_file, row_no) = 1),
+wp AS (
+  SELECT warehouse_order, erp_sku, quantity, source_file AS wp_file, row_no AS wp_row FROM (
+    SELECT {ct('warehouse_order_id')} AS warehouse_order, {std('erp_sku')} AS erp_sku,
+           CAST({num('quantity')} AS DOUBLE) AS quantity, source_file, row_no
+    FROM warehouse_products)
+  QUALIFY row_number() OVER (PARTITION BY warehouse_order, erp_sku, quantity ORDER BY source_file, row_no) = 1),
+bridge_all AS (
+  SELECT tok.order_id, tok.batch_id, wo.warehouse_order, wp.erp_sku, wp.quantity, tok.province, tok.order_date,
+         tok.oi_file, tok.oi_row, tok.tok_pos, wo.wo_file, wo.wo_row, wp.wp_file, wp.wp_row
+  FROM tok
+  LEFT JOIN wo ON wo.reference = tok.batch_id AND wo.reference <> ''
+  LEFT JOIN wp ON wp.warehouse_order = wo.warehouse_order AND wp.warehouse_order <> ''),
+bridge_first AS (
+  SELECT * FROM bridge_all
+  QUALIFY row_number() OVER (PARTITION BY order_id, batch_id, warehouse_order, erp_sku
+                             ORDER BY oi_file, oi_row, tok_pos, wo_file NULLS FIRST, wo_row NULLS FIRST,
+                                      wp_file NULLS FIRST, wp_row NULLS FIRST) = 1),
+bridge AS (
+  SELECT * FROM bridge_first
+  WHERE coalesce(erp_sku, '') <> ''
+     OR order_id NOT IN (SELECT order_id FROM bridge_first WHERE coalesce(erp_sku, '') <> '')),
+bridge_attrs AS (
+  SELECT order_id,
+         coalesce(first({ct('province')} ORDER BY oi_file, oi_row, tok_pos, wo_file NULLS FIRST, wo_row NULLS FIRST,
+                        wp_file NULLS FIRST, wp_row NULLS FIRST)
+                  FILTER (WHERE {ct('province')} <> '' AND lower({ct('province')}) <> 'nan'), '') AS raw_state,
+         min(order_date) AS order_date
+  FROM bridge GROUP BY order_id),
+bridge_order_attrs AS (SELECT order_id, {state('raw_state')} AS state, order_date FROM bridge_attrs),
+bridge_components AS (
+  SELECT order_id, erp_sku, sum(coalesce(quantity, 1)) AS quantity
+  FROM bridge WHERE coalesce(erp_sku, '') <> '' GROUP BY order_id, erp_sku),
+fallback_components AS (
+  SELECT source_file, order_id, platform_sku, clean_platform_sku,
+         CASE WHEN clean_platform_sku IN (SELECT erp_sku FROM md) THEN clean_platform_sku ELSE '' END AS erp_sku,
+         CAST(quantity AS DOUBLE) AS quantity
+  FROM (SELECT source_file, order_id, platform_sku, {csku('platform_sku')} AS clean_platform_sku,
+               sum(quantity) AS quantity
+        FROM temu_lines GROUP BY ALL)),
+choose_components AS (
+  SELECT f.source_file, f.order_id, f.platform_sku, {csku('f.platform_sku')} AS clean_platform_sku, b.erp_sku,
+         CAST(b.quantity AS DOUBLE) AS quantity, true AS from_bridge
+  FROM temu_order_financials f JOIN bridge_components b ON b.order_id = f.order_id
+  UNION ALL
+  SELECT source_file, order_id, platform_sku, clean_platform_sku, erp_sku, quantity, false AS from_bridge
+  FROM fallback_components WHERE order_id NOT IN (SELECT order_id FROM bridge_components)),
+attach_order_attrs AS (
+  SELECT f.*, coalesce(a.state, '') AS state, a.order_date
+  FROM temu_order_financials f LEFT JOIN bridge_order_attrs a ON a.order_id = f.order_id),
+allocated AS (
+  SELECT c.*, o.gmv_product AS order_gmv_product, o.shipping_revenue AS order_shipping_revenue,
+         o.gmv_incl_shipping_tax AS order_gmv_incl_shipping_tax, o.state, o.order_date, o.settlement_status,
+         o.first_row,
+         CASE WHEN sum(c.quantity) OVER k > 0 THEN c.quantity / sum(c.quantity) OVER k
+              ELSE 1.0 / count(*) OVER k END AS share
+  FROM choose_components c JOIN attach_order_attrs o ON o.source_file = c.source_file AND o.order_id = c.order_id
+  WINDOW k AS (PARTITION BY c.source_file, c.order_id)),
+temu_alloc AS (
+  SELECT *, round({zs('CAST(order_gmv_product AS DOUBLE) * share')}, 6) AS gmv_product,
+            round({zs('CAST(order_shipping_revenue AS DOUBLE) * share')}, 6) AS shipping_revenue,
+            round({zs('CAST(order_gmv_incl_shipping_tax AS DOUBLE) * share')}, 6) AS gmv_incl_shipping_tax
+  FROM allocated),
+temu_fact AS (
+  SELECT 'Temu' AS platform, t.order_id, t.order_date, t.state, t.platform_sku, t.clean_platform_sku,
+         coalesce(nullif(t.erp_sku, ''), nullif(mp.erp_sku, ''), '') AS erp_sku,
+         coalesce(nullif(mp.master_sku, ''), nullif(md.master_sku, ''),
+                  coalesce(nullif(t.erp_sku, ''), nullif(mp.erp_sku, ''), '')) AS master_sku,
+         coalesce(md.product_family, '') AS product_family, coalesce(md.category, '') AS category,
+         coalesce(md.flavor, '') AS flavor, coalesce(md.pack_size, '') AS pack_size, t.quantity,
+         t.gmv_product, t.shipping_revenue, t.gmv_incl_shipping_tax, 0 AS platform_discount, 0 AS seller_discount,
+         t.settlement_status, t.source_file, 2 AS p_rank, t.first_row AS line, t.erp_sku AS sub
+  FROM temu_alloc t
+  LEFT JOIN mp ON mp.platform = 'Temu' AND mp.clean_platform_sku = t.clean_platform_sku
+  LEFT JOIN md ON md.erp_sku = coalesce(nullif(t.erp_sku, ''), nullif(mp.erp_sku, ''), ''))"""
+
+LINE_COLUMNS = ("platform, order_id, order_date, state, platform_sku, clean_platform_sku, erp_sku, master_sku, "
+                "product_family, category, flavor, pack_size, CAST(quantity AS DOUBLE) AS quantity, "
+                "CAST(gmv_product AS DOUBLE) AS gmv_product, CAST(shipping_revenue AS DOUBLE) AS shipping_revenue, "
+                "CAST(gmv_incl_shipping_tax AS DOUBLE) AS gmv_incl_shipping_tax, "
+                "CAST(platform_discount AS DOUBLE) AS platform_discount, "
+                "CAST(seller_discount AS DOUBLE) AS seller_discount, settlement_status, source_file")
+
+FACT = f"""
+fact_lines AS (
+  SELECT * FROM amazon_lines UNION ALL BY NAME SELECT * FROM tiktok_lines UNION ALL BY NAME SELECT * FROM temu_fact),
+fact_product AS (
+  SELECT {LINE_COLUMNS}, {month('order_date')} AS month, p_rank, line, sub FROM fact_lines),
+fact_order AS (
+  SELECT platform, order_id, min(order_date) AS order_date,
+         coalesce(first({ct('state')} ORDER BY p_rank, source_file, line, sub)
+                  FILTER (WHERE {ct('state')} <> '' AND lower({ct('state')}) <> 'nan'), '') AS state,
+         CAST(sum(CAST(quantity AS DECIMAL(28,6))) AS DOUBLE) AS quantity,
+         CAST({zs('sum(CAST(gmv_product AS DECIMAL(28,6)))')} AS DOUBLE) AS gmv_product,
+         CAST({zs('sum(CAST(shipping_revenue AS DECIMAL(28,6)))')} AS DOUBLE) AS shipping_revenue,
+         CAST({zs('sum(CAST(gmv_incl_shipping_tax AS DECIMAL(28,6)))')} AS DOUBLE) AS gmv_incl_shipping_tax,
+         CAST({zs('sum(CAST(gmv_incl_shipping_tax AS DECIMAL(28,6)))')} AS DOUBLE) AS aov,
+         {joined('settlement_status', '/')} AS settlement_status, {joined('source_file', '; ')} AS source_file,
+         {month('min(order_date)')} AS month
+  FROM fact_product GROUP BY platform, order_id)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(p.strip("\n") for p in parts) + "\n"
+
+
+_CORE = (DIMENSIONS, AMAZON, TIKTOK, TEMU, FACT)
+_FO = "fact_order"
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_text": f"SELECT source_file, row_no, {ct('seller_sku')} AS value FROM tiktok_orders",
+    "parse_money": ("SELECT source_file, row_no, product_sales AS raw, "
+                    f"CAST({money('product_sales')} AS DOUBLE) AS value FROM amazon_settlement"),
+    "parse_number": ("SELECT source_file, row_no, quantity AS raw, "
+                     f"CAST({num('quantity')} AS DOUBLE) AS value FROM amazon_settlement"),
+    "month_key": f"SELECT source_file, row_no, {month(ts('date_time'))} AS month FROM amazon_settlement",
+    "clean_sku": f"SELECT source_file, row_no, sku AS raw, {csku('sku')} AS value FROM amazon_settlement",
+    "standardize_sku": f"SELECT source_file, row_no, erp_sku AS raw, {std('erp_sku')} AS value FROM warehouse_products",
+    "normalize_state": (f"SELECT source_file, row_no, order_state AS raw, {state('order_state')} AS value "
+                        "FROM amazon_settlement"),
+    "canonical_platform": (
+        f"SELECT row_no, platform AS raw, CASE replace(lower({ct('platform')}), ' ', '') WHEN 'amazon' THEN 'Amazon' "
+        f"WHEN 'tiktok' THEN 'TikTok' WHEN 'temu' THEN 'Temu' ELSE {ct('platform')} END AS value FROM sku_mapping"),
+    "bucket_unmapped": (
+        f"SELECT row_no, flavor AS raw, CASE WHEN flavor IS NULL OR {ct('flavor')} = '' OR lower({ct('flavor')}) IN "
+        "('nan', 'none', 'unknown', 'unmatched', 'other') THEN 'Unmapped SKU' ELSE flavor END AS value FROM sku_master"),
+    "zero_small": (
+        f"SELECT source_file, row_no, amount, {zs('amount')} AS value FROM (SELECT source_file, row_no, "
+        f"CASE WHEN {ct('sales_reversal')} <> '' THEN CAST({money('sales_reversal')} AS DOUBLE) END AS amount "
+        "FROM temu_settlement)"),
+    "explode_batch_ids": (
+        "SELECT source_file, row_no, CAST(pos AS BIGINT) AS position, token FROM (SELECT source_file, row_no, "
+        "unnest(CASE WHEN len(toks) > 0 THEN toks ELSE [NULL::VARCHAR] END) AS token, "
+        "unnest(CASE WHEN len(toks) > 0 THEN range(len(toks)) ELSE [0] END) AS pos FROM (SELECT source_file, row_no, "
+        f"list_filter(string_split_regex(coalesce(batch_order_ids, ''), '{_SEPARATORS}'), lambda x: x <> '') AS toks "
+        "FROM temu_order_info))"),
+    "sku_master_dim": _with(DIMENSIONS) + "SELECT * FROM md",
+    "sku_mapping_dim": _with(DIMENSIONS) + "SELECT * FROM mp",
+    "fill_down_hierarchy": _with(DIMENSIONS) + "SELECT row_no, erp_sku, product_family, category FROM md_filled",
+    "keep_first": (f"SELECT {std('erp_sku')} AS erp_sku, min(row_no) AS first_row_no, count(*) AS repeats "
+                   f"FROM sku_master WHERE {std('erp_sku')} <> '' GROUP BY 1"),
+    "fill_down_order_id": _with(TEMU.split("temu_lines AS")[0].rstrip().rstrip(",")) +
+    "SELECT source_file, row_no, order_id FROM tl_filled WHERE order_id IS NOT NULL",
+    "temu_order_financials": _with(DIMENSIONS, TEMU) + (
+        "SELECT source_file, order_id, platform_sku, CAST(quantity AS DOUBLE) AS quantity, "
+        "CAST(gmv_product AS DOUBLE) AS gmv_product, CAST(shipping_revenue AS DOUBLE) AS shipping_revenue, "
+        "CAST(gmv_incl_shipping_tax AS DOUBLE) AS gmv_incl_shipping_tax, settlement_status "
+        "FROM temu_order_financials"),
+    "order_sku_bridge": _with(DIMENSIONS, TEMU) + (
+        "SELECT order_id, batch_id, warehouse_order, erp_sku, quantity, province AS state, order_date FROM bridge"),
+    "bridge_order_attrs": _with(DIMENSIONS, TEMU) + "SELECT * FROM bridge_order_attrs",
+    "bridge_components": _with(DIMENSIONS, TEMU) + (
+        "SELECT order_id, erp_sku, CAST(quantity AS DOUBLE) AS quantity FROM bridge_components"),
+    "fallback_components": _with(DIMENSIONS, TEMU) + "SELECT * FROM fallback_components",
+    "choose_components": _with(DIMENSIONS, TEMU) + "SELECT * FROM choose_components",
+    "allocate_order_money": _with(DIMENSIONS, TEMU) + (
+        "SELECT source_file, order_id, platform_sku, erp_sku, quantity, gmv_product, shipping_revenue, "
+        "gmv_incl_shipping_tax FROM temu_alloc"),
+    "amazon_lines": _with(DIMENSIONS, AMAZON) + f"SELECT {LINE_COLUMNS} FROM amazon_lines",
+    "tiktok_lines": _with(DIMENSIONS, TIKTOK) + f"SELECT {LINE_COLUMNS} FROM tiktok_lines",
+    "temu_fact": _with(*_CORE[:1], TEMU) + f"SELECT {LINE_COLUMNS} FROM temu_fact",
+    "fact_product": _with(*_CORE) + (
+        "SELECT * EXCLUDE (p_rank, line, sub) FROM fact_product"),
+    "fact_order": _with(*_CORE) + "SELECT * FROM fact_order",
+    "unmatched_sku": _with(*_CORE) + (
+        "SELECT platform, platform_sku, clean_platform_sku, source_file, count(*) AS row_count FROM fact_product "
+        f"WHERE {ct('erp_sku')} = '' GROUP BY ALL"),
+    "cross_file_duplicate_orders": _with(*_CORE) + (
+        "SELECT platform, order_id, count(DISTINCT source_file) AS file_count, "
+        "array_to_string(list_sort(list_distinct(list(source_file))), '; ') AS files, "
+        f"sum(gmv_incl_shipping_tax) AS gmv, {joined('settlement_status', '/')} AS statuses "
+        "FROM fact_product GROUP BY platform, order_id HAVING count(DISTINCT source_file) >= 2"),
+    "union_feeds": _with(*_CORE) + (
+        "SELECT platform, source_file, count(*) AS row_count, sum(gmv_incl_shipping_tax) AS gmv_incl_shipping_tax "
+        "FROM fact_product GROUP BY ALL"),
+    "platform_mix": _with(*_CORE) + (
+        "SELECT platform, gmv, CASE WHEN sum(gmv) OVER () <> 0 THEN gmv / sum(gmv) OVER () END AS share FROM ("
+        f"SELECT platform, sum(gmv_incl_shipping_tax) AS gmv FROM {_FO} GROUP BY platform)"),
+    "state_summary": _with(*_CORE) + (
+        "SELECT state, sum(gmv_incl_shipping_tax) AS gmv, count(DISTINCT order_id) AS orders, "
+        f"sum(gmv_incl_shipping_tax) / count(DISTINCT order_id) AS aov FROM {_FO} "
+        "WHERE state <> '' AND NOT (platform = 'Temu' AND state = 'MA') GROUP BY state"),
+    "active_month": _with(*_CORE) + f"SELECT {month('max(order_date)')} AS active_month FROM {_FO}",
+}
