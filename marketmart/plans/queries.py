@@ -8,15 +8,20 @@ whole input. Report jobs use the default slice (all platforms, all dates).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions import cleaning as C
 from marketmart.operators import dimensions as D
-from marketmart.operators import feeds, mart, reports as R, temu
+from marketmart.operators import feeds, reports as R, temu
+from marketmart.operators import mart as M
 from marketmart.operators.mart import MartInputs
 from marketmart.operators import relational as Rel
+from marketmart.plans import store
 from marketmart.schemas import PRODUCT_LINE
+from marketmart.session import work_dir
 from marketmart.sources.tables import Landed
 
 
@@ -24,6 +29,38 @@ def inputs(spark: SparkSession, folder: str) -> MartInputs:
     return MartInputs(Landed(spark, folder))
 
 
+_BUILT: dict[tuple, str] = {}
+
+
+def _signature(folder: str) -> tuple | None:
+    """Names, sizes and modification times of a local landed folder; None when not local."""
+    if not os.path.isdir(folder):
+        return None
+    out = []
+    for root, _, files in os.walk(folder):
+        for f in files:
+            st = os.stat(os.path.join(root, f))
+            out.append((os.path.relpath(os.path.join(root, f), folder), st.st_size, st.st_mtime_ns))
+    return tuple(sorted(out))
+
+
+def mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The mart tables of a landed folder, built once per session and folder content, then read back.
+
+    Reports read the written mart, as the dashboard does, instead of re-deriving the facts
+    from the exports for every question. A folder whose files change gets a new build.
+    """
+    sig = _signature(folder)
+    key = (spark.sparkContext.applicationId, folder, sig)
+    path = _BUILT.get(key) if sig is not None else None
+    if path is None or not os.path.isdir(os.path.join(path, "fact_order")):
+        path = work_dir(spark, "mart")
+        store.build_mart(spark, Landed(spark, folder), path, record=False)
+        if sig is not None:
+            _BUILT[key] = path
+    return store.load_mart(spark, Landed(spark, folder), path)
+
+
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Landed(spark, folder)[name]
 
@@ -303,161 +340,167 @@ def first_non_blank_state(spark, folder):
 # Mart tables and checks
 
 def fact_product(spark, folder):
-    return inputs(spark, folder).fact_product()
+    return mart(spark, folder)["fact_product"]
 
 
 def fact_order(spark, folder):
-    return inputs(spark, folder).fact_order()
+    return mart(spark, folder)["fact_order"]
 
 
 def product_expanded(spark, folder):
-    return inputs(spark, folder).product_expanded()
+    return mart(spark, folder)["product_expanded"]
 
 
 def union_feeds(spark, folder):
-    return mart.union_feeds_summary(inputs(spark, folder).fact_product())
+    return M.union_feeds_summary(mart(spark, folder)["fact_product"])
 
 
 def unmatched_sku(spark, folder):
-    return mart.unmatched_sku(inputs(spark, folder).fact_product())
+    return M.unmatched_sku(mart(spark, folder)["fact_product"])
 
 
 def unknown_sku_report(spark, folder):
-    m = inputs(spark, folder)
-    return mart.unknown_sku_report(m.fact_product(), m.master_dim)
+    t = mart(spark, folder)
+    return M.unknown_sku_report(t["fact_product"], t["sku_master"])
 
 
 def cross_file_duplicate_orders(spark, folder):
-    return mart.cross_file_duplicate_orders(inputs(spark, folder).fact_product())
+    return M.cross_file_duplicate_orders(mart(spark, folder)["fact_product"])
 
 
 def money_conservation_check(spark, folder):
     m = inputs(spark, folder)
     fin = Rel.materialize(temu.temu_order_financials(temu.temu_lines(m.landed["temu_settlement"])))
-    return mart.money_conservation_check(fin, publish_lines(m.temu))
+    return M.money_conservation_check(fin, publish_lines(m.temu))
 
 
 def publish_lines(lines: DataFrame) -> DataFrame:
-    return mart.publish(lines, PRODUCT_LINE)
+    return M.publish(lines, PRODUCT_LINE)
 
 
 def feed_validation_report(spark, folder):
     L = Landed(spark, folder)
-    return mart.feed_validation_report(mart.feed_issues(L["amazon_settlement"], L["tiktok_orders"],
-                                                        L["temu_settlement"]))
+    return M.feed_validation_report(M.feed_issues(L["amazon_settlement"], L["tiktok_orders"],
+                                                  L["temu_settlement"]))
 
 
 def source_lineage(spark, folder):
     L = Landed(spark, folder)
-    return mart.source_lineage(L["amazon_settlement"], L["tiktok_orders"], L["temu_settlement"], spark,
+    return M.source_lineage(L["amazon_settlement"], L["tiktok_orders"], L["temu_settlement"], spark,
                                config_location=folder)
 
 
 # ---------------------------------------------------------------------------
-# Reports (default slice: all platforms and dates)
+# Reports (default slice: all platforms and dates), answered from the built mart
+
+def _fo(spark, folder):
+    return mart(spark, folder)["fact_order"]
+
+
+def _pe(spark, folder):
+    return mart(spark, folder)["product_expanded"]
+
 
 def slice_facts(spark, folder):
-    fo = inputs(spark, folder).fact_order()
+    fo = _fo(spark, folder)
     return R.slice_facts(fo, ["Amazon", "TikTok"], "2026-01-01", "2026-06-30").select("platform", "order_id",
                                                                                       "order_date")
 
 
 def active_month(spark, folder):
-    return R.active_month(inputs(spark, folder).fact_order())
+    return R.active_month(_fo(spark, folder))
 
 
 def business_overview(spark, folder):
-    m = inputs(spark, folder)
-    return R.business_overview(m.fact_order(), m.target_dim)
+    t = mart(spark, folder)
+    return R.business_overview(t["fact_order"], t["target_table"])
 
 
 def platform_mix(spark, folder):
-    return R.platform_mix(inputs(spark, folder).fact_order())
+    return R.platform_mix(_fo(spark, folder))
 
 
 def platform_summary(spark, folder):
-    m = inputs(spark, folder)
-    return R.platform_summary(m.fact_order(), m.target_dim)
+    t = mart(spark, folder)
+    return R.platform_summary(t["fact_order"], t["target_table"])
 
 
 def platform_pillars(spark, folder):
-    m = inputs(spark, folder)
-    return R.platform_pillars(R.platform_summary(m.fact_order(), m.target_dim), spark)
+    t = mart(spark, folder)
+    return R.platform_pillars(R.platform_summary(t["fact_order"], t["target_table"]), spark)
 
 
 def join_targets(spark, folder):
-    m = inputs(spark, folder)
-    fo = m.fact_order()
-    return R.join_targets(fo.select("platform").distinct(), m.target_dim, R.active_month(fo))
+    t = mart(spark, folder)
+    fo = t["fact_order"]
+    return R.join_targets(fo.select("platform").distinct(), t["target_table"], R.active_month(fo))
 
 
 def target_progress(spark, folder):
-    m = inputs(spark, folder)
-    return R.target_progress(R.platform_summary(m.fact_order(), m.target_dim))
+    t = mart(spark, folder)
+    return R.target_progress(R.platform_summary(t["fact_order"], t["target_table"]))
 
 
 def monthly_platform_achievement(spark, folder):
-    m = inputs(spark, folder)
-    return R.monthly_platform_achievement(m.fact_order(), m.target_dim)
+    t = mart(spark, folder)
+    return R.monthly_platform_achievement(t["fact_order"], t["target_table"])
 
 
 def geo_filter(spark, folder):
-    return R.geo_filter(inputs(spark, folder).fact_order()).select("platform", "order_id", "state")
+    return R.geo_filter(_fo(spark, folder)).select("platform", "order_id", "state")
 
 
 def state_summary(spark, folder):
-    return R.state_summary(R.geo_filter(inputs(spark, folder).fact_order()))
+    return R.state_summary(R.geo_filter(_fo(spark, folder)))
 
 
 def filter_domain(spark, folder):
-    return R.filter_domain(inputs(spark, folder).fact_order())
+    return R.filter_domain(_fo(spark, folder))
 
 
 def dimension_mix(spark, folder):
-    return R.dimension_mix(inputs(spark, folder).product_expanded())
+    return R.dimension_mix(_pe(spark, folder))
 
 
 def dimension_mix_by_platform(spark, folder):
-    return R.dimension_mix_by_platform(inputs(spark, folder).product_expanded())
+    return R.dimension_mix_by_platform(_pe(spark, folder))
 
 
 def sku_leaderboard(spark, folder):
-    return R.sku_leaderboard(inputs(spark, folder).product_expanded())
+    return R.sku_leaderboard(_pe(spark, folder))
 
 
 def state_top_skus(spark, folder):
-    return R.state_top_skus(inputs(spark, folder).product_expanded())
+    return R.state_top_skus(_pe(spark, folder))
 
 
 def state_top_flavors(spark, folder):
-    return R.state_top_flavors(inputs(spark, folder).product_expanded())
+    return R.state_top_flavors(_pe(spark, folder))
 
 
 def bundle_summary(spark, folder):
-    m = inputs(spark, folder)
-    return R.bundle_summary(m.fact_product(), m.landed["bundle_components"])
+    t = mart(spark, folder)
+    return R.bundle_summary(t["fact_product"], Landed(spark, folder)["bundle_components"])
 
 
 def top_bundles(spark, folder):
-    m = inputs(spark, folder)
-    return R.top_bundles(R.bundle_summary(m.fact_product(), m.landed["bundle_components"]))
+    t = mart(spark, folder)
+    return R.top_bundles(R.bundle_summary(t["fact_product"], Landed(spark, folder)["bundle_components"]))
 
 
 def join_margins(spark, folder):
-    m = inputs(spark, folder)
-    groups = m.product_expanded().select("master_sku").distinct()
-    return R.join_margins(groups, D.margin_dim(m.landed["unit_economics"])).select("master_sku", "profit_margin")
+    groups = _pe(spark, folder).select("master_sku").distinct()
+    return R.join_margins(groups, D.margin_dim(Landed(spark, folder)["unit_economics"])) \
+        .select("master_sku", "profit_margin")
 
 
 def product_quadrant(spark, folder):
-    m = inputs(spark, folder)
-    return R.product_quadrant(m.product_expanded(), D.margin_dim(m.landed["unit_economics"]))
+    return R.product_quadrant(_pe(spark, folder), D.margin_dim(Landed(spark, folder)["unit_economics"]))
 
 
 def approx_distinct_orders(spark, folder):
-    return R.approx_distinct_orders(inputs(spark, folder).fact_product())
+    return R.approx_distinct_orders(mart(spark, folder)["fact_product"])
 
 
 def approx_aov_quantiles(spark, folder):
-    return R.approx_aov_quantiles(inputs(spark, folder).fact_order())
-
+    return R.approx_aov_quantiles(_fo(spark, folder))
