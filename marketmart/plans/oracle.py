@@ -368,3 +368,191 @@ ORACLE_SQL: dict[str, str] = {
         "WHERE state <> '' AND NOT (platform = 'Temu' AND state = 'MA') GROUP BY state"),
     "active_month": _with(*_CORE) + f"SELECT {month('max(order_date)')} AS active_month FROM {_FO}",
 }
+
+
+def title_words(x: str) -> str:
+    """Words split at whitespace, each capitalized, joined by one space."""
+    return (f"coalesce(list_aggr(list_transform(list_filter(string_split_regex({ct(x)}, '\\s+'), lambda w: w <> ''), "
+            f"lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' '), '')")
+
+
+def product_title(flavor: str, pack: str, master: str) -> str:
+    f = title_words(f"replace({ct(flavor)}, '_', ' ')")
+    title = ct(f"regexp_replace({f} || ' ' || {ct(pack)}, '\\s+', ' ', 'g')")
+    missing = (f"({ct(master)} = '' OR lower({ct(master)}) IN ('nan', 'none', 'unknown', 'unmatched') "
+               f"OR {ct(flavor)} = '' OR {ct(pack)} = '' OR lower({title}) = 'other')")
+    return f"(CASE WHEN {missing} THEN 'Unmapped SKU' ELSE {title} END)"
+
+
+def bucket(x: str) -> str:
+    return (f"(CASE WHEN {x} IS NULL OR {ct(x)} = '' OR lower({ct(x)}) IN "
+            f"('nan', 'none', 'unknown', 'unmatched', 'other') THEN 'Unmapped SKU' ELSE {x} END)")
+
+
+def dsum(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(28,6))) AS DOUBLE)"
+
+
+def _parse_month(x: str) -> str:
+    t = ct(x)
+    return (f"(CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') THEN strftime(try_strptime({t}, '%Y-%m-%d'), '%Y-%m') "
+            f"WHEN regexp_full_match({t}, '\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}') THEN strftime(try_strptime({t}, '%Y/%m/%d'), '%Y-%m') "
+            f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{1,2}}') THEN strftime(try_strptime({t} || '-1', '%Y-%m-%d'), '%Y-%m') END)")
+
+
+def _canonical(t: str) -> str:
+    k = f"replace(lower({t}), ' ', '')"
+    return f"(CASE {k} WHEN 'amazon' THEN 'Amazon' WHEN 'tiktok' THEN 'TikTok' WHEN 'temu' THEN 'Temu' ELSE {t} END)"
+
+
+TARGETS = f"""
+target_dim AS (
+  SELECT {_parse_month('month')} AS month, {_canonical(title_words(ct('channel')))} AS platform,
+         CAST({num('target_usd', '0')} AS DOUBLE) AS target_gmv
+  FROM gmv_targets WHERE {ct('channel')} <> ''),
+am AS (SELECT {month('max(order_date)')} AS active_month FROM fact_order),
+month_targets AS (
+  SELECT platform, {dsum('target_gmv')} AS target_gmv FROM target_dim WHERE month = (SELECT active_month FROM am)
+  GROUP BY platform),
+summary AS (
+  SELECT platform, {dsum('gmv_incl_shipping_tax')} AS gmv, count(DISTINCT order_id) AS orders
+  FROM fact_order GROUP BY platform),
+summary_t AS (
+  SELECT s.platform, s.gmv, s.orders, s.gmv / s.orders AS aov, coalesce(t.target_gmv, 0) AS target_gmv,
+         CASE WHEN coalesce(t.target_gmv, 0) <> 0 THEN s.gmv / t.target_gmv END AS achievement,
+         row_number() OVER (ORDER BY CASE s.platform WHEN 'Amazon' THEN 1 WHEN 'TikTok' THEN 2 WHEN 'Temu' THEN 3
+                                     ELSE 4 END, s.platform) AS position
+  FROM summary s LEFT JOIN month_targets t ON t.platform = s.platform)"""
+
+_PE_COLS = ("p.platform, p.order_id, p.order_date, p.state, p.platform_sku, p.clean_platform_sku, p.erp_sku, "
+            "md.master_sku, md.product_family, md.category, md.flavor, md.pack_size, p.quantity, p.gmv_product, "
+            "p.shipping_revenue, p.gmv_incl_shipping_tax, p.platform_discount, p.seller_discount, "
+            "p.settlement_status, p.source_file, p.month, p.bundle_sku, p.bundle_name, p.component_erp_sku, "
+            "p.component_qty, p.is_bundle, p.analysis_erp_sku, p.analysis_quantity, md.unit_size, md.case_pack")
+
+EXPANDED = f"""
+bd AS (
+  SELECT {ct('platform')} AS bp, {csku('platform_sku')} AS bc, {std('erp_sku')} AS be, {ct('bundle_sku')} AS bundle_sku,
+         {ct('bundle_name')} AS bundle_name, {ct('component_erp_sku')} AS component_erp_sku,
+         CAST({num('component_qty')} AS DOUBLE) AS component_qty
+  FROM bundle_components),
+pe0 AS (
+  SELECT f.*, coalesce(b.bundle_sku, '') AS bundle_sku, coalesce(b.bundle_name, '') AS bundle_name,
+         coalesce(b.component_erp_sku, '') AS component_erp_sku, coalesce(b.component_qty, 1.0) AS component_qty,
+         b.bp IS NOT NULL AS is_bundle,
+         CASE WHEN b.bp IS NOT NULL THEN b.component_erp_sku ELSE f.erp_sku END AS analysis_erp_sku,
+         f.quantity * coalesce(b.component_qty, 1.0) AS analysis_quantity
+  FROM fact_product f LEFT JOIN bd b ON b.bp = f.platform AND b.bc = f.clean_platform_sku AND b.be = f.erp_sku),
+product_expanded AS (
+  SELECT {_PE_COLS} FROM (SELECT * EXCLUDE (master_sku, product_family, category, flavor, pack_size, p_rank, line, sub)
+                          FROM pe0) p
+  LEFT JOIN md ON md.erp_sku = p.analysis_erp_sku),
+titled AS (SELECT *, {product_title('flavor', 'pack_size', 'master_sku')} AS sku_title FROM product_expanded)"""
+
+
+def _mix(dims: dict[str, int], by_platform: bool) -> str:
+    keys = "platform, " if by_platform else ""
+    where = "WHERE platform IN ('Amazon', 'TikTok', 'Temu')" if by_platform else ""
+    parts = " UNION ALL ".join(
+        f"SELECT {keys}'{d}' AS dimension, {bucket(d)} AS label, gmv_incl_shipping_tax, {n} AS keep FROM titled {where}"
+        for d, n in dims.items())
+    return f"""
+longf AS ({parts}),
+g AS (SELECT {keys}dimension, label, {dsum('gmv_incl_shipping_tax')} AS gmv, any_value(keep) AS keep
+      FROM longf GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY {keys}dimension ORDER BY gmv DESC, label) AS rank FROM g)
+SELECT {keys}dimension, rank, label, gmv,
+       CASE WHEN sum(gmv) OVER (PARTITION BY {keys}dimension) <> 0
+            THEN gmv / sum(gmv) OVER (PARTITION BY {keys}dimension) END AS share
+FROM r WHERE rank <= keep"""
+
+
+_GEO = "state <> '' AND NOT (platform = 'Temu' AND state = 'MA')"
+_ALL = (*_CORE, EXPANDED)
+
+ORACLE_SQL.update({
+    "product_expanded": _with(*_CORE, EXPANDED) + "SELECT * FROM product_expanded",
+    "target_dim": _with(TARGETS.split("am AS")[0].rstrip().rstrip(",")) + "SELECT * FROM target_dim",
+    "platform_summary": _with(*_CORE, TARGETS) + (
+        "SELECT position, platform, gmv, orders, aov, target_gmv, achievement FROM summary_t"),
+    "target_progress": _with(*_CORE, TARGETS) + (
+        "SELECT platform, achievement, greatest(0.0, least(coalesce(achievement, 0.0), 1.0)) AS progress "
+        "FROM summary_t"),
+    "join_targets": _with(*_CORE, TARGETS) + "SELECT platform, target_gmv FROM summary_t",
+    "platform_pillars": _with(*_CORE, TARGETS) + (
+        "SELECT c.position, c.platform, coalesce(s.gmv, 0.0) AS gmv, coalesce(s.orders, 0) AS orders, "
+        "coalesce(s.aov, 0.0) AS aov, coalesce(s.target_gmv, 0.0) AS target_gmv, s.achievement "
+        "FROM (VALUES (1, 'Amazon'), (2, 'TikTok'), (3, 'Temu')) c(position, platform) "
+        "LEFT JOIN summary_t s ON s.platform = c.platform"),
+    "business_overview": _with(*_CORE, TARGETS) + (
+        f"SELECT (SELECT active_month FROM am) AS active_month, {dsum('gmv_incl_shipping_tax')} AS total_gmv, "
+        "count(DISTINCT order_id) AS orders, coalesce((SELECT sum(CAST(target_gmv AS DECIMAL(28,6))) FROM target_dim "
+        "WHERE month = (SELECT active_month FROM am)), 0)::DOUBLE AS target_gmv, "
+        f"CASE WHEN coalesce((SELECT sum(target_gmv) FROM target_dim WHERE month = (SELECT active_month FROM am)), 0) "
+        f"<> 0 THEN {dsum('gmv_incl_shipping_tax')} / (SELECT CAST(sum(CAST(target_gmv AS DECIMAL(28,6))) AS DOUBLE) "
+        "FROM target_dim WHERE month = (SELECT active_month FROM am)) END AS achievement FROM fact_order"),
+    "monthly_platform_achievement": _with(*_CORE, TARGETS) + (
+        f"SELECT coalesce(s.month, t.month) AS month, coalesce(s.platform, t.platform) AS platform, "
+        "coalesce(s.gmv, 0.0) AS gmv, coalesce(s.orders, 0) AS orders, "
+        "CASE WHEN coalesce(s.orders, 0) <> 0 THEN s.gmv / s.orders END AS aov, coalesce(t.target_gmv, 0.0) AS target_gmv, "
+        "CASE WHEN coalesce(t.target_gmv, 0) <> 0 THEN coalesce(s.gmv, 0.0) / t.target_gmv END AS achievement "
+        f"FROM (SELECT month, platform, {dsum('gmv_incl_shipping_tax')} AS gmv, count(DISTINCT order_id) AS orders "
+        "FROM fact_order WHERE month IS NOT NULL GROUP BY ALL) s FULL OUTER JOIN "
+        f"(SELECT month, platform, {dsum('target_gmv')} AS target_gmv FROM target_dim WHERE month IS NOT NULL "
+        "GROUP BY ALL) t ON s.month = t.month AND s.platform = t.platform"),
+    "geo_filter": _with(*_CORE) + f"SELECT platform, order_id, state FROM fact_order WHERE {_GEO}",
+    "filter_domain": _with(*_CORE) + (
+        "SELECT [x FOR x IN ['Amazon', 'TikTok', 'Temu'] IF list_contains(present, x)] AS platforms, first_date, "
+        "last_date, states FROM (SELECT list(DISTINCT platform) AS present, min(order_date) AS first_date, "
+        f"max(order_date) AS last_date, coalesce((SELECT list_sort(list(DISTINCT state)) FROM fact_order WHERE {_GEO}), "
+        "[]) AS states FROM fact_order)"),
+    "dimension_mix": _with(*_ALL).rstrip() + "," + _mix({"sku_title": 10, "flavor": 8}, False),
+    "dimension_mix_by_platform": _with(*_ALL).rstrip() + "," + _mix({"sku_title": 8, "flavor": 8, "pack_size": 10},
+                                                                     True),
+    "sku_leaderboard": _with(*_ALL) + (
+        "SELECT platform, rank, master_sku, sku_title, flavor, pack_size, gmv, gmv_product, quantity FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY platform ORDER BY gmv DESC, master_sku NULLS LAST, "
+        "sku_title NULLS LAST, flavor NULLS LAST, pack_size NULLS LAST) AS rank FROM ("
+        f"SELECT platform, master_sku, sku_title, flavor, pack_size, {dsum('gmv_incl_shipping_tax')} AS gmv, "
+        f"{dsum('gmv_product')} AS gmv_product, {dsum('analysis_quantity')} AS quantity FROM titled GROUP BY ALL)) "
+        "WHERE rank <= 3"),
+    "state_top_skus": _with(*_ALL) + (
+        "SELECT state, rank, master_sku, gmv_product, quantity FROM (SELECT *, row_number() OVER (PARTITION BY state "
+        "ORDER BY gmv_product DESC, master_sku NULLS LAST) AS rank FROM (SELECT state, master_sku, "
+        f"{dsum('gmv_product')} AS gmv_product, {dsum('analysis_quantity')} AS quantity FROM product_expanded "
+        f"WHERE {_GEO} GROUP BY ALL)) WHERE rank <= 3"),
+    "state_top_flavors": _with(*_ALL) + (
+        "SELECT state, rank, flavor, gmv_product, quantity FROM (SELECT *, row_number() OVER (PARTITION BY state "
+        "ORDER BY gmv_product DESC, flavor) AS rank FROM (SELECT state, coalesce(flavor, '') AS flavor, "
+        f"{dsum('gmv_product')} AS gmv_product, {dsum('analysis_quantity')} AS quantity FROM product_expanded "
+        f"WHERE {_GEO} GROUP BY ALL)) WHERE rank <= 3"),
+    "bundle_summary": _with(*_CORE) + (
+        "SELECT platform, platform_sku, platform_sku AS bundle_name, gmv, orders, quantity, "
+        "CASE WHEN orders <> 0 THEN gmv / orders END AS aov FROM (SELECT platform, coalesce(platform_sku, '') AS "
+        f"platform_sku, {dsum('gmv_incl_shipping_tax')} AS gmv, count(DISTINCT order_id) AS orders, "
+        f"{dsum('quantity')} AS quantity FROM fact_product WHERE (SELECT count(*) FROM bundle_components) > 0 "
+        "GROUP BY ALL)"),
+    "join_margins": _with(*_ALL) + (
+        "SELECT g.master_sku, u.profit_margin FROM (SELECT DISTINCT master_sku FROM product_expanded) g LEFT JOIN ("
+        f"SELECT master_sku, CAST({num('profit_margin', None)} AS DOUBLE) AS profit_margin FROM unit_economics "
+        "QUALIFY row_number() OVER (PARTITION BY master_sku ORDER BY row_no) = 1) u ON u.master_sku = g.master_sku"),
+    "product_quadrant": _with(*_ALL) + (
+        f", g AS (SELECT master_sku, {dsum('gmv_product')} AS gmv_product, {dsum('analysis_quantity')} AS quantity, "
+        "count(DISTINCT order_id) AS orders FROM product_expanded GROUP BY master_sku), "
+        f"u AS (SELECT master_sku, CAST({num('profit_margin', None)} AS DOUBLE) AS profit_margin FROM unit_economics "
+        "QUALIFY row_number() OVER (PARTITION BY master_sku ORDER BY row_no) = 1), "
+        "j AS (SELECT g.*, u.profit_margin FROM g LEFT JOIN u ON u.master_sku = g.master_sku), "
+        "s AS (SELECT bool_or(profit_margin IS NOT NULL) AS has_m, avg(gmv_product) AS x_mean, "
+        "avg(profit_margin) AS m_mean, avg(quantity) AS q_mean FROM j), "
+        "y AS (SELECT j.*, s.*, CASE WHEN s.has_m THEN j.profit_margin ELSE j.quantity END AS yv, "
+        "CASE WHEN s.has_m THEN s.m_mean ELSE s.q_mean END AS y_mean FROM j, s) "
+        "SELECT master_sku, gmv_product, quantity, orders, profit_margin, "
+        "CASE WHEN has_m THEN 'profit_margin' ELSE 'quantity' END AS y_axis, x_mean, y_mean, "
+        "CASE WHEN yv IS NOT NULL THEN (CASE WHEN gmv_product >= x_mean THEN 'high' ELSE 'low' END) || '_' || "
+        "(CASE WHEN yv >= y_mean THEN 'high' ELSE 'low' END) END AS quadrant FROM y"),
+})
+ORACLE_SQL["top_bundles"] = (
+    ORACLE_SQL["bundle_summary"].replace("SELECT platform, platform_sku, platform_sku AS bundle_name",
+                                         "SELECT * FROM (SELECT row_number() OVER (ORDER BY gmv DESC, platform, "
+                                         "platform_sku) AS rank, platform, platform_sku, platform_sku AS bundle_name", 1)
+    + ") WHERE rank <= 20")
