@@ -556,3 +556,119 @@ ORACLE_SQL["top_bundles"] = (
                                          "SELECT * FROM (SELECT row_number() OVER (ORDER BY gmv DESC, platform, "
                                          "platform_sku) AS rank, platform, platform_sku, platform_sku AS bundle_name", 1)
     + ") WHERE rank <= 20")
+
+
+def _amazon_keep() -> str:
+    return f"{ct('order_id')} <> '' AND lower({ct('order_id')}) <> 'order id'"
+
+
+def _tiktok_keep() -> str:
+    return (f"{ct('order_id')} <> '' AND lower({ct('order_id')}) NOT LIKE '%platform unique%' "
+            f"AND lower({ct('order_id')}) NOT LIKE '%order id%' "
+            f"AND lower(coalesce(seller_sku, '')) NOT LIKE '%seller sku input by the seller%'")
+
+
+_MAPPED = (
+    "SELECT feed, b.source_file, b.row_no, b.clean_platform_sku, "
+    "coalesce(nullif(b.clean_platform_sku, ''), nullif(mp.erp_sku, ''), '') AS erp_sku, "
+    "coalesce(nullif(mp.master_sku, ''), '') AS master_sku, mp.platform IS NOT NULL AS mapped "
+    "FROM (SELECT 'amazon' AS feed, * FROM amazon_lines_base UNION ALL BY NAME "
+    "SELECT 'tiktok' AS feed, * FROM tiktok_lines_base) b "
+    "LEFT JOIN mp ON mp.platform = b.platform AND mp.clean_platform_sku = b.clean_platform_sku")
+
+_FILES = f"""
+files AS (
+  SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM (SELECT DISTINCT file_path FROM export_rows)),
+manifest AS (
+  SELECT file_path, name, lower(regexp_extract(name, '(\\.[^./]*)$', 1)) AS extension FROM files),
+classified AS (
+  SELECT file_path, name, extension,
+    CASE {" ".join(
+        f"WHEN {' OR '.join(f'contains({tx}, {chr(39)}{p}{chr(39)})' for p in pats)} THEN '{role}'"
+        for role, pats in rules.FEED_ROLE_PATTERNS + rules.DIMENSION_ROLE_PATTERNS
+        for tx in [("translate(lower(name), '_-', '  ')" if role in rules.DIMENSION_ROLES else "lower(name)")])}
+    END AS role,
+    extension <> '.xls' AS supported
+  FROM manifest WHERE extension IN ('.csv', '.xlsx', '.xls') AND NOT starts_with(name, '~$'))"""
+
+ORACLE_SQL.update({
+    "drop_non_data_rows": (f"SELECT 'amazon' AS feed, source_file, row_no FROM amazon_settlement WHERE {_amazon_keep()} "
+                           f"UNION ALL SELECT 'tiktok', source_file, row_no FROM tiktok_orders WHERE {_tiktok_keep()}"),
+    "temu_lines": _with(*_CORE[:1], TEMU) + (
+        "SELECT source_file, row_no, order_id, platform_sku, CAST(quantity AS DOUBLE) AS quantity, "
+        "CAST(sales AS DOUBLE) AS sales, CAST(sales_reversal AS DOUBLE) AS sales_reversal, "
+        "CAST(shipping AS DOUBLE) AS shipping, CAST(shipping_reversal AS DOUBLE) AS shipping_reversal, "
+        "settlement_status FROM temu_lines"),
+    "join_unique": _with(*_CORE[:1], TEMU) + (
+        f"SELECT order_id, {joined('settlement_status', '/')} AS statuses, {joined('source_file', '; ')} AS files "
+        "FROM temu_lines GROUP BY order_id"),
+    "first_non_blank": (
+        f"SELECT {ct('order_id')} AS order_id, coalesce(first({ct('province')} ORDER BY source_file, row_no) "
+        f"FILTER (WHERE {ct('province')} <> '' AND lower({ct('province')}) <> 'nan'), '') AS state "
+        f"FROM temu_order_info GROUP BY {ct('order_id')}"),
+    "attach_order_attrs": _with(*_CORE[:1], TEMU) + (
+        "SELECT source_file, order_id, platform_sku, CAST(quantity AS DOUBLE) AS quantity, "
+        "CAST(gmv_product AS DOUBLE) AS gmv_product, CAST(shipping_revenue AS DOUBLE) AS shipping_revenue, "
+        "CAST(gmv_incl_shipping_tax AS DOUBLE) AS gmv_incl_shipping_tax, settlement_status, state, order_date "
+        "FROM attach_order_attrs"),
+    "attach_order_money": _with(*_CORE[:1], TEMU) + (
+        "SELECT source_file, order_id, platform_sku, erp_sku, quantity, "
+        "CAST(order_gmv_product AS DOUBLE) AS order_gmv_product, "
+        "CAST(order_shipping_revenue AS DOUBLE) AS order_shipping_revenue, "
+        "CAST(order_gmv_incl_shipping_tax AS DOUBLE) AS order_gmv_incl_shipping_tax, state, order_date, "
+        "settlement_status FROM allocated"),
+    "map_sku": _with(DIMENSIONS, AMAZON, TIKTOK) + _MAPPED,
+    "attach_sku_master": _with(DIMENSIONS, AMAZON, TIKTOK) + (
+        "SELECT 'amazon' AS feed, source_file, line AS row_no, erp_sku, master_sku, product_family, category, flavor, "
+        "pack_size FROM amazon_lines UNION ALL SELECT 'tiktok', source_file, line, erp_sku, master_sku, "
+        "product_family, category, flavor, pack_size FROM tiktok_lines"),
+    "bridge_inputs": (
+        f"SELECT 'order_info' AS kind, source_file, row_no, {ct('order_id')} AS order_id, batch_order_ids AS batch_ids, "
+        f"province AS state, {ts('order_created_time')} AS order_date, NULL::VARCHAR AS reference, "
+        "NULL::VARCHAR AS warehouse_order, NULL::VARCHAR AS erp_sku, NULL::DOUBLE AS quantity FROM temu_order_info "
+        "UNION ALL SELECT 'warehouse_orders', source_file, row_no, NULL, NULL, NULL, NULL, "
+        f"{ct('order_reference')}, {ct('warehouse_order_id')}, NULL, NULL FROM warehouse_orders "
+        "UNION ALL SELECT 'warehouse_products', source_file, row_no, NULL, NULL, NULL, NULL, NULL, "
+        f"{ct('warehouse_order_id')}, {std('erp_sku')}, CAST({num('quantity')} AS DOUBLE) FROM warehouse_products"),
+    "distinct_warehouse_rows": _with(*_CORE[:1], TEMU) + (
+        "SELECT 'warehouse_orders' AS kind, reference, warehouse_order, NULL::VARCHAR AS erp_sku, "
+        "NULL::DOUBLE AS quantity, wo_file AS source_file, wo_row AS row_no FROM wo UNION ALL "
+        "SELECT 'warehouse_products', NULL, warehouse_order, erp_sku, quantity, wp_file, wp_row FROM wp"),
+    "prune_bridge": _with(*_CORE[:1], TEMU) + (
+        "SELECT order_id, count(*) FILTER (WHERE coalesce(erp_sku, '') <> '') AS sku_rows, "
+        "count(*) FILTER (WHERE coalesce(erp_sku, '') = '') AS blank_rows, "
+        "count(*) FILTER (WHERE coalesce(erp_sku, '') <> '') > 0 AS bridged, "
+        "CASE WHEN count(*) FILTER (WHERE coalesce(erp_sku, '') <> '') > 0 "
+        "THEN count(*) FILTER (WHERE coalesce(erp_sku, '') = '') ELSE 0 END AS dropped_rows "
+        "FROM bridge_first GROUP BY order_id"),
+    "parse_timestamp": (
+        f"SELECT 'amazon' AS feed, source_file, row_no, date_time AS raw, {ts('date_time')} AS value "
+        f"FROM amazon_settlement UNION ALL SELECT 'tiktok', source_file, row_no, created_time, {ts('created_time')} "
+        f"FROM tiktok_orders UNION ALL SELECT 'order_info', source_file, row_no, order_created_time, "
+        f"{ts('order_created_time')} FROM temu_order_info"),
+    "conform_schema": ("SELECT coalesce(platform, '') AS platform, coalesce(platform_sku, '') AS platform_sku, "
+                       "coalesce(clean_platform_sku, '') AS clean_platform_sku, coalesce(erp_sku, '') AS erp_sku, "
+                       "coalesce(master_sku, '') AS master_sku, coalesce(notes, '') AS notes FROM sku_mapping"),
+    "money_conservation_check": _with(*_CORE[:1], TEMU) + (
+        "SELECT source_file, order_id, order_total, allocated_total, components, allocated_total - order_total AS "
+        "difference, abs(allocated_total - order_total) <= 0.01 * greatest(components, 1) AS ok FROM ("
+        "SELECT f.source_file, f.order_id, CAST(f.gmv_incl_shipping_tax AS DOUBLE) AS order_total, "
+        "coalesce(CAST(a.total AS DOUBLE), 0.0) AS allocated_total, coalesce(a.n, 0) AS components "
+        "FROM temu_order_financials f LEFT JOIN (SELECT source_file, order_id, sum(CAST(gmv_incl_shipping_tax AS "
+        "DECIMAL(28,6))) AS total, count(*) AS n FROM temu_fact GROUP BY ALL) a "
+        "ON a.source_file = f.source_file AND a.order_id = f.order_id)"),
+    "unknown_sku_report": _with(*_CORE) + (
+        "SELECT platform, platform_sku, clean_platform_sku, source_file, count(*) AS row_count, "
+        f"{dsum('gmv_incl_shipping_tax')} AS gmv, CASE WHEN count(*) FILTER (WHERE {ct('erp_sku')} = '') = count(*) "
+        "THEN 'blank' ELSE 'unknown' END AS reason FROM fact_product "
+        f"WHERE {ct('erp_sku')} = '' OR erp_sku NOT IN (SELECT erp_sku FROM md) GROUP BY ALL"),
+    "slice_facts": _with(*_CORE) + (
+        "SELECT platform, order_id, order_date FROM fact_order WHERE platform IN ('Amazon', 'TikTok') AND "
+        "(order_date IS NULL OR (order_date >= TIMESTAMP '2026-01-01' AND order_date < TIMESTAMP '2026-07-01'))"),
+    "classify_files": _with(_FILES) + (
+        "SELECT file_path, name, extension, role, supported, CASE WHEN role = 'temu_settlement' THEN "
+        f"{status_of('name')} END AS settlement_status FROM classified"),
+    "pick_dimension_file": _with(_FILES) + (
+        "SELECT role, min(file_path) AS file_path FROM classified WHERE supported AND role IN "
+        f"({', '.join(repr(r) for r in rules.DIMENSION_ROLES)}) GROUP BY role"),
+})
