@@ -8,6 +8,9 @@ independent of partitioning; reports cast to double at the end.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -24,43 +27,76 @@ WHITESPACE = "".join(chr(c) for c in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x8
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+_PLAIN = (str, int, float, type(None))
+
+
+def reusable(fn):
+    """Reuse the expression built for the same column names and constants.
+
+    Expressions over named columns are immutable and resolve against whichever plan
+    uses them, so building each once per Spark context saves many driver round trips
+    for wide projections. Calls with Column arguments are built afresh.
+    """
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        if not all(isinstance(a, _PLAIN) for a in (*args, *kwargs.values())):
+            return fn(*args, **kwargs)
+        key = (id(SparkContext._active_spark_context), fn.__name__ == "parse_timestamp" and _session_is_utc(),
+               args, tuple(sorted(kwargs.items())))
+        hit = cache.get(key)
+        if hit is None:
+            hit = cache[key] = fn(*args, **kwargs)
+        return hit
+
+    return wrapper
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@reusable
 def clean_text(c: Column | str) -> Column:
     """Null -> empty text; strip leading and trailing Unicode whitespace."""
     return F.btrim(F.coalesce(_col(c).cast("string"), F.lit("")), F.lit(WHITESPACE))
 
 
+@reusable
 def is_blank(c: Column | str) -> Column:
     return clean_text(c) == ""
 
 
+@reusable
 def nullif_blank(c: Column | str) -> Column:
     """Cleaned text, or null when it is empty."""
     t = clean_text(c)
     return F.when(t != "", t)
 
 
+@reusable
 def parse_plain_number(c: Column | str) -> Column:
     """A trimmed plain decimal with optional sign as NUMBER, else null."""
     t = clean_text(c)
     return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast(NUMBER))
 
 
+@reusable
 def parse_money(c: Column | str) -> Column:
     """Money text -> NUMBER: drop `, $ ¥ ￥ )`, read `(` as minus; bad input -> 0."""
     stripped = F.translate(F.coalesce(_col(c).cast("string"), F.lit("")), "(,$¥￥)", "-")
     return F.coalesce(parse_plain_number(stripped), F.lit(0).cast(NUMBER))
 
 
+@reusable
 def money_or_null(c: Column | str) -> Column:
     """As parse_money, but unreadable or blank cells give null (for validation)."""
     stripped = F.translate(F.coalesce(_col(c).cast("string"), F.lit("")), "(,$¥￥)", "-")
     return parse_plain_number(stripped)
 
 
+@reusable
 def parse_number(c: Column | str, default: float | int | None = 1) -> Column:
     """A plain number, else `default` (null when default is None). No symbols are stripped."""
     parsed = parse_plain_number(c)
@@ -69,12 +105,14 @@ def parse_number(c: Column | str, default: float | int | None = 1) -> Column:
     return F.coalesce(parsed, F.lit(str(default)).cast(NUMBER))
 
 
+@reusable
 def zero_small(c: Column | str, threshold: str = rules.ZERO_THRESHOLD) -> Column:
     """Null or |x| < threshold -> 0; other values unchanged (no rounding)."""
     x = _col(c)
     return F.when(x.isNull() | (F.abs(x) < F.lit(threshold).cast(NUMBER)), F.lit(0).cast(NUMBER)).otherwise(x)
 
 
+@reusable
 def zero_small_double(c: Column | str, threshold: float = float(rules.ZERO_THRESHOLD)) -> Column:
     """zero_small for double values."""
     x = _col(c)
@@ -117,6 +155,7 @@ def _session_is_utc() -> bool:
     return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES
 
 
+@reusable
 def parse_timestamp(c: Column | str) -> Column:
     """Lenient wall-clock timestamp parse; a trailing zone name is dropped, never applied.
 
@@ -150,6 +189,7 @@ def _parse_timestamp_fields(t: Column) -> Column:
             .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
+@reusable
 def parse_month(c: Column | str) -> Column:
     """Target month text (`yyyy-MM-dd`, `yyyy/M/d`, `yyyy-MM`) -> `yyyy-MM`, null when unreadable."""
     t = clean_text(c)
@@ -163,16 +203,19 @@ def parse_month(c: Column | str) -> Column:
     return out
 
 
+@reusable
 def month_key(ts: Column | str) -> Column:
     """`yyyy-MM` of a wall-clock timestamp; null stays null."""
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+@reusable
 def clean_sku(c: Column | str) -> Column:
     """Trim, drop one trailing -FBM or -FBA in any case, trim again."""
     return clean_text(F.regexp_replace(clean_text(c), r"(?i)-FB[MA]\z", ""))
 
 
+@reusable
 def standardize_sku(c: Column | str) -> Column:
     """Trim and drop one trailing `.0` left by spreadsheet numbers."""
     return F.regexp_replace(clean_text(c), r"\.0\z", "")
@@ -181,6 +224,7 @@ def standardize_sku(c: Column | str) -> Column:
 BATCH_SEPARATORS = r"(?U)[\x{4E00}-\x{9FFF}\s,，;；/、]+"
 
 
+@reusable
 def batch_tokens(c: Column | str) -> Column:
     """Batch id tokens of a cell, in order; empty pieces dropped."""
     parts = F.split(F.coalesce(_col(c).cast("string"), F.lit("")), BATCH_SEPARATORS)
@@ -191,6 +235,7 @@ def _alias_map() -> Column:
     return _sql_map(rules.state_aliases().items())
 
 
+@reusable
 def normalize_state(c: Column | str) -> Column:
     """Free-form US state text -> two-letter code.
 
@@ -205,6 +250,7 @@ def normalize_state(c: Column | str) -> Column:
                                   F.when(t.rlike(r"^\p{L}{2}$"), t), F.lit(""))))
 
 
+@reusable
 def canonical_platform(c: Column | str) -> Column:
     """Amazon / TikTok / Temu in any case or spacing; other names only trimmed."""
     t = clean_text(c)
@@ -213,16 +259,19 @@ def canonical_platform(c: Column | str) -> Column:
             .otherwise(t))
 
 
+@reusable
 def title_words(c: Column | str) -> Column:
     """Words split at whitespace, each capitalized, joined by one space."""
     t = clean_text(F.regexp_replace(clean_text(c), r"(?U)\s+", " "))
     return F.initcap(t)
 
 
+@reusable
 def title_case_flavor(c: Column | str) -> Column:
     return title_words(F.replace(clean_text(c), F.lit("_"), F.lit(" ")))
 
 
+@reusable
 def product_title(flavor: Column | str, pack_size: Column | str, master_sku: Column | str) -> Column:
     """Display title `<Flavor Words> <pack>`, or `Unmapped SKU` when it cannot be named."""
     flavor_raw = clean_text(flavor)
@@ -234,6 +283,7 @@ def product_title(flavor: Column | str, pack_size: Column | str, master_sku: Col
     return F.when(missing, F.lit(rules.UNMAPPED_LABEL)).otherwise(title)
 
 
+@reusable
 def bucket_unmapped(c: Column | str) -> Column:
     """Null, blank or a placeholder value (any case) -> `Unmapped SKU`; else unchanged."""
     x = _col(c)
@@ -253,6 +303,7 @@ def progress(ratio_col: Column | str) -> Column:
     return F.greatest(F.lit(0.0), F.least(F.coalesce(_col(ratio_col), F.lit(0.0)), F.lit(1.0)))
 
 
+@reusable
 def settlement_status_of(file_col: Column | str) -> Column:
     """`Unsettled` when the file name says so, else `Settled`."""
     name = F.lower(F.coalesce(_col(file_col), F.lit("")))
@@ -262,6 +313,7 @@ def settlement_status_of(file_col: Column | str) -> Column:
     return F.when(hit, "Unsettled").otherwise("Settled")
 
 
+@reusable
 def file_name(path_col: Column | str) -> Column:
     """The part of a path after the last `/`."""
     return F.regexp_extract(_col(path_col), r"([^/]*)$", 1)

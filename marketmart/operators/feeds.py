@@ -44,7 +44,7 @@ def drop_non_data_rows(amazon: DataFrame, tiktok: DataFrame) -> DataFrame:
     return a.unionByName(t)
 
 
-def _line(platform: str, feed: str, order_id: Column, order_date: Column, state: Column, sku: Column,
+def _line(platform: str, feed: str, order_id: Column, order_date: Column, state: Column, sku: str,
           quantity: Column, gmv_product: Column, shipping: Column, platform_discount: Column,
           seller_discount: Column) -> list[Column]:
     platform_sku = C.clean_text(sku)
@@ -72,7 +72,7 @@ def amazon_base(amazon: DataFrame) -> DataFrame:
     gmv = C.parse_money("product_sales") + C.parse_money("promotional_rebates")
     return amazon.filter(amazon_kept(amazon)).select(*_line(
         "Amazon", "amazon", C.clean_text("order_id"), C.parse_timestamp("date_time"),
-        C.normalize_state("order_state"), F.col("sku"), C.parse_number("quantity", 1),
+        C.normalize_state("order_state"), "sku", C.parse_number("quantity", 1),
         gmv.cast(C.NUMBER), C.parse_money("shipping_credits"), _zero(), _zero()))
 
 
@@ -84,7 +84,7 @@ def tiktok_base(tiktok: DataFrame) -> DataFrame:
     """
     return tiktok.filter(tiktok_kept(tiktok)).select(*_line(
         "TikTok", "tiktok", C.clean_text("order_id"), C.parse_timestamp("created_time"),
-        C.normalize_state("state"), F.col("seller_sku"), C.parse_number("quantity", 1),
+        C.normalize_state("state"), "seller_sku", C.parse_number("quantity", 1),
         C.parse_money("sku_subtotal_after_discount"), C.parse_money("shipping_fee_after_discount"),
         C.parse_money("platform_discount"), C.parse_money("seller_discount")))
 

@@ -285,11 +285,11 @@ def temu_fact(settlement: DataFrame, order_info: DataFrame, warehouse_orders: Da
               sales_factor: str = rules.TEMU_SALES_FACTOR, prefer_mapping: bool = False) -> DataFrame:
     """Allocated, mapped and enriched Temu product lines (decimal money, with `_pos`).
 
-    The filled-down lines, the order money and the bridge are each read by several
-    later steps, so each is materialized once.
+    The filled-down lines and the bridge are each read by several later steps, so each
+    is materialized once; the order money is one aggregate over the materialized lines.
     """
     lines = materialize(temu_lines(settlement))
-    financials = materialize(temu_order_financials(lines, sales_factor))
+    financials = temu_order_financials(lines, sales_factor)
     bridge = materialize(order_sku_bridge(order_info, warehouse_orders, warehouse_products))
     components = choose_components(financials, bridge_components(bridge), fallback_components(lines, master_dim))
     orders = attach_order_attrs(financials, bridge_order_attrs(bridge))
