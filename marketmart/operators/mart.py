@@ -273,6 +273,14 @@ def feed_issues(amazon: DataFrame, tiktok: DataFrame, temu_settlement: DataFrame
     return a.unionByName(t).unionByName(m)
 
 
+def write_quarantine(issue_rows: DataFrame, path: str) -> DataFrame:
+    """Write the offending rows with their issue, partitioned by feed, and return the written copy."""
+    issue_rows.write.mode("overwrite").partitionBy("feed").parquet(path)
+    spark = issue_rows.sparkSession
+    return spark.read.schema("source_file string, row_no long, issue string, feed string").parquet(path) \
+        .select("feed", "source_file", "row_no", "issue")
+
+
 def feed_validation_report(issue_rows: DataFrame) -> DataFrame:
     """Rows per (feed, source_file, issue), each source row counted once per issue."""
     return (issue_rows.dropDuplicates(["feed", "source_file", "row_no", "issue"])

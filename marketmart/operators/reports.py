@@ -282,8 +282,13 @@ def bundle_summary(fact_product: DataFrame, bundle_components: DataFrame) -> Dat
 
 
 def top_bundles(summary: DataFrame, n: int = 20) -> DataFrame:
-    """The `n` largest bundle-summary rows by GMV across platforms."""
-    ranked = top_n(summary, [], [F.col("gmv").desc(), F.col("platform").asc(), F.col("platform_sku").asc()], n)
+    """The `n` largest bundle-summary rows by GMV across platforms.
+
+    A distributed top-k (each task keeps its best `n`) picks the rows; only those are numbered.
+    """
+    order = [F.col("gmv").desc(), F.col("platform").asc(), F.col("platform_sku").asc()]
+    kept = summary.orderBy(*order).limit(n)
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("long"))
     return ranked.select("rank", "platform", "platform_sku", "bundle_name", "gmv", "orders", "quantity", "aov")
 
 

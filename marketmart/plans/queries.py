@@ -379,9 +379,10 @@ def publish_lines(lines: DataFrame) -> DataFrame:
 
 
 def feed_validation_report(spark, folder):
+    """Issue counts, from the quarantine of offending rows written to a fresh work folder."""
     L = Landed(spark, folder)
-    return M.feed_validation_report(M.feed_issues(L["amazon_settlement"], L["tiktok_orders"],
-                                                  L["temu_settlement"]))
+    issues = M.feed_issues(L["amazon_settlement"], L["tiktok_orders"], L["temu_settlement"])
+    return M.feed_validation_report(M.write_quarantine(issues, work_dir(spark, "quarantine")))
 
 
 def source_lineage(spark, folder):
