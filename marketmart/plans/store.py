@@ -317,3 +317,15 @@ def incremental_mart_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     refresh_mart(spark, landed, mart)
     return refresh_mart(spark, landed, mart)
 
+
+
+def build_mart_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart straight from the landed export files (`export_rows`) of a folder.
+
+    Files are classified, headers found and columns resolved, the records pivoted back into
+    the landed tables, and the mart built from those; returns row counts per mart table.
+    """
+    from marketmart.sources.landing import IngestedLanded
+    rows = Landed(spark, folder)["export_rows"]
+    return build_mart(spark, IngestedLanded(spark, rows, folder), work_dir(spark, "mart-from-exports"),
+                      record=False)
