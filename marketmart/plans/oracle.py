@@ -672,3 +672,32 @@ ORACLE_SQL.update({
         "SELECT role, min(file_path) AS file_path FROM classified WHERE supported AND role IN "
         f"({', '.join(repr(r) for r in rules.DIMENSION_ROLES)}) GROUP BY role"),
 })
+
+
+def _mart_counts(with_unit_economics: bool) -> str:
+    counts = [
+        ("fact_product", "SELECT count(*) FROM fact_product"),
+        ("fact_order", "SELECT count(*) FROM fact_order"),
+        ("product_expanded", "SELECT count(*) FROM product_expanded"),
+        ("sku_master", "SELECT count(*) FROM md"),
+        ("platform_sku_mapping", "SELECT count(*) FROM sku_mapping"),
+        ("bundle_mapping", "SELECT count(*) FROM bundle_components"),
+        ("target_table", "SELECT count(*) FROM target_dim"),
+        ("unmatched_sku", f"SELECT count(*) FROM (SELECT DISTINCT platform, platform_sku, clean_platform_sku, "
+                          f"source_file FROM fact_product WHERE {ct('erp_sku')} = '')"),
+        ("source_notes", "SELECT 5"),
+    ]
+    if with_unit_economics:
+        counts.append(("unit_economics", "SELECT count(*) FROM unit_economics"))
+    body = " UNION ALL ".join(f"SELECT '{name}' AS table_name, CAST(({q}) AS BIGINT) AS row_count"
+                              for name, q in counts)
+    return _with(*_CORE, EXPANDED, TARGETS.split("am AS")[0].rstrip().rstrip(",")) + body
+
+
+MART_ROW_COUNTS_SQL = _mart_counts(False)
+ORACLE_SQL.update({
+    "build_mart": MART_ROW_COUNTS_SQL,
+    "write_mart": MART_ROW_COUNTS_SQL,
+    "incremental_mart_refresh": MART_ROW_COUNTS_SQL,
+    "load_mart": _mart_counts(True),
+})
