@@ -55,7 +55,7 @@ def mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     path = _BUILT.get(key) if sig is not None else None
     if path is None or not os.path.isdir(os.path.join(path, "fact_order")):
         path = work_dir(spark, "mart")
-        store.build_mart(spark, Landed(spark, folder), path, record=False)
+        store.build_mart(spark, Landed(spark, folder), path, record=False, count=False)
         if sig is not None:
             _BUILT[key] = path
     return store.load_mart(spark, Landed(spark, folder), path)

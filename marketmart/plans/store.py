@@ -72,13 +72,18 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, ROW_COUNTS)
 
 
-def write_mart(spark: SparkSession, tables: dict[str, DataFrame], mart: str) -> DataFrame:
-    """Write the mart tables (replacing earlier outputs) and the unmatched report; return counts read back."""
+def write_mart(spark: SparkSession, tables: dict[str, DataFrame], mart: str, count: bool = True) -> DataFrame | None:
+    """Write the mart tables (replacing earlier outputs) and the unmatched report; return counts read back.
+
+    With `count=False` nothing is read back and None is returned.
+    """
     for name, df in tables.items():
         _write(df.select(*[f.name for f in MART_TABLES[name].fields]), _path(mart, name), name)
     if "unmatched_sku" in tables:
         (read_mart_table(spark, mart, "unmatched_sku").coalesce(1).write.mode("overwrite")
          .option("header", True).csv(_path(mart, REPORT)))
+    if not count:
+        return None
     return _counts(spark, [(name, read_mart_table(spark, mart, name).count()) for name in tables])
 
 
@@ -117,9 +122,12 @@ def mart_tables_from_lines(m: MartInputs, lines: DataFrame, spark: SparkSession,
 
 
 def build_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOptions | None = None,
-               record: bool = True) -> DataFrame:
+               record: bool = True, count: bool = True) -> DataFrame | None:
     """Build every mart table from all landed exports and dimensions; return row counts per table.
 
+    `record=False` skips the record of processed files (needed only by `refresh_mart`);
+    `count=False` skips reading the tables back for their counts and returns None.
+
     The product lines are computed once and written to the staging area, which cuts
     the lineage; all published tables are derived from that written copy.
     """
@@ -127,7 +135,7 @@ def build_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOpti
     staged = _path(mart, STAGING)
     _stage_lines(m).write.mode("overwrite").partitionBy("feed", "source_file").parquet(staged)
     lines = spark.read.parquet(staged)
-    counts = write_mart(spark, mart_tables_from_lines(m, lines, spark, landed.folder), mart)
+    counts = write_mart(spark, mart_tables_from_lines(m, lines, spark, landed.folder), mart, count)
     if record:
         _record_state(spark, landed, mart)
     else:
