@@ -63,11 +63,6 @@ def clean_text(c: Column | str) -> Column:
     return F.btrim(F.coalesce(_col(c).cast("string"), F.lit("")), F.lit(WHITESPACE))
 
 
-@reusable
-def is_blank(c: Column | str) -> Column:
-    return clean_text(c) == ""
-
-
 @reusable
 def nullif_blank(c: Column | str) -> Column:
     """Cleaned text, or null when it is empty."""

@@ -8,7 +8,7 @@ file, position in the file) for first-wins rules.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,6 @@ class MartOptions:
     sales_factor: str = rules.TEMU_SALES_FACTOR
     bundle_money: str = "repeat"          # "repeat" the line's money on components, or "allocate" it
     target_rate: float = 1.0              # target currency -> mart currency
-    extra: dict = field(default_factory=dict)
 
 
 class MartInputs:

@@ -118,7 +118,3 @@ def materialize(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def position(*cols: Column | str) -> Column:
-    """A sortable position struct from the given columns, compared left to right."""
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
