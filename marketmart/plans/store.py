@@ -270,9 +270,14 @@ def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOp
     # fact_product and product_expanded: rewrite the touched months from the staged lines.
     month_lines = lines.join(F.broadcast(months), lines["month"].eqNullSafe(months["month"]), "left_semi")
     fact_rows = M.publish(month_lines, FACT_PRODUCT)
-    _write(fact_rows, _path(mart, "fact_product"), "fact_product", dynamic=True)
+    # A touched month left without lines cannot be cleared by a partition overwrite, so then
+    # the line tables are rewritten whole from the staged lines.
+    emptied = bool(months.subtract(month_lines.select("month").distinct()).take(1))
+    if emptied:
+        fact_rows = M.publish(lines, FACT_PRODUCT)
+    _write(fact_rows, _path(mart, "fact_product"), "fact_product", dynamic=not emptied)
     _write(M.product_expanded(fact_rows, m.bundle_dim, m.master_dim, m.options.bundle_money),
-           _path(mart, "product_expanded"), "product_expanded", dynamic=True)
+           _path(mart, "product_expanded"), "product_expanded", dynamic=not emptied)
 
     # fact_order: recompute touched orders; rewrite every month they were or are in.
     orders = touched.select("platform", "order_id").distinct()
@@ -284,7 +289,10 @@ def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOp
     kept = (current_fo.join(F.broadcast(fo_months), current_fo["month"].eqNullSafe(fo_months["month"]), "left_semi")
             .join(orders, ["platform", "order_id"], "left_anti"))
     new_partitions = kept.unionByName(recomputed).checkpoint()
-    _write(new_partitions, _path(mart, "fact_order"), "fact_order", dynamic=True)
+    if fo_months.subtract(new_partitions.select("month").distinct()).take(1):
+        _write(M.fact_order(lines), _path(mart, "fact_order"), "fact_order")
+    else:
+        _write(new_partitions, _path(mart, "fact_order"), "fact_order", dynamic=True)
 
     fact_product = read_mart_table(spark, mart, "fact_product")
     small = {"unmatched_sku": M.unmatched_sku(fact_product).checkpoint(),

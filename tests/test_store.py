@@ -70,3 +70,33 @@ def test_incremental_refresh_equals_full_build(spark, small):
         assert rows(got) == rows(want), name
     # Nothing new: nothing changes.
     assert _counts(store.refresh_mart(spark, Landed(spark, small), mart_dir)) == full
+
+
+def _with_extra_file(spark, small: str, date_text: str) -> str:
+    """A landed folder with one more Amazon file whose lines (made up for the test) all fall in one month."""
+    out = tempfile.mkdtemp(prefix="mm-landed-")
+    for f in os.listdir(small):
+        df = spark.read.parquet(os.path.join(small, f))
+        if f == "amazon_settlement.parquet":
+            first = sorted(r[0] for r in df.select("source_file").distinct().collect())[0]
+            extra = (df.filter(F.col("source_file") == first)
+                     .withColumn("source_file", F.lit("amazon/extra_2031.csv"))
+                     .withColumn("order_id", F.concat(F.lit("X-"), F.col("order_id")))
+                     .withColumn("date_time", F.lit(date_text)))
+            df = df.unionByName(extra)
+        df.write.parquet(os.path.join(out, f))
+    return out
+
+
+def test_refresh_clears_a_month_left_empty(spark, small):
+    mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
+    before = _with_extra_file(spark, small, "May 5, 2031 1:00:00 PM PDT")
+    after = _with_extra_file(spark, small, "Jun 5, 2031 1:00:00 PM PDT")
+    store.build_mart(spark, Landed(spark, before), mart_dir)
+    store.refresh_mart(spark, Landed(spark, after), mart_dir)
+    full_dir = tempfile.mkdtemp(prefix="mm-mart-")
+    store.build_mart(spark, Landed(spark, after), full_dir)
+    for name in ("fact_product", "fact_order", "product_expanded"):
+        got = store.read_mart_table(spark, mart_dir, name)
+        assert got.filter(F.col("month") == "2031-05").count() == 0, name
+        assert rows(got.toPandas()) == rows(store.read_mart_table(spark, full_dir, name).toPandas()), name
