@@ -21,15 +21,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.llm.bpe import byte_letters
 from marketmart.llm.frames import slices
 
 SENTENCE_CUT, CLAUSE_CUT, FREE_CUT = 2, 8, 40   # penalties, in tokens of padding; a cut between documents is free
 FREE_STEP = 256                  # a run without a boundary may be cut after every so many tokens
 BLOCK_TOKENS = 1 << 20           # the stream is cut in blocks of about this size
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 # White space as the vocabulary's patterns know it; Python's also holds U+001C to U+001F.
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
+MARKS = ".,;:!?|"
+BYTE_LETTERS = byte_letters()
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids array<int>")
 
@@ -42,16 +45,31 @@ class Words(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def learn(self, words: set[str]) -> None:
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        self.model = self.tokenizer.model
+
+    def learn(self, words: list[str]) -> None:
+        """Add the ids of new words. Latin letters with marks after them skip the general pattern."""
+        others = []
+        for word in words:
+            core = word.rstrip(MARKS)
+            if core.isalpha() and max(core) < "\u0130":
+                core, marks = core.lower(), word[len(core):]
+                if core not in self:
+                    self[core] = self._pieces(core)
+                if marks and marks not in self:
+                    self[marks] = self._pieces(marks)
+                self[word] = self[core] + self[marks] if marks else self[core]
+            else:
+                others.append(word)
+        for start in range(0, len(others), 10_000):
+            part = others[start:start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self[word] = tuple(found.ids)
 
+    def _pieces(self, word: str) -> tuple[int, ...]:
+        shown = word if word.isascii() else "".join(map(BYTE_LETTERS.__getitem__, word.encode()))
+        return tuple([t.id for t in self.model.tokenize(shown)])
+
 
 @lru_cache(maxsize=2)
 def word_table(path: str) -> Words:
@@ -75,10 +93,16 @@ class Stream:
         self.waiting = 0
 
     def add(self, doc_ids: list, texts: list[str | None]) -> None:
+        if len(self.table) > KEPT_WORDS:
+            self.table.clear()
         split = [SPACES.split(t) if t and SEPARATORS.search(t) else (t or "").split() for t in texts]
-        self.table.learn(set(chain.from_iterable(split)))
-        for doc_id, words in zip(doc_ids, split):
-            ids = np.fromiter(chain(chain.from_iterable(map(self.table.__getitem__, words)), (self.end,)), np.uint32)
+        found = [list(map(self.table.get, words)) for words in split]
+        new = {w for words, parts in zip(split, found) if None in parts for w, ids in zip(words, parts) if ids is None}
+        self.table.learn(list(new))
+        for doc_id, words, parts in zip(doc_ids, split, found):
+            if None in parts:
+                parts = map(self.table.__getitem__, words)
+            ids = np.fromiter(chain(chain.from_iterable(parts), (self.end,)), np.uint32)
             self.docs.append((doc_id, 0, ids))
             self.waiting += len(ids)
 
