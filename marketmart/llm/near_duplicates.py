@@ -122,7 +122,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches sorted by their first column, cut anew so that no value of it spans two tables."""
+    """Batches sorted by their first column, cut anew so that no value of it spans two tables; a table may hold several."""
     kept: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch.column(0).to_numpy(zero_copy_only=False)
@@ -139,6 +139,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
+def single_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by their first column, one table for each value of it."""
+    for table in whole_groups(batches):
+        keys = table.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield table.slice(a, b - a)
+
+
 def _similar_pairs(keys: np.ndarray, odd: np.ndarray, parts: np.ndarray | None, most_bits: int):
     """Row pairs with equal keys whose sketches differ in at most `most_bits`, with the bits that differ."""
     ends = np.searchsorted(keys, keys, side="right")
