@@ -7,13 +7,12 @@ folder that `spark.checkpoint.dir` names, so a lost executor costs at most one s
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import language_id, packing, toxicity
+from marketmart.llm import language_id, near_duplicates, packing, repeated_text, toxicity
 from marketmart.llm.frames import free_name
+from marketmart.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,6 +32,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return found.filter((F.col(f"`{into}`.lang") != "und") & (F.col(f"`{into}`.score") >= 0.5)).select(docs.columns)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest doc_id; of equal rows one."""
+    groups = near_duplicates.group(docs)
+    digest = free_name(docs, "digest")
+    return (docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti")
+            .withColumn(digest, F.xxhash64("text")).dropDuplicates(["doc_id", digest]).select(docs.columns))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents without the passages of 400 bytes or more that occur again; n_chars follows the text."""
+    into = free_name(docs, "repeats")
+    found = repeated_text.remove_repeats(docs, into=into)
+    left = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col(f"`{into}`.kept").cast("string")))
+    changed = found.withColumn("text", left)
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
+    return changed.select(docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of training sequences of 2048 tokens, with their token ids."""
     return packing.pack(docs, packing.default_vocabulary())
@@ -41,13 +59,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("toxicity", drop_toxic),
     ("language", keep_known_languages),
+    ("near_duplicates", keep_one_copy),
+    ("repeated_text", cut_repeats),
     ("packing", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of `folder` and return the packed pieces."""
-    base = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4().hex}"
+    base = work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{base}/{name}")
