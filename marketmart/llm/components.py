@@ -14,7 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     smallest id. Chains shorten at least by half, so long ones need few rounds. Only a count and a
     checksum of the links return to the driver.
     """
-    links = (links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = (links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -6,9 +6,10 @@ bitmap in which each sample flips one bit. Equal samples cancel out when two ske
 exclusive or, so the number of bits left tells how many differ. Sketches rule out most candidates; the
 rest are confirmed on their full sets. Documents with equal sets are one node of the graph of links.
 
-Within a bucket not every pair is checked. First each set is checked against its most similar partner
-and the best connected sets of the bucket. What this joins needs no further links, so afterwards only
-pairs between different components are left to check, and these are all checked.
+Buckets are only used to find groups of sets that could be linked: each gives out no more than a
+forest that joins what its sketches do not rule out. The texts of a group then meet in one task, or
+chunk by chunk in several, where pairs are checked from the most similar down, leaving out those that
+confirmed links already join. What is left to give out is a forest again, however large the group.
 """
 
 from __future__ import annotations
@@ -148,82 +149,95 @@ def single_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             yield table.slice(a, b - a)
 
 
-def _similar_pairs(keys: np.ndarray, odd: np.ndarray, parts: np.ndarray | None, most_bits: int):
-    """Row pairs with equal keys whose sketches differ in at most `most_bits`, with the bits that differ."""
+def _similar_pairs(keys: np.ndarray, odd: np.ndarray, most_bits: int) -> np.ndarray:
+    """Row pairs with equal keys (sorted) whose sketches differ in at most `most_bits`, and the bits that differ."""
     ends = np.searchsorted(keys, keys, side="right")
     rows = np.arange(len(keys))
-    found = []
+    found = [np.zeros((3, 0), np.int32)]
     lag = 1
     while len(rows := rows[rows + lag < ends[rows]]):
         for at in range(0, len(rows), 1 << 15):
             i = rows[at:at + (1 << 15)]
-            j = i + lag
-            if parts is not None:
-                i, j = i[parts[i] != parts[j]], j[parts[i] != parts[j]]
-            bits = np.bitwise_count(odd[i] ^ odd[j]).sum(1, dtype=np.int64)
+            bits = np.bitwise_count(odd[i] ^ odd[i + lag]).sum(1, dtype=np.int64)
             near = bits <= most_bits
-            found.append(np.stack([i[near], j[near], bits[near]]))
+            if near.any():
+                found.append(np.stack([i[near], i[near] + lag, bits[near]]).astype(np.int32))
         lag += 1
-    return np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+    return np.concatenate(found, axis=1)
 
 
-def _candidates(members: DataFrame, most_bits: int, leading: bool) -> DataFrame:
-    """Distinct candidate pairs (a, b) from buckets (bucket, id, odd, part).
+def join_rows(low: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The smallest row that each row is joined to, when the pairs (i, j) are added to what `low` joins."""
+    while True:
+        least = np.minimum(low[i], low[j])
+        new = low.copy()
+        for end in (i, j, low[i], low[j]):
+            np.minimum.at(new, end, least)
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
 
-    leading: each set with its most similar partner and with the best connected set of its bucket.
-    Otherwise all pairs between different parts. Large buckets are dealt out in chunks; without
-    `leading` every two chunks of a bucket meet.
+
+def _in_chunks(members: DataFrame, by: str, size: int) -> DataFrame:
+    """Rows (by, id, ...) with a key under which all rows of a value of `by` meet two by two.
+
+    A value with more than `size` rows is dealt out in chunks, and every two chunks share a key.
     """
-    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
+    chunks = F.ceil(F.col("n") / size).cast("int")
     own = F.pmod(F.xxhash64("id"), chunks).cast("int")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-    dealt = members.join(sizes.filter("n > 1" if leading else "low < high"), "bucket").withColumn("own", own)
-    if leading:
-        dealt = dealt.withColumn("key", F.xxhash64("bucket", "own"))
-    else:
-        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1))).withColumn(
-            "key", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+    sizes = members.groupBy(by).agg(F.count("*").alias("n")).filter("n > 1")
+    return (members.join(sizes, by).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+            .withColumn("key", F.xxhash64(by, F.least("own", "other"), F.greatest("own", "other"))))
 
+
+def _could_link(members: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs (a, b) that join all sets of a bucket which their sketches allow to be linked. members: bucket, id, odd."""
     def run(batches):
         for table in whole_groups(batches):
-            keys, ids, parts = (table.column(k).to_numpy() for k in (0, 1, 2))
-            odd = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint64).reshape(len(keys), -1)
-            i, j, bits = _similar_pairs(keys, odd, None if leading else parts, most_bits)
-            if leading and len(i):
-                n = len(keys)
-                ends, others, apart = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([bits, bits])
-                order = np.lexsort((others, apart, ends))
-                first = order[np.flatnonzero(np.diff(ends[order], prepend=-1))]
-                degree = np.bincount(ends, minlength=n)
-                ranked = np.lexsort((-degree, keys))
-                heads = ranked[np.flatnonzero(np.diff(keys[ranked], prepend=keys[ranked[0]] - 1))]
-                hub = np.zeros(n, bool)
-                hub[heads] = True
-                picked = np.flatnonzero(hub[i] | hub[j])
-                i, j = np.concatenate([ends[first], i[picked]]), np.concatenate([others[first], j[picked]])
-            a, b = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
-            pairs = np.unique(np.stack([a, b]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    return (dealt.select("key", "id", "part", "odd").repartition("key").sortWithinPartitions("key")
-            .mapInArrow(run, "a long, b long").filter("a < b").distinct())
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity. texts: id, text."""
-    def run(batches):
-        for batch in batches:
-            left = shingle_sets(batch.column(2).to_pylist(), width)
-            right = shingle_sets(batch.column(3).to_pylist(), width)
-            keep = []
-            for x, y in zip(left, right):
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            keys, ids = table.column(0).to_numpy(), table.column(1).to_numpy()
+            odd = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint64).reshape(len(keys), -1)
+            i, j, _ = _similar_pairs(keys, odd, most_bits)
+            low = join_rows(np.arange(len(ids)), i, j)
+            moved = np.flatnonzero(low != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[low[moved]])], ["a", "b"])
+
+    return (_in_chunks(members, "bucket", CHUNK).select("key", "id", "odd").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(run, "a long, b long"))
 
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+
+def _confirmed(texts: DataFrame, width: int, percent: int, most_bits: int) -> DataFrame:
+    """Pairs (a, b) that join all sets of a group that confirmed links join. texts: part, id, odd, text."""
+    def run(batches):
+        for table in single_groups(batches):
+            ids = table.column(1).to_numpy()
+            odd = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint64).reshape(len(ids), -1)
+            sets = list(shingle_sets(table.column(3).to_pylist(), width))
+            i, j, bits = _similar_pairs(np.zeros(len(ids), np.int64), odd, most_bits)
+            order = np.argsort(bits, kind="stable")
+            i, j = i[order], j[order]
+            low = np.arange(len(ids))
+            step = len(ids)
+            while len(i):
+                linked = [(x, y) for x, y in zip(i[:step].tolist(), j[:step].tolist()) if similar(sets[x], sets[y], percent)]
+                if linked:
+                    low = join_rows(low, *np.array(linked).T)
+                apart = low[i[step:]] != low[j[step:]]
+                i, j = i[step:][apart], j[step:][apart]
+            moved = np.flatnonzero(low != np.arange(len(ids)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[low[moved]])], ["a", "b"])
+
+    return (_in_chunks(texts, "part", CHUNK // 2).select("key", "id", "odd", "text").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(run, "a long, b long"))
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least `percent` percent of their union."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    at = np.searchsorted(x, y)
+    shared = int((x[np.minimum(at, len(x) - 1)] == y).sum())
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
 def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -242,19 +256,11 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     drawn = sketches(docs, width).checkpoint()
     nodes = (drawn.filter("set_key is not null and doc_id is not null").groupBy("set_key")
              .agg(F.min(F.struct("doc_id", "bands", "odd")).alias("one")).select("set_key", F.col("one.doc_id").alias("id"), "one.bands", "one.odd"))
-    filed = nodes.select("id", F.explode("bands").alias("bucket"))
-    shared = filed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = (filed.join(shared, "bucket").join(nodes.select("id", "odd"), "id")
-               .select("bucket", "id", "odd", F.col("id").alias("part")).checkpoint())
-    texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-             .join(members.select("id").distinct(), "id", "left_semi").checkpoint())
-
-    links = _confirmed(_candidates(members, most_bits, True), texts, width, percent).checkpoint()
-    parts = components(links)
-    moved = (members.drop("part").join(parts, "id", "left")
-             .select("bucket", "id", "odd", F.coalesce("component", "id").alias("part")))
-    more = _confirmed(_candidates(moved, most_bits, False), texts, width, percent)
-    whole = components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    members = nodes.select("id", "odd", F.explode("bands").alias("bucket"))
+    parts = components(_could_link(members, most_bits))
+    texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(parts.withColumnRenamed("component", "part"), "id")
+             .join(nodes.select("id", "odd"), "id").select("part", "id", "odd", "text"))
+    whole = components(_confirmed(texts, width, percent, most_bits))
 
     least = nodes.select("set_key", "id").join(whole, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")

@@ -2,8 +2,9 @@
 
 The corpus is never sorted as a whole. Every window of `size` bytes names one anchor inside it, the
 gram with the smallest hash, so equal windows name the same anchor at the same place. Anchors met once
-are dropped. Around each other anchor the texts of all shards come together, and their Burrows-Wheeler
-orders are merged by refining an interleave: starting from one interval for each anchor, every step
+are dropped. Stretches of text around an anchor that are equal as a whole are repeated as a whole, and
+one of them stands for all. Around each anchor with different stretches, these come together from all
+shards, and their Burrows-Wheeler orders are merged by refining an interleave: starting from one interval for each anchor, every step
 deals the texts out by their next byte and keeps their order otherwise. The order after a step is that
 of the texts read backwards from there, and next to each text stands the length of what it shares with
 its neighbour. Where that reaches `size`, the window is repeated.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.frames import free_name, slices
-from marketmart.llm.near_duplicates import BASE, INVERSE, mix, powers, whole_groups
+from marketmart.llm.near_duplicates import BASE, INVERSE, ODD, mix, powers, whole_groups
 
 GRAM = 100            # bytes of an anchor
 SEGMENT = 1 << 19     # bytes of text looked at together
@@ -52,10 +53,11 @@ def _run(parts):
 
 
 def anchors(line: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that name the same anchor: its hash, the first window's place, its distance to the anchor, the number of windows."""
+    """Runs of windows that name the same anchor: its hash, a hash of all their text, the first window's place, its distance to the anchor, the number of windows."""
     n = len(line) - GRAM + 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((line.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(line)), dtype=np.uint64)])
-    grams = mix((sums[GRAM:] - sums[:-GRAM]) * powers(INVERSE, n))
+    back = powers(INVERSE, len(line))
+    grams = mix((sums[GRAM:] - sums[:-GRAM]) * back[:n])
     # the place in the low bits lets the first of equal hashes win
     bits = np.uint64(max(n, 2).bit_length())
     ranked = (grams >> bits << bits) | np.arange(n, dtype=np.uint64)
@@ -74,7 +76,9 @@ def anchors(line: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray
     begin = np.flatnonzero(first)
     count = np.diff(begin, append=len(first))
     begin, count = begin[whole[begin]], count[whole[begin]]
-    return grams[place[begin]], begin, place[begin] - begin, count
+    before = place[begin] - begin
+    text = (sums[begin + count + size - 1] - sums[begin]) * back[begin]
+    return grams[place[begin]], mix(text + (before * 1024 + count).astype(np.uint64) * ODD), begin, before, count
 
 
 def repeated_windows(group: np.ndarray, texts: list[bytes], before: np.ndarray, size: int) -> np.ndarray:
@@ -150,35 +154,48 @@ def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats") -> D
             for part in slices(batch):
                 texts = [(t or "").encode() for t in part.column(2).to_pylist()]
                 for line, text, begin, offset in segments(texts, size):
-                    hashes, at, before, count = anchors(line, begin, size)
+                    hashes, around, at, before, count = anchors(line, begin, size)
                     own = np.searchsorted(begin, at, side="right") - 1
                     rows = pa.array(text[own])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(hashes.view(np.int64)), part.column(0).take(rows), part.column(1).take(rows),
-                         pa.array((at - begin[own] + offset[own])), pa.array(before.astype(np.int32)), pa.array(count.astype(np.int32))],
-                        ["anchor", "key", "digest", "start", "before", "count"])
+                         pa.array((at - begin[own] + offset[own])), pa.array(before.astype(np.int32)), pa.array(count.astype(np.int32)),
+                         pa.array(around.view(np.int64))], ["anchor", "key", "digest", "start", "before", "count", "around"])
 
     def met_again(batches):
-        held = None
+        """Places of anchors met again. copied: the text around is met again too; stands: it is to be compared with others."""
+        held, copied_before, several_before = None, False, False
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
-            anchor = table.column(0).to_numpy()
-            again = np.concatenate([[False], anchor[1:] == anchor[:-1]])
-            if held is not None and known:
-                again[0] = True
-            twice = again.copy()
-            twice[:-1] |= again[1:]
-            yield from table.slice(0, len(anchor) - 1).filter(pa.array(twice[:-1])).to_batches()
-            held, known = table.slice(len(anchor) - 1).to_batches()[0], bool(again[-1])
-        if held is not None and known:
-            yield held
-
-    places = "anchor long, key long, digest long, start long, before int, count int"
+            anchor, around = table.column("anchor").to_numpy(), table.column("around").to_numpy()
+            rows = np.arange(len(anchor))
+            new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+            new_text = new_anchor | np.append(True, around[1:] != around[:-1])
+            first_anchor, first_text = (np.maximum.accumulate(np.where(new, rows, 0)) for new in (new_anchor, new_text))
+            several = (first_text > first_anchor) | (several_before & (first_anchor == 0))
+            copied = ~new_text
+            copied[0] = copied_before
+            copied[:-1] |= ~new_text[1:]
+            stands = np.append(new_text[1:] & (several[:-1] | ~new_anchor[1:]), False)
+            yield from _marked(table, copied, stands, slice(0, -1))
+            held, copied_before, several_before = table.slice(len(rows) - 1).to_batches()[0], bool(copied[-1]), bool(several[-1])
+        if held is not None:
+            yield from _marked(pa.Table.from_batches([held]), np.array([copied_before]), np.array([several_before]), slice(None))
+
+    def _marked(table, copied, stands, part):
+        marked = table.append_column("copied", pa.array(copied)).append_column("stands", pa.array(stands))
+        keep = copied | stands
+        keep[len(keep[part]):] = False
+        return marked.filter(pa.array(keep)).to_batches()
+
+    places = "anchor long, key long, digest long, start long, before int, count int, around long"
     repeated = (base.select(key, digest, "text").mapInArrow(find, places)
-                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(met_again, places))
-    by_text = repeated.groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
+                .repartition("anchor").sortWithinPartitions("anchor", "around")
+                .mapInArrow(met_again, places + ", copied boolean, stands boolean").drop("around").checkpoint())
+    whole = repeated.filter("copied").select("key", "digest", "start", (F.col("start") + F.col("count") + (size - 1)).alias("stop"))
+    by_text = repeated.filter("stands").groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
         F.collect_list(F.struct("anchor", "start", "before", "count")).alias(marks))
 
     def cut_out(batches):
@@ -210,7 +227,7 @@ def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats") -> D
              .mapInArrow(cut_out, "anchor long, key long, digest long, start long, before int, around binary")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(merge, "key long, digest long, start long, stop long"))
-    covered = spans.groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
+    covered = spans.unionByName(whole).groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
         F.collect_set(F.struct("start", "stop")).alias(marks))
     joined = base.join(covered, [key, digest], "left").select(*docs.columns, marks)
     return _without_spans(joined, marks, into)
