@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 from marketmart.llm.frames import add_struct, fold
 
 # Letters of other alphabets, digits and signs that are read as the Latin letter before the colon.
-# i and l are not told apart, since 1 and | stand for both.
+# i and l are not told apart, since 1 stands for both.
 LOOKALIKES = """
-a:4@аαɑ b:8вβ c:сϲ¢ d:ԁ e:3еε€ f:ƒ g:9ɡ h:һн i:1!|lіιıӏ k:кκ m:мм n:пη o:0оοσ p:рρ
+a:4@аαɑ b:8вβ c:сϲ¢ d:ԁ e:3еε€ f:ƒ g:9ɡ h:һн i:1lіιıӏ k:кκ m:мм n:пη o:0оοσ p:рρ
 q:ԛ r:г s:5$ѕ t:7тτ u:υ v:ѵν w:ԝω x:хχ y:уγ z:2ʐ
 """
 
