@@ -115,8 +115,11 @@ def platform_summary(fact_order: DataFrame, target_dim: DataFrame, month: DataFr
     per = fact_order.groupBy("platform").agg(exact_sum("gmv_incl_shipping_tax").alias("gmv"),
                                              distinct_orders().alias("orders"))
     per = per.join(join_targets(per, target_dim, month), "platform", "left")
-    w = Window.partitionBy(F.lit(0)).orderBy(_position(F.col("platform")), F.col("platform"))
-    return per.select(F.row_number().over(w).cast("long").alias("position"), "platform", "gmv", "orders",
+    known = _position(F.col("platform"))
+    other = known > len(rules.PLATFORMS)
+    w = Window.partitionBy(other).orderBy("platform")
+    position = F.when(other, F.row_number().over(w) + len(rules.PLATFORMS)).otherwise(known)
+    return per.select(position.cast("long").alias("position"), "platform", "gmv", "orders",
                       C.ratio("gmv", "orders").alias("aov"), "target_gmv",
                       C.ratio("gmv", "target_gmv").alias("achievement"))
 
@@ -240,8 +243,10 @@ def dimension_mix(expanded: DataFrame, top: dict[str, int] | None = None,
     g = long.groupBy(*keys, "dimension", "label").agg(exact_sum("gmv_incl_shipping_tax").alias("gmv"))
     limit = F.create_map(*[x for d, n in top.items() for x in (F.lit(d), F.lit(n))])
     w = Window.partitionBy(*keys, "dimension").orderBy(F.col("gmv").desc(), F.col("label").asc())
-    ranked = g.withColumn("rank", F.row_number().over(w).cast("long")).filter(
-        F.col("rank") <= F.element_at(limit, F.col("dimension")))
+    # the literal limit lets Spark keep only the top rows of each task before the shuffle
+    ranked = (g.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= max(top.values()))
+              .filter(F.col("place") <= F.element_at(limit, F.col("dimension")))
+              .withColumn("rank", F.col("place").cast("long")))
     kept_total = F.sum("gmv").over(Window.partitionBy(*keys, "dimension"))
     return ranked.select(*keys, "dimension", "rank", "label", "gmv", C.ratio("gmv", kept_total).alias("share"))
 

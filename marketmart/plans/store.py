@@ -10,7 +10,8 @@ Layout of a mart folder:
   partitioned by (feed, source_file), so a re-delivered file replaces exactly
   its own lines;
 * `_state/` the record of processed files and dimension fingerprints, written
-  only after the tables it describes are committed.
+  only after the tables it describes are committed, and the commit marker: a mart
+  counts as present only while the last build or refresh has ended.
 
 A refresh recomputes the lines of new or changed files, then rewrites only the
 month partitions and orders those lines touch; nothing is appended, so a run
@@ -36,6 +37,7 @@ STAGING = "_staging/lines"
 STATE_FILES = "_state/files"
 STATE_DIMS = "_state/dimensions"
 STATE_PENDING = "_state/pending_keys"
+STATE_COMMIT = "_state/commit"
 REPORT = "reports/unmatched_sku"
 
 def _path(root: str, name: str) -> str:
@@ -80,7 +82,7 @@ def write_mart(spark: SparkSession, tables: dict[str, DataFrame], mart: str, cou
     for name, df in tables.items():
         _write(df.select(*[f.name for f in MART_TABLES[name].fields]), _path(mart, name), name)
     if "unmatched_sku" in tables:
-        (read_mart_table(spark, mart, "unmatched_sku").coalesce(1).write.mode("overwrite")
+        (read_mart_table(spark, mart, "unmatched_sku").write.mode("overwrite")
          .option("header", True).csv(_path(mart, REPORT)))
     if not count:
         return None
@@ -121,6 +123,18 @@ def mart_tables_from_lines(m: MartInputs, lines: DataFrame, spark: SparkSession,
     return {name: tables[name] for name in MART_TABLES}
 
 
+def _mark(spark: SparkSession, mart: str, state: str) -> None:
+    """Set the commit marker: `building`, `refreshing` or `complete`."""
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(_path(mart, STATE_COMMIT))
+
+
+def commit_state(spark: SparkSession, mart: str) -> str | None:
+    """The mart's commit marker, null when there is none."""
+    marker = _read(spark, _path(mart, STATE_COMMIT), "state string")
+    row = marker.first() if marker is not None else None
+    return row.state if row else None
+
+
 def build_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOptions | None = None,
                record: bool = True, count: bool = True) -> DataFrame | None:
     """Build every mart table from all landed exports and dimensions; return row counts per table.
@@ -132,23 +146,26 @@ def build_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOpti
     the lineage; all published tables are derived from that written copy.
     """
     m = MartInputs(landed, options)
+    _mark(spark, mart, "building")
     staged = _path(mart, STAGING)
-    _stage_lines(m).write.mode("overwrite").partitionBy("feed", "source_file").parquet(staged)
-    lines = spark.read.parquet(staged)
+    new = _stage_lines(m)
+    new.write.mode("overwrite").partitionBy("feed", "source_file").parquet(staged)
+    lines = spark.read.schema(new.schema).parquet(staged)
     counts = write_mart(spark, mart_tables_from_lines(m, lines, spark, landed.folder), mart, count)
     if record:
         _record_state(spark, landed, mart)
     else:
         _clear_pending(spark, mart)
+    _mark(spark, mart, "complete")
     return counts
 
 
 def load_mart(spark: SparkSession, landed: Landed, mart: str) -> dict[str, DataFrame]:
-    """Every mart table read with its schema, building the mart first when it is absent.
+    """Every mart table read with its schema, building the mart first when it is absent or half written.
 
     `unit_economics` is read from the landed tables when present (margin parsed, no default).
     """
-    if _read(spark, _path(mart, "fact_order")) is None:
+    if commit_state(spark, mart) != "complete":
         build_mart(spark, landed, mart)
     out = {name: read_mart_table(spark, mart, name) for name in MART_TABLES}
     ue = landed["unit_economics"]
@@ -212,7 +229,8 @@ def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOp
     recomputed; a change in the Temu bridge inputs recomputes the Temu lines, since a
     bridge row can move money between any settlement files' orders. Published month
     partitions and orders touched by old or new lines are rewritten; a dimension change,
-    or a mart without state, rebuilds everything. With nothing new, nothing is written.
+    a file that is gone or has no rows any more, or a mart without state or with an
+    interrupted build, rebuilds everything. With nothing new, nothing is written.
 
     `changed_files` (table, source_file), when given, names the files that arrived instead
     of comparing fingerprints (a stream knows them); the stream's checkpoint then is the
@@ -220,22 +238,27 @@ def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOp
     """
     record = changed_files is None
     if changed_files is not None:
-        if _read(spark, _path(mart, "fact_order")) is None:
+        if commit_state(spark, mart) in (None, "building"):
             return build_mart(spark, landed, mart, options, record=False)
         changed = changed_files.select("table", "source_file").distinct().cache()
     else:
         prev_files = _read(spark, _path(mart, STATE_FILES))
         prev_dims = _read(spark, _path(mart, STATE_DIMS))
-        if prev_files is None or prev_dims is None or not _same(prev_dims, dimension_fingerprints(landed)):
+        if (commit_state(spark, mart) in (None, "building") or prev_files is None or prev_dims is None
+                or not _same(prev_dims, dimension_fingerprints(landed))):
             return build_mart(spark, landed, mart, options)
         current = file_fingerprints(landed)
+        if prev_files.join(current, ["table", "source_file"], "left_anti").take(1):
+            return build_mart(spark, landed, mart, options)
         changed = current.join(prev_files, ["table", "source_file", "rows", "fingerprint"], "left_anti").cache()
-    if not changed.take(1):
+    if not changed.take(1) and commit_state(spark, mart) == "complete":
         return _counts(spark, [(name, read_mart_table(spark, mart, name).count()) for name in MART_TABLES])
 
     m = MartInputs(landed, options)
     staged_path = _path(mart, STAGING)
-    staged = spark.read.parquet(staged_path)
+    _mark(spark, mart, "refreshing")
+    line_schema = _stage_lines(m).schema
+    staged = spark.read.schema(line_schema).parquet(staged_path)
     feeds_changed = changed.select("table", "source_file")
     line_files = feeds_changed.filter(F.col("table").isin("amazon_settlement", "tiktok_orders")) \
         .select(F.when(F.col("table") == "amazon_settlement", "amazon").otherwise("tiktok").alias("feed"),
@@ -262,7 +285,7 @@ def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOp
     new_lines = new_lines.checkpoint()
     new_lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("feed", "source_file").parquet(staged_path)
-    lines = spark.read.parquet(staged_path)
+    lines = spark.read.schema(line_schema).parquet(staged_path)
 
     touched = keys.unionByName(new_lines.select("platform", "order_id", "month")).distinct().checkpoint()
     months = touched.select("month").distinct()
@@ -299,12 +322,13 @@ def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOp
              "source_notes": _source_notes(spark, m, landed.folder).checkpoint()}
     for name, df in small.items():
         _write(df, _path(mart, name), name)
-    (read_mart_table(spark, mart, "unmatched_sku").coalesce(1).write.mode("overwrite")
+    (read_mart_table(spark, mart, "unmatched_sku").write.mode("overwrite")
      .option("header", True).csv(_path(mart, REPORT)))
     if record:
         _record_state(spark, landed, mart)
     else:
         _clear_pending(spark, mart)
+    _mark(spark, mart, "complete")
     return _counts(spark, [(name, read_mart_table(spark, mart, name).count()) for name in MART_TABLES])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketmart.plans import store
@@ -100,3 +101,28 @@ def test_refresh_clears_a_month_left_empty(spark, small):
         got = store.read_mart_table(spark, mart_dir, name)
         assert got.filter(F.col("month") == "2031-05").count() == 0, name
         assert rows(got.toPandas()) == rows(store.read_mart_table(spark, full_dir, name).toPandas()), name
+
+
+def test_refresh_drops_the_lines_of_a_withdrawn_file(spark, small):
+    mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
+    store.build_mart(spark, Landed(spark, _with_extra_file(spark, small, "May 5, 2031 1:00:00 PM PDT")), mart_dir, count=False)
+    store.refresh_mart(spark, Landed(spark, small), mart_dir)
+    for name in ("fact_product", "fact_order"):
+        assert store.read_mart_table(spark, mart_dir, name).filter(F.col("order_id").startswith("X-")).count() == 0
+
+
+def test_an_interrupted_build_is_not_served(spark, small, monkeypatch):
+    mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
+    write = store._write
+
+    def stop_before_expanded(df, path, name, dynamic=False):
+        if name == "product_expanded":
+            raise RuntimeError("stopped")
+        write(df, path, name, dynamic)
+
+    monkeypatch.setattr(store, "_write", stop_before_expanded)
+    with pytest.raises(RuntimeError):
+        store.build_mart(spark, Landed(spark, small), mart_dir, count=False)
+    monkeypatch.undo()
+    assert store.commit_state(spark, mart_dir) == "building"
+    assert store.load_mart(spark, Landed(spark, small), mart_dir)["product_expanded"].count() > 0
