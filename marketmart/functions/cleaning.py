@@ -43,7 +43,7 @@ def reusable(fn):
     def wrapper(*args, **kwargs):
         if not all(isinstance(a, _PLAIN) for a in (*args, *kwargs.values())):
             return fn(*args, **kwargs)
-        key = (id(SparkContext._active_spark_context), fn.__name__ == "parse_timestamp" and _session_is_utc(),
+        key = (id(SparkContext._active_spark_context),
                args, tuple(sorted(kwargs.items())))
         hit = cache.get(key)
         if hit is None:
@@ -140,37 +140,19 @@ def _hour12(h: Column, ampm: Column) -> Column:
     return F.when((hour >= 1) & (hour <= 12), (hour % 12) + F.when(pm, 12).otherwise(0))
 
 
-_UTC_ZONES = ("UTC", "GMT", "Etc/UTC", "Etc/GMT", "Z", "+00:00", "Zulu", "UCT")
-_TS_PATTERNS = ("MMM d, yyyy h:mm:ss a", "M/d/yyyy h:mm:ss a", "yyyy-M-d H:mm:ss", "yyyy/M/d H:mm")
-
-
-def _session_is_utc() -> bool:
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES
-
-
 @reusable
 def parse_timestamp(c: Column | str) -> Column:
     """Lenient wall-clock timestamp parse; a trailing zone name is dropped, never applied.
 
     Shapes (one- or two-digit fields): `Mon d, yyyy h:mm:ss AM [ZONE]`, `M/d/yyyy h:mm:ss AM`,
-    `yyyy-MM-dd HH:mm:ss`, `yyyy/M/d H:mm`. Anything else gives null. In a UTC session the
-    shapes are parsed by date patterns (a UTC wall clock has no gaps); otherwise by
-    extracting the fields, so the result never depends on the session time zone.
+    `yyyy-MM-dd HH:mm:ss`, `yyyy/M/d H:mm`. Anything else gives null. The fields are read
+    one by one, so the result never depends on the session time zone.
     """
     t = clean_text(c)
-    if _session_is_utc():
-        text = F.regexp_replace(F.regexp_replace(t, r"\s+", " "), r"([AaPp][Mm]) [A-Za-z]{1,6}$", "$1")
-        return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in _TS_PATTERNS]).cast("timestamp_ntz")
-    return _parse_timestamp_fields(t)
-
-
-def _parse_timestamp_fields(t: Column) -> Column:
-    p1 = r"^([A-Za-z]{3})[A-Za-z]*\.? +(\d{1,2}), *(\d{4}) +(\d{1,2}):(\d{2}):(\d{2}) *([AaPp][Mm])(?: +[A-Za-z]{1,6})?$"
-    p2 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{2}):(\d{2}) *([AaPp][Mm])$"
-    p3 = r"^(\d{4})-(\d{1,2})-(\d{1,2}) +(\d{1,2}):(\d{2}):(\d{2})$"
-    p4 = r"^(\d{4})/(\d{1,2})/(\d{1,2}) +(\d{1,2}):(\d{2})$"
+    p1 = r"^([A-Za-z]{3}) +(\d{1,2}), *(\d{4}) +(\d{1,2}):(\d{1,2}):(\d{1,2}) *([AaPp][Mm])(?: +[A-Za-z]{1,6})?$"
+    p2 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{1,2}):(\d{1,2}) *([AaPp][Mm])$"
+    p3 = r"^(\d{4})-(\d{1,2})-(\d{1,2}) +(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+    p4 = r"^(\d{4})/(\d{1,2})/(\d{1,2}) +(\d{1,2}):(\d{1,2})$"
 
     def g(p: str, i: int) -> Column:
         return F.regexp_extract(t, p, i)

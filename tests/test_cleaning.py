@@ -109,3 +109,19 @@ def test_ratio_and_progress(spark):
 def test_parse_month(spark):
     assert _apply(spark, ["2026-05-01", "2026/5/1", "2026-05", "junk", "2026-13-01"], C.parse_month) == \
         ["2026-05", "2026-05", "2026-05", None, None]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_timestamps_do_not_depend_on_the_session_zone(spark, zone):
+    cases = {
+        "Mar 31, 2025 11:15:12 PM PDT": "2025-03-31 23:15:12", "Mar 9, 2025 2:5:7 AM PST": "2025-03-09 02:05:07",
+        "2026-3-5 9:5:7": "2026-03-05 09:05:07", "2026/3/5 9:5": "2026-03-05 09:05:00", "3/05/2026 12:00:00 AM": "2026-03-05 00:00:00",
+        "March 31, 2025 11:15:12 PM PDT": None, "3/5/2026 9:05:07 AM PST": None, "2026-13-01 00:00:00": None, "soon": None,
+    }
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.createDataFrame([(k,) for k in cases], "raw string").select("raw", C.parse_timestamp("raw").cast("string").alias("v")).collect()
+        assert {r.raw: r.v for r in rows} == cases
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
