@@ -71,17 +71,20 @@ def nullif_blank(c: Column | str) -> Column:
 
 
 @reusable
-def parse_plain_number(c: Column | str) -> Column:
-    """A trimmed plain decimal with optional sign as NUMBER, else null."""
+def parse_plain_number(c: Column | str, kind: str = NUMBER.simpleString()) -> Column:
+    """A trimmed plain decimal with optional sign as `kind`, else null."""
     t = clean_text(c)
-    return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast(NUMBER))
+    return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast(kind))
 
 
 @reusable
-def parse_money(c: Column | str) -> Column:
-    """Money text -> NUMBER: drop `, $ ¥ ￥ )`, read `(` as minus; bad input -> 0."""
+def parse_money(c: Column | str, kind: str = NUMBER.simpleString()) -> Column:
+    """Money text -> `kind`: drop `, $ ¥ ￥ )`, read `(` as minus; bad input -> 0.
+
+    The mart sums amounts as NUMBER; as `double` a value keeps all its decimals.
+    """
     stripped = F.translate(F.coalesce(_col(c).cast("string"), F.lit("")), "(,$¥￥)", "-")
-    return F.coalesce(parse_plain_number(stripped), F.lit(0).cast(NUMBER))
+    return F.coalesce(parse_plain_number(stripped, kind), F.lit(0).cast(kind))
 
 
 @reusable
@@ -92,12 +95,12 @@ def money_or_null(c: Column | str) -> Column:
 
 
 @reusable
-def parse_number(c: Column | str, default: float | int | None = 1) -> Column:
-    """A plain number, else `default` (null when default is None). No symbols are stripped."""
-    parsed = parse_plain_number(c)
+def parse_number(c: Column | str, default: float | int | None = 1, kind: str = NUMBER.simpleString()) -> Column:
+    """A plain number as `kind`, else `default` (null when default is None). No symbols are stripped."""
+    parsed = parse_plain_number(c, kind)
     if default is None:
         return parsed
-    return F.coalesce(parsed, F.lit(str(default)).cast(NUMBER))
+    return F.coalesce(parsed, F.lit(str(default)).cast(kind))
 
 
 @reusable

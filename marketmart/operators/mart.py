@@ -239,45 +239,50 @@ def source_lineage(amazon: DataFrame, tiktok: DataFrame, temu_settlement: DataFr
 
 
 def feed_issues(amazon: DataFrame, tiktok: DataFrame, temu_settlement: DataFrame) -> DataFrame:
-    """One row per (feed, source_file, row_no, issue) for cells the cleaning rules silently default."""
-    def bad_money(*cols: str):
-        cond = F.lit(False)
-        for c in cols:
-            cond = cond | ((C.clean_text(c) != "") & C.money_or_null(c).isNull())
-        return cond
-
-    def issues(df: DataFrame, feed: str, date_col: str | None, money: tuple[str, ...], qty: str,
-               sku: str, state_col: str | None) -> DataFrame:
-        checks = []
-        if date_col:
-            checks.append(("bad_date", (C.clean_text(date_col) != "") & C.parse_timestamp(date_col).isNull()))
-        checks.append(("bad_money", bad_money(*money)))
-        checks.append(("bad_quantity", (C.clean_text(qty) != "") & C.parse_number(qty, None).isNull()))
-        checks.append(("blank_sku", C.clean_text(sku) == ""))
-        if state_col:
-            checks.append(("unknown_state", (C.clean_text(state_col) != "")
-                           & (C.normalize_state(state_col) == "")))
-        flagged = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-        return df.select(F.lit(feed).alias("feed"), "source_file", "row_no",
-                         F.explode(flagged).alias("issue"))
-
-    a = issues(amazon.filter(feeds.amazon_kept(amazon)), "amazon", "date_time",
-               ("product_sales", "promotional_rebates", "shipping_credits"), "quantity", "sku", "order_state")
-    t = issues(tiktok.filter(feeds.tiktok_kept(tiktok)), "tiktok", "created_time",
-               ("sku_subtotal_after_discount", "shipping_fee_after_discount", "platform_discount",
-                "seller_discount"), "quantity", "seller_sku", "state")
-    tl = temu.fill_down_order_id(temu_settlement)
-    m = issues(tl, "temu", None, ("sales_proceeds", "sales_reversal", "shipping_proceeds", "shipping_reversal"),
-               "quantity", "sku_code", None)
+    """Source rows with cells that the cleaning rules silently default, one row per source row and issue.
+
+    fields and cells name the offending columns, sorted, and hold their raw texts; source_row is the
+    whole row as JSON. Copies of a source row are reported once.
+    """
+    filled = {
+        "bad_date": lambda c: C.parse_timestamp(c).isNull(),
+        "bad_money": lambda c: C.money_or_null(c).isNull(),
+        "bad_quantity": lambda c: C.parse_number(c, None).isNull(),
+        "unknown_state": lambda c: C.normalize_state(c) == "",
+    }
+
+    def issues(df: DataFrame, feed: str, columns: dict[str, tuple[str, ...]]) -> DataFrame:
+        def hits(issue: str):
+            def bad(c: str):
+                return C.clean_text(c) == "" if issue == "blank_sku" else (C.clean_text(c) != "") & filled[issue](c)
+            cells = [F.when(bad(c), F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("cell")))
+                     for c in sorted(columns[issue])]
+            return F.struct(F.lit(issue).alias("issue"), F.array_compact(F.array(*cells)).alias("found"))
+
+        flagged = F.filter(F.array(*[hits(i) for i in columns]), lambda x: F.size(x.found) > 0)
+        return (df.select(F.lit(feed).alias("feed"), "source_file", "row_no", F.explode(flagged).alias("_hit"),
+                          F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("source_row"))
+                .select("feed", "source_file", "row_no", "_hit.issue", F.col("_hit.found.field").alias("fields"),
+                        F.col("_hit.found.cell").alias("cells"), "source_row")
+                .dropDuplicates(["feed", "source_file", "row_no", "issue"]))
+
+    a = issues(amazon.filter(feeds.amazon_kept(amazon)), "amazon", {
+        "bad_date": ("date_time",), "bad_money": ("product_sales", "promotional_rebates", "shipping_credits"),
+        "bad_quantity": ("quantity",), "blank_sku": ("sku",), "unknown_state": ("order_state",)})
+    t = issues(tiktok.filter(feeds.tiktok_kept(tiktok)), "tiktok", {
+        "bad_date": ("created_time",), "bad_money": ("sku_subtotal_after_discount", "shipping_fee_after_discount",
+                                                     "platform_discount", "seller_discount"),
+        "bad_quantity": ("quantity",), "blank_sku": ("seller_sku",), "unknown_state": ("state",)})
+    m = issues(temu.fill_down_order_id(temu_settlement), "temu", {
+        "bad_money": ("sales_proceeds", "sales_reversal", "shipping_proceeds", "shipping_reversal"),
+        "bad_quantity": ("quantity",), "blank_sku": ("sku_code",)})
     return a.unionByName(t).unionByName(m)
 
 
 def write_quarantine(issue_rows: DataFrame, path: str) -> DataFrame:
     """Write the offending rows with their issue, partitioned by feed, and return the written copy."""
     issue_rows.write.mode("overwrite").partitionBy("feed").parquet(path)
-    spark = issue_rows.sparkSession
-    return spark.read.schema("source_file string, row_no long, issue string, feed string").parquet(path) \
-        .select("feed", "source_file", "row_no", "issue")
+    return issue_rows.sparkSession.read.schema(issue_rows.schema).parquet(path).select(issue_rows.columns)
 
 
 def feed_validation_report(issue_rows: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions import cleaning as C
+from marketmart.operators import analysis
 from marketmart.operators import dimensions as D
 from marketmart.operators import feeds, reports as R, temu
 from marketmart.operators import mart as M
@@ -73,16 +74,20 @@ def clean_text(spark, folder):
     return t.select("source_file", "row_no", C.clean_text("seller_sku").alias("value"))
 
 
+def _without_minus_zero(value: Column) -> Column:
+    return F.when(value == 0, F.lit(0.0)).otherwise(value)
+
+
 def parse_money(spark, folder):
     a = _raw(spark, folder, "amazon_settlement")
     return a.select("source_file", "row_no", F.col("product_sales").alias("raw"),
-                    C.parse_money("product_sales").cast("double").alias("value"))
+                    _without_minus_zero(C.parse_money("product_sales", "double")).alias("value"))
 
 
 def parse_number(spark, folder):
     a = _raw(spark, folder, "amazon_settlement")
     return a.select("source_file", "row_no", F.col("quantity").alias("raw"),
-                    C.parse_number("quantity", 1).cast("double").alias("value"))
+                    _without_minus_zero(C.parse_number("quantity", 1, "double")).alias("value"))
 
 
 def parse_timestamp(spark, folder):
@@ -378,11 +383,35 @@ def publish_lines(lines: DataFrame) -> DataFrame:
     return M.publish(lines, PRODUCT_LINE)
 
 
-def feed_validation_report(spark, folder):
-    """Issue counts, from the quarantine of offending rows written to a fresh work folder."""
+def _quarantined(spark, folder):
+    """The offending rows of all feeds, written to a quarantine in a fresh work folder."""
     L = Landed(spark, folder)
     issues = M.feed_issues(L["amazon_settlement"], L["tiktok_orders"], L["temu_settlement"])
-    return M.feed_validation_report(M.write_quarantine(issues, work_dir(spark, "quarantine")))
+    return M.write_quarantine(issues, work_dir(spark, "quarantine"))
+
+
+def feed_validation_report(spark, folder):
+    """Issue counts per feed and file."""
+    return M.feed_validation_report(_quarantined(spark, folder))
+
+
+def quarantine_rows(spark, folder):
+    """The source rows behind the validation report, with the raw cells to repair."""
+    return _quarantined(spark, folder).drop("source_row")
+
+
+def amazon_net_proceeds(spark, folder):
+    m = inputs(spark, folder)
+    return analysis.amazon_net_proceeds(m.landed["amazon_settlement"], m.mapping_dim, m.master_dim)
+
+
+def temu_open_orders(spark, folder):
+    L = Landed(spark, folder)
+    return analysis.temu_open_orders(L["temu_settlement"], L["temu_order_info"])
+
+
+def bought_together(spark, folder):
+    return analysis.bought_together(fact_product(spark, folder))
 
 
 def source_lineage(spark, folder):

@@ -63,7 +63,7 @@ def test_quarantine_round_trip(spark, small, tmp_path):
     L = Landed(spark, small)
     issues = mart.feed_issues(L["amazon_settlement"], L["tiktok_orders"], L["temu_settlement"])
     written = mart.write_quarantine(issues, str(tmp_path / "quarantine"))
-    assert rows(written.toPandas()) == rows(issues.select("feed", "source_file", "row_no", "issue").toPandas())
+    assert rows(written.toPandas()) == rows(issues.toPandas())
     report = mart.feed_validation_report(written)
     assert {r.issue for r in report.collect()} <= {"bad_date", "bad_money", "bad_quantity", "blank_sku",
                                                     "unknown_state"}
