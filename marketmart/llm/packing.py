@@ -12,12 +12,14 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import deque
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +29,10 @@ from marketmart.llm.frames import slices
 SENTENCE_CUT, CLAUSE_CUT, FREE_CUT = 2, 8, 40   # penalties, in tokens of padding; a cut between documents is free
 FREE_STEP = 256                  # a run without a boundary may be cut after every so many tokens
 BLOCK_TOKENS = 1 << 20           # the stream is cut in blocks of about this size
-KEPT_WORDS = 800_000
-# White space as the vocabulary's patterns know it; Python's also holds U+001C to U+001F.
+KEPT_WORDS = 1_200_000
+# White space as the vocabulary's patterns know it; Arrow's also holds U+001C to U+001F.
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SEPARATORS = "[\x1c-\x1f]"
 MARKS = ".,;:!?|"
 BYTE_LETTERS = byte_letters()
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -38,7 +40,7 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class Words(dict):
-    """Token ids of words between white space, which no token of the vocabulary crosses."""
+    """Numbers of words between white space, which no token of the vocabulary crosses, and the token ids of each number."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -46,29 +48,75 @@ class Words(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.clear()
 
-    def learn(self, words: list[str]) -> None:
-        """Add the ids of new words. Latin letters with marks after them skip the general pattern."""
+    def clear(self) -> None:
+        super().clear()
+        self.ids, self.ends = array("I"), array("q", [0])    # ids of all words, one after the other
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text ends there; null is empty."""
+        words = split_words(texts)
+        coded = words.flatten().dictionary_encode()
+        numbers = self.numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+        edges = np.frombuffer(self.ends, np.int64)
+        sizes = np.diff(edges)[numbers]
+        ends = np.cumsum(np.append(0, sizes))
+        places = np.repeat(edges[numbers] - ends[:-1], sizes) + np.arange(ends[-1])
+        n_words = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        return np.frombuffer(self.ids, np.uint32)[places], ends[np.cumsum(n_words)]
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each word; new words are learned."""
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        found = list(map(self.get, words))
+        if None in found:
+            self._learn([word for word, number in zip(words, found) if number is None])
+            found = map(self.__getitem__, words)
+        return np.fromiter(found, np.int64, len(words))
+
+    def _learn(self, words: list[str]) -> None:
+        """Add new words. Latin letters with marks after them skip the general pattern."""
         others = []
         for word in words:
             core = word.rstrip(MARKS)
             if core.isalpha() and max(core) < "\u0130":
                 core, marks = core.lower(), word[len(core):]
-                if core not in self:
-                    self[core] = self._pieces(core)
-                if marks and marks not in self:
-                    self[marks] = self._pieces(marks)
-                self[word] = self[core] + self[marks] if marks else self[core]
+                number = self._number(core)
+                if marks:
+                    last = self._number(marks)
+                    self._add(word, self.ids[self.ends[number]:self.ends[number + 1]] + self.ids[self.ends[last]:self.ends[last + 1]])
+                else:
+                    self[word] = number
             else:
                 others.append(word)
         for start in range(0, len(others), 10_000):
             part = others[start:start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = tuple(found.ids)
+                self._add(word, found.ids)
+
+    def _add(self, word: str, ids: Iterable[int]) -> int:
+        self.ids.extend(ids)
+        self[word] = number = len(self.ends) - 1
+        self.ends.append(len(self.ids))
+        return number
+
+    def _number(self, part: str) -> int:
+        """The number of lower-case letters or marks."""
+        number = self.get(part)
+        if number is None:
+            shown = part if part.isascii() else "".join(map(BYTE_LETTERS.__getitem__, part.encode()))
+            number = self._add(part, [t.id for t in self.model.tokenize(shown)])
+        return number
+
 
-    def _pieces(self, word: str) -> tuple[int, ...]:
-        shown = word if word.isascii() else "".join(map(BYTE_LETTERS.__getitem__, word.encode()))
-        return tuple([t.id for t in self.model.tokenize(shown)])
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text; there may be empty ones at its ends."""
+    texts = texts.fill_null("")
+    if pc.any(pc.match_substring_regex(texts, SEPARATORS)).as_py():
+        return pa.array([SPACES.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(texts)
 
 
 @lru_cache(maxsize=2)
@@ -92,19 +140,12 @@ class Stream:
         self.docs: list[tuple[int | None, int, np.ndarray]] = []   # doc_id, ids already given out, ids still to come
         self.waiting = 0
 
-    def add(self, doc_ids: list, texts: list[str | None]) -> None:
-        if len(self.table) > KEPT_WORDS:
-            self.table.clear()
-        split = [SPACES.split(t) if t and SEPARATORS.search(t) else (t or "").split() for t in texts]
-        found = [list(map(self.table.get, words)) for words in split]
-        new = {w for words, parts in zip(split, found) if None in parts for w, ids in zip(words, parts) if ids is None}
-        self.table.learn(list(new))
-        for doc_id, words, parts in zip(doc_ids, split, found):
-            if None in parts:
-                parts = map(self.table.__getitem__, words)
-            ids = np.fromiter(chain(chain.from_iterable(parts), (self.end,)), np.uint32)
-            self.docs.append((doc_id, 0, ids))
-            self.waiting += len(ids)
+    def add(self, doc_ids: list, texts: pa.Array) -> None:
+        found, ends = self.table.encode(texts)
+        ids = np.insert(found, ends, self.end)
+        edges = ends + np.arange(1, len(ends) + 1)
+        self.docs += [(doc_id, 0, own) for doc_id, own in zip(doc_ids, np.split(ids, edges[:-1]))]
+        self.waiting += len(ids)
 
     def windows(self, final: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The stream, its document starts and the chosen cuts; unless final, the last window is left for later."""
@@ -195,7 +236,7 @@ def pack(docs: DataFrame, path: str, size: int = 2048, end: int = 1, with_ids: b
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch):
-                stream.add(part.column(0).to_pylist(), part.column(1).to_pylist())
+                stream.add(part.column(0).to_pylist(), part.column(1))
                 if stream.waiting >= BLOCK_TOKENS:
                     number, found = stream.flush(number, False, with_ids)
                     yield found
