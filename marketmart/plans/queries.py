@@ -8,8 +8,6 @@ whole input. Report jobs use the default slice (all platforms, all dates).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,16 +31,11 @@ def inputs(spark: SparkSession, folder: str) -> MartInputs:
 _BUILT: dict[tuple, str] = {}
 
 
-def _signature(folder: str) -> tuple | None:
-    """Names, sizes and modification times of a local landed folder; None when not local."""
-    if not os.path.isdir(folder):
-        return None
-    out = []
-    for root, _, files in os.walk(folder):
-        for f in files:
-            st = os.stat(os.path.join(root, f))
-            out.append((os.path.relpath(os.path.join(root, f), folder), st.st_size, st.st_mtime_ns))
-    return tuple(sorted(out))
+def _signature(spark: SparkSession, folder: str) -> tuple:
+    """Number and checksum of the names, sizes and times of the landed files, on any storage that Spark reads."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
 def mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -51,15 +44,12 @@ def mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     Reports read the written mart, as the dashboard does, instead of re-deriving the facts
     from the exports for every question. A folder whose files change gets a new build.
     """
-    sig = _signature(folder)
-    key = (spark.sparkContext.applicationId, folder, sig)
-    path = _BUILT.get(key) if sig is not None else None
-    if path is None or not os.path.isdir(os.path.join(path, "fact_order")):
+    key = (spark.sparkContext.applicationId, folder, _signature(spark, folder))
+    if key not in _BUILT:
         path = work_dir(spark, "mart")
         store.build_mart(spark, Landed(spark, folder), path, record=False, count=False)
-        if sig is not None:
-            _BUILT[key] = path
-    return store.load_mart(spark, Landed(spark, folder), path)
+        _BUILT[key] = path
+    return store.load_mart(spark, Landed(spark, folder), _BUILT[key])
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -62,8 +62,10 @@ def read_mart_table(spark: SparkSession, mart: str, name: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, name: str, dynamic: bool = False) -> None:
-    w = df.write.mode("overwrite")
-    if name in MONTH_PARTITIONED:
+    """Replace a mart table. Rows of a month are gathered first, in as many tasks as their size asks for."""
+    by_month = name in MONTH_PARTITIONED
+    w = (df.hint("rebalance", "month") if by_month else df).write.mode("overwrite")
+    if by_month:
         w = w.partitionBy("month")
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
@@ -149,7 +151,7 @@ def build_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOpti
     _mark(spark, mart, "building")
     staged = _path(mart, STAGING)
     new = _stage_lines(m)
-    new.write.mode("overwrite").partitionBy("feed", "source_file").parquet(staged)
+    new.hint("rebalance", "feed", "source_file").write.mode("overwrite").partitionBy("feed", "source_file").parquet(staged)
     lines = spark.read.schema(new.schema).parquet(staged)
     counts = write_mart(spark, mart_tables_from_lines(m, lines, spark, landed.folder), mart, count)
     if record:
@@ -350,15 +352,6 @@ def load_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, [(name, df.count()) for name, df in tables.items()])
 
 
-def incremental_mart_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a mart twice over the same landed files: the second run finds nothing new."""
-    mart = work_dir(spark, "mart")
-    landed = Landed(spark, folder)
-    refresh_mart(spark, landed, mart)
-    return refresh_mart(spark, landed, mart)
-
-
-
 def build_mart_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart straight from the landed export files (`export_rows`) of a folder.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,8 +45,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The session's checkpoint folder (`spark.checkpoint.dir`); set only when the session has none.
 
-    When unset, `fallback` or a new local folder is used; that is only right for local
-    sessions, since a cluster must name a folder every executor shares.
+    When unset, a local session uses `fallback` or a new local folder. On a cluster that is
+    an error, since other machines would not see the files.
     """
     sc = spark.sparkContext
     named = sc.getConf().get("spark.checkpoint.dir", None)
@@ -54,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     sc.setCheckpointDir(fallback or tempfile.mkdtemp(prefix="marketmart-ckpt-"))
     return sc.getCheckpointDir()
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from marketmart.plans import store
+from marketmart.plans import queries, store
 from marketmart.plans.queries import inputs
 from marketmart.schemas import FEED_TABLES, MART_TABLES
 from marketmart.sources.tables import Landed
@@ -126,3 +126,22 @@ def test_an_interrupted_build_is_not_served(spark, small, monkeypatch):
     monkeypatch.undo()
     assert store.commit_state(spark, mart_dir) == "building"
     assert store.load_mart(spark, Landed(spark, small), mart_dir)["product_expanded"].count() > 0
+
+
+def test_reports_build_the_mart_once_for_any_kind_of_path(spark, small, monkeypatch):
+    built = []
+    build = store.build_mart
+    monkeypatch.setattr(store, "build_mart", lambda *a, **k: built.append(a) or build(*a, **k))
+    folder = f"file://{_subset_folder(spark, small, 3)}"
+    assert queries.business_overview(spark, folder).count() == 1
+    assert queries.platform_summary(spark, folder).count() > 0
+    assert len(built) == 1
+
+
+def test_months_are_written_in_few_files(spark, small):
+    mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
+    store.build_mart(spark, Landed(spark, small), mart_dir, count=False)
+    for name in store.MONTH_PARTITIONED:
+        files = [len([f for f in names if f.endswith(".parquet")]) for at, _, names in os.walk(os.path.join(mart_dir, name))
+                 if "month=" in at]
+        assert files and max(files) == 1, name
