@@ -41,9 +41,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents without the passages of 400 bytes or more that occur again; n_chars follows the text."""
+    """All documents without the passages of over 50 words that occur again; n_chars follows the text."""
     into = free_name(docs, "repeats")
-    found = repeated_text.remove_repeats(docs, into=into)
+    found = repeated_text.remove_repeats(docs, 51, into, by_word=True)
     left = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col(f"`{into}`.kept").cast("string")))
     changed = found.withColumn("text", left)
     if "n_chars" in docs.columns:

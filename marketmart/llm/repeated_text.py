@@ -8,6 +8,8 @@ shards, and their Burrows-Wheeler orders are merged by refining an interleave: s
 deals the texts out by their next byte and keeps their order otherwise. The order after a step is that
 of the texts read backwards from there, and next to each text stands the length of what it shares with
 its neighbour. Where that reaches `size`, the window is repeated.
+
+Passages counted in words are found in the same way, in texts in which each word is a digest of WORD bytes.
 """
 
 from __future__ import annotations
@@ -20,12 +22,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.frames import free_name, slices
-from marketmart.llm.near_duplicates import BASE, INVERSE, ODD, mix, powers, whole_groups
+from marketmart.llm.near_duplicates import BASE, INVERSE, ODD, SPACE, mix, powers, whole_groups
 
 GRAM = 100            # bytes of an anchor
 SEGMENT = 1 << 19     # bytes of text looked at together
 BLOCK = 8192          # texts around anchors that are ordered together, or a whole anchor's if it has more
 NONE = 256            # stands for the place before or after a text
+WORD = 8              # bytes that stand for a word
+
+
+def words(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of a text begins and ends, and its hash.
+
+    Words lie between ASCII white space; each Chinese or Japanese character is a word of its own.
+    """
+    line = np.frombuffer(raw, np.uint8)
+    gap = SPACE[line]
+    wide = (line >= 0xE3) & (line <= 0xE9)      # the first of a character's three bytes
+    turn = (np.diff(gap.astype(np.int8), prepend=-1) != 0) | wide
+    turn[3:] |= wide[:-3]
+    begin = np.flatnonzero(turn)
+    end = np.append(begin[1:], len(line))[:len(begin)]
+    begin, end = begin[~gap[begin]], end[~gap[begin]]
+    sums = np.append(np.uint64(0), np.cumsum((line.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(line)), dtype=np.uint64))
+    return begin, end, mix((sums[end] - sums[begin]) * powers(INVERSE, len(line))[begin])
+
+
+def _digests(text: str) -> bytes:
+    """The text with WORD bytes for each word and nothing between them."""
+    return words(text.encode())[2].tobytes()
 
 
 def segments(texts: list[bytes], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -135,14 +160,21 @@ def _spans(table: pa.Table, size: int) -> pa.RecordBatch:
          pa.array(start[row] + begin), pa.array(start[row] + end - 1 + size)], ["key", "digest", "start", "stop"])
 
 
-def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats") -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats", by_word: bool = False) -> DataFrame:
     """Add the struct `into`: kept (the remaining bytes), n_bytes, n_removed and n_spans.
 
     Texts are taken as UTF-8 bytes. Every byte goes that is covered by a string of `size` bytes which
     also starts anywhere else, in the same text or another; all copies go, and rows that repeat a
     document count as copies. Null texts are empty and stay so. All rows and columns stay; a column
     named `into` is replaced.
+
+    by_word: `size` counts words instead, and white space between words may differ. A passage goes from
+    the start of its first word to the end of its last.
     """
+    read = _digests if by_word else str.encode
+    size *= WORD if by_word else 1
+    if size <= GRAM:
+        raise ValueError(f"passages must be longer than {GRAM} bytes, or {GRAM // WORD} words")
     docs = docs.drop(into)
     names = {k: free_name(docs, f"_{k}") for k in ("key", "digest", "found")}
     key, digest, marks = names.values()
@@ -152,7 +184,7 @@ def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats") -> D
     def find(batches):
         for batch in batches:
             for part in slices(batch):
-                texts = [(t or "").encode() for t in part.column(2).to_pylist()]
+                texts = [read(t or "") for t in part.column(2).to_pylist()]
                 for line, text, begin, offset in segments(texts, size):
                     hashes, around, at, before, count = anchors(line, begin, size)
                     own = np.searchsorted(begin, at, side="right") - 1
@@ -204,7 +236,7 @@ def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats") -> D
                 found = part.column(marks)
                 row = np.repeat(np.arange(len(part)), np.diff(found.offsets.to_numpy()))
                 anchor, start, before, count = found.flatten().flatten()
-                texts = [t.encode() for t in part.column("text").to_pylist()]
+                texts = [read(t) for t in part.column("text").to_pylist()]
                 around = [texts[i][a:a + n + size - 1] for i, a, n in zip(row.tolist(), start.to_pylist(), count.to_pylist())]
                 rows = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
@@ -230,10 +262,17 @@ def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats") -> D
     covered = spans.unionByName(whole).groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
         F.collect_set(F.struct("start", "stop")).alias(marks))
     joined = base.join(covered, [key, digest], "left").select(*docs.columns, marks)
-    return _without_spans(joined, marks, into)
+    return _without_spans(joined, marks, into, by_word)
+
+
+def _in_text(spans: list[tuple[int, int]], raw: bytes) -> list[tuple[int, int]]:
+    """Spans of word digests as spans of the text; of words covered in part, none goes."""
+    begin, end, _ = words(raw)
+    whole = [(-(-start // WORD), stop // WORD) for start, stop in spans]
+    return [(int(begin[a]), int(end[b - 1])) for a, b in whole]
 
 
-def _without_spans(docs: DataFrame, marks: str, into: str) -> DataFrame:
+def _without_spans(docs: DataFrame, marks: str, into: str, by_word: bool) -> DataFrame:
     """Replace the column `marks`, spans to remove from the text, by the struct `into`."""
     text, found = docs.columns.index("text"), docs.columns.index(marks)
     kind = "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>"
@@ -246,7 +285,8 @@ def _without_spans(docs: DataFrame, marks: str, into: str) -> DataFrame:
                 for value, spans in zip(part.column(text).to_pylist(), part.column(found).to_pylist()):
                     raw = (value or "").encode()
                     kept, at, n = [], 0, 0
-                    for start, stop in sorted((s["start"], s["stop"]) for s in spans or ()):
+                    places = sorted((s["start"], s["stop"]) for s in spans or ())
+                    for start, stop in _in_text(places, raw) if by_word and places else places:
                         if start > at or not n:
                             kept.append(raw[at:start])
                             n += 1

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from marketmart.llm import chat_tree, forest, near_duplicates, repeated_text, vector_links
 from marketmart.llm.components import components
 
@@ -68,6 +69,22 @@ def test_repeated_passages_against_every_window(spark):
     assert all(r.n_removed == r.n_bytes - len(r.kept) for r in found.values())
 
 
+def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+    rng = random.Random(8)
+    own = lambda n, letters="ghijkl": ["".join(rng.choice(letters) for _ in range(rng.randrange(2, 7))) for _ in range(n)]
+    short, long, a, b, c = own(50), own(51), own(20), own(30), own(20)
+    han = [chr(0x4E00 + rng.randrange(5000)) for _ in range(60)]
+    parts = [own(30) + long + own(9), own(5) + long, own(9) + short + own(9), short + own(70), own(3) + a + b + own(3),
+             own(3) + b + c + own(3), a + b + c, own(4) + ["".join(han)], ["".join(han)] + own(4), own(200), []]
+    texts = [" ".join(p) for p in parts]
+    texts[1] = texts[1].replace(" ", "\n", 20)
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)] + [(99, None, 0)], "doc_id long, text string, n_chars int")
+    found = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, docs.repartition(3), "").collect()}
+    want = [parts[0][:30] + parts[0][81:], parts[1][:5], *parts[2:7], parts[7][:4], parts[8][1:], *parts[9:]]
+    assert [found[i].text.split() for i in range(len(want))] == want
+    assert found[99].text is None and all(r.n_chars == len(r.text or "") for r in found.values())
+
+
 def vectors(spark):
     """Noise, two groups of near copies, equal vectors, and vectors that can't be compared."""
     rng = np.random.default_rng(1)
