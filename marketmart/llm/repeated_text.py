@@ -7,7 +7,9 @@ one of them stands for all. Around each anchor with different stretches, these c
 shards, and their Burrows-Wheeler orders are merged by refining an interleave: starting from one interval for each anchor, every step
 deals the texts out by their next byte and keeps their order otherwise. The order after a step is that
 of the texts read backwards from there, and next to each text stands the length of what it shares with
-its neighbour. Where that reaches `size`, the window is repeated.
+its neighbour. Where that reaches `size`, the window is repeated. An anchor with more than BLOCK
+stretches, such as one in a licence that many texts quote, could fill a task's memory. There, hashes of
+single windows are counted instead.
 
 Passages counted in words are found in the same way, in texts in which each word is a digest of WORD bytes.
 """
@@ -26,7 +28,7 @@ from marketmart.llm.near_duplicates import BASE, INVERSE, ODD, SPACE, mix, power
 
 GRAM = 100            # bytes of an anchor
 SEGMENT = 1 << 19     # bytes of text looked at together
-BLOCK = 8192          # texts around anchors that are ordered together, or a whole anchor's if it has more
+BLOCK = 8192          # texts around anchors that are ordered together; one anchor never has more of them in a task
 NONE = 256            # stands for the place before or after a text
 WORD = 8              # bytes that stand for a word
 
@@ -160,6 +162,28 @@ def _spans(table: pa.Table, size: int) -> pa.RecordBatch:
          pa.array(start[row] + begin), pa.array(start[row] + end - 1 + size)], ["key", "digest", "start", "stop"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """(anchor, window, key, digest, start) for every window of texts around anchors; window: a hash of its text and its distance to the anchor."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, 1024):
+            part = batch.slice(row, 1024)
+            start, before = (part.column(k).to_numpy() for k in ("start", "before"))
+            texts = part.column("around").to_pylist()
+            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+            count = lengths - size + 1
+            own = np.repeat(np.arange(len(texts)), count)
+            inside = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+            at = (np.cumsum(lengths) - lengths)[own] + inside
+            line = np.frombuffer(b"".join(texts), np.uint8)
+            sums = np.append(np.uint64(0), np.cumsum((line.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(line)), dtype=np.uint64))
+            text = (sums[at + size] - sums[at]) * powers(INVERSE, len(line))[at]
+            rows = pa.array(own)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("anchor").take(rows), pa.array(mix(text + (before[own] - inside).astype(np.uint64) * ODD).view(np.int64)),
+                 part.column("key").take(rows), part.column("digest").take(rows), pa.array(start[own] + inside)],
+                ["anchor", "window", "key", "digest", "start"])
+
+
 def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats", by_word: bool = False) -> DataFrame:
     """Add the struct `into`: kept (the remaining bytes), n_bytes, n_removed and n_spans.
 
@@ -227,8 +251,8 @@ def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats", by_w
                 .repartition("anchor").sortWithinPartitions("anchor", "around")
                 .mapInArrow(met_again, places + ", copied boolean, stands boolean").drop("around").checkpoint())
     whole = repeated.filter("copied").select("key", "digest", "start", (F.col("start") + F.col("count") + (size - 1)).alias("stop"))
-    by_text = repeated.filter("stands").groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
-        F.collect_list(F.struct("anchor", "start", "before", "count")).alias(marks))
+    stands = repeated.filter("stands")
+    crowded = stands.groupBy("anchor").count().filter(F.col("count") > BLOCK).select("anchor").checkpoint()
 
     def cut_out(batches):
         for batch in batches:
@@ -254,11 +278,23 @@ def remove_repeats(docs: DataFrame, size: int = 400, into: str = "repeats", by_w
         if held:
             yield _spans(pa.concat_tables(held), size)
 
-    # all columns go along, so that the texts are shuffled once for both joins
-    spans = (base.join(by_text, [key, digest])
-             .mapInArrow(cut_out, "anchor long, key long, digest long, start long, before int, around binary")
+    def texts_around(places):
+        by_text = places.groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
+            F.collect_list(F.struct("anchor", "start", "before", "count")).alias(marks))
+        # all columns go along, so that the texts are shuffled once for all joins
+        return base.join(by_text, [key, digest]).mapInArrow(
+            cut_out, "anchor long, key long, digest long, start long, before int, around binary")
+
+    many = not crowded.isEmpty()
+    spans = (texts_around(stands.join(F.broadcast(crowded), "anchor", "left_anti") if many else stands)
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(merge, "key long, digest long, start long, stop long"))
+    if many:
+        windows = texts_around(stands.join(F.broadcast(crowded), "anchor", "left_semi")).mapInArrow(
+            lambda batches: _windows(batches, size), "anchor long, window long, key long, digest long, start long")
+        again = windows.groupBy("anchor", "window").count().filter(F.col("count") > 1).select("anchor", "window")
+        spans = spans.unionByName(windows.join(again, ["anchor", "window"]).select(
+            "key", "digest", "start", (F.col("start") + size).alias("stop")))
     covered = spans.unionByName(whole).groupBy(F.col("key").alias(key), F.col("digest").alias(digest)).agg(
         F.collect_set(F.struct("start", "stop")).alias(marks))
     joined = base.join(covered, [key, digest], "left").select(*docs.columns, marks)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from marketmart.llm import chat_tree, forest, near_duplicates, repeated_text, vector_links
@@ -69,6 +70,35 @@ def test_repeated_passages_against_every_window(spark):
     assert all(r.n_removed == r.n_bytes - len(r.kept) for r in found.values())
 
 
+def test_no_task_holds_all_texts_around_a_common_passage(spark, monkeypatch):
+    rng = random.Random(6)
+    filler = lambda n: "".join(rng.choice("ghijkl ") for _ in range(n))
+    licence, before, after = filler(150), filler(260), filler(260)
+    texts = [filler(300) + licence + filler(300) for _ in range(30)]
+    texts += [filler(40) + before + licence + filler(300), filler(90) + before + licence + filler(20), filler(350) + licence + after, licence + after]
+    starts = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
+    want = []
+    for t in texts:
+        covered = {k for i in range(len(t) - 399) if starts[t[i:i + 400]] > 1 for k in range(i, i + 400)}
+        want.append("".join(c for k, c in enumerate(t) if k not in covered))
+    assert sum(w != t for w, t in zip(want, texts)) == 4
+    compare = repeated_text.repeated_windows
+
+    def few(group, *rest):
+        assert np.unique(group, return_counts=True)[1].max() <= 8
+        return compare(group, *rest)
+
+    monkeypatch.setattr(repeated_text, "BLOCK", 8)
+    monkeypatch.setattr(repeated_text, "repeated_windows", few)
+    cloudpickle.register_pickle_by_value(repeated_text)      # tasks take the changed module along
+    try:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+        found = {r.doc_id: bytes(r.repeats.kept).decode() for r in repeated_text.remove_repeats(docs).collect()}
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeated_text)
+    assert [found[i] for i in range(len(texts))] == want
+
+
 def test_pipeline_cuts_passages_of_over_fifty_words(spark):
     rng = random.Random(8)
     own = lambda n, letters="ghijkl": ["".join(rng.choice(letters) for _ in range(rng.randrange(2, 7))) for _ in range(n)]
