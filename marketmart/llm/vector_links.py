@@ -6,7 +6,8 @@ compared with each other, since neighbours of neighbours are often neighbours to
 whatever is nearer. This ends when a round adds hardly any pair above the threshold. A group of near
 copies may be larger than any list, so in the end the lists of linked vectors are enlarged to their
 whole group, in double precision. An audit compares some vectors with all others, and more trees are
-planted until enough of their links are found.
+planted until enough of their links are found. Each vector counts the same there, and those with few
+links are judged apart from those with many, so one large group can't hide that small ones were missed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from marketmart.llm.near_duplicates import single_groups
 
 NEIGHBOURS = 8
 CHUNK = 2048
+MOST_TREES = 128      # planted at once; if the links found are still too few, that is an error
 LINKS = "a long, b long, near float"
 
 
@@ -72,16 +75,23 @@ def _planted(nodes: DataFrame, seed: int, trees: int) -> DataFrame:
 
 
 def _descend(lists: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """Refine the lists until a round adds less than one in a thousand pairs above the threshold."""
-    count = lambda df: df.filter(F.col("near") >= least).count()
-    before = count(lists)
+    """Refine the lists until a round adds hardly any pair above the threshold.
+
+    That is less than one in a thousand of the pairs in lists with room for more. Full lists, as in large
+    groups, can't grow and don't count.
+    """
+    def count(df):
+        sizes = df.filter(F.col("near") >= least).groupBy("a").agg(F.count("*").alias("n"))
+        return sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("n") < NEIGHBOURS, F.col("n"))), F.lit(0))).first()
+
+    before, _ = count(lists)
     while True:
         backward = _lists(lists, "b").select(F.col("b").alias("centre"), F.col("a").alias("id"))
         around = lists.select(F.col("a").alias("centre"), F.col("b").alias("id")).unionByName(backward).distinct()
         found = _pairs(around.join(nodes.select("id", "unit"), "id"), "centre", lambda s: _nearest_of(s, 3))
         lists = _lists(lists.unionByName(found).groupBy("a", "b").agg(F.max("near").alias("near"))).checkpoint()
-        now = count(lists)
-        if now <= before * 1.001:
+        now, growing = count(lists)
+        if now - before <= growing * 0.001:
             return lists
         before = now
 
@@ -125,11 +135,18 @@ def _whole_groups_linked(groups: DataFrame, least: float) -> DataFrame:
 
 
 def _recall(nodes: DataFrame, found: DataFrame, least: float, audited: int) -> float:
-    """Share of the links of about `audited` linked vectors and as many others that were found."""
+    """Mean share of its links that was found for a vector, in the class of vectors where it is lowest.
+
+    Classes go by the number of links, in powers of NEIGHBOURS. About `audited` vectors of each are
+    compared with all others, and ten times as many of those without links. Each of the latter that does
+    have links stands for as many missed vectors as its share of the sample.
+    """
     counts = nodes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").select(
         "id", "label", "embedding", F.coalesce("links", F.lit(0)).alias("links"))
-    some = (counts.filter("links > 0").orderBy(F.xxhash64("id")).limit(audited)
-            .unionByName(counts.filter("links = 0").orderBy(F.xxhash64("id")).limit(audited)).toPandas())
+    counts = counts.withColumn("class", F.when(F.col("links") > 0, F.floor(F.log(float(NEIGHBOURS), "links") + 1e-9).cast("int")).otherwise(-1))
+    sizes = {r["class"]: r["count"] for r in counts.groupBy("class").count().collect()}
+    some = pd.concat([counts.filter(F.col("class") == k).orderBy(F.xxhash64("id")).limit(audited * (10 if k < 0 else 1)).toPandas()
+                      for k in sorted(sizes)] or [pd.DataFrame()])
     if some.empty:
         return 1.0
     probes = np.stack(some.embedding.map(np.array))
@@ -141,12 +158,27 @@ def _recall(nodes: DataFrame, found: DataFrame, least: float, audited: int) -> f
         for batch in batches:
             vectors = matrix(batch.column(2))
             near = probes @ (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T >= least
-            near &= (labels[:, None] == np.array(batch.column(1).to_pylist())) & (ids[:, None] != batch.column(0).to_numpy())
-            total += near @ batch.column(3).to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array([total.sum()])], ["n"])
-
-    true = nodes.select("id", F.col("label").cast("string"), "embedding", "copies").mapInArrow(run, "n long").agg(F.sum("n")).first()[0]
-    return some.links.sum() / true if true else 1.0
+            probe, other = np.nonzero(near)
+            names, own, copies = np.array(batch.column(1).to_pylist()), batch.column(0).to_numpy(), batch.column(3).to_numpy()
+            linked = (labels[probe] == names[other]) & (ids[probe] != own[other])
+            np.add.at(total, probe[linked], copies[other[linked]])
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["probe", "n"])
+
+    true = np.zeros(len(ids), np.int64)
+    for probe, n in (nodes.select("id", F.col("label").cast("string"), "embedding", "copies")
+                     .mapInArrow(run, "probe long, n long").groupBy("probe").agg(F.sum("n")).collect()):
+        true[probe] = n
+    kind, links = some["class"].to_numpy(), some.links.to_numpy()
+    share = np.minimum(links / np.maximum(true, 1), 1.0)
+    missed = true[(kind < 0) & (true > 0)]
+    weight = sizes.get(-1, 0) / max((kind < 0).sum(), 1)
+    missed_class = np.floor(np.log(missed) / np.log(NEIGHBOURS) + 1e-9).astype(int)
+    means = [1.0]
+    for k in {*kind[kind >= 0].tolist(), *missed_class.tolist()}:
+        known = sizes.get(k, 0)
+        means.append((share[kind == k].mean() * known if known else 0.0) / (known + weight * (missed_class == k).sum()))
+    return float(min(means))
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.95, audited: int = 50) -> DataFrame:
@@ -155,7 +187,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.95,
     Vectors of one label are linked if their cosine is at least `least`. component_id is the smallest
     vec_id that links lead to. Vectors that are null, zero or hold null or non-finite components, and
     those without a label, are linked with nothing. Equal vectors are compared once and counted as
-    often as they come.
+    often as they come. If the share of links found stays below `recall`, that is an error.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     valid = usable(rows).filter("label is not null")
@@ -171,8 +203,11 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.95,
         linked = pairs.filter(F.col("near") >= least - 1e-5)
         groups = components(linked).select("id", F.col("component").alias("part")).join(nodes.drop("unit"), "id")
         found = _whole_groups_linked(groups, least).checkpoint()
-        if trees >= 32 or _recall(nodes, found, least, audited) >= recall:
+        share = _recall(nodes, found, least, audited)
+        if share >= recall:
             break
+        if trees >= MOST_TREES:
+            raise RuntimeError(f"only {share:.3f} of the links of some vectors were found, less than {recall}")
         trees *= 2
     whole = components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

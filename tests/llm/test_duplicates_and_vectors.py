@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
@@ -140,6 +141,24 @@ def test_vector_links_against_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905))
 
 
+def test_audit_sees_missed_pairs_beside_a_large_group(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centre = rng.standard_normal(32)
+    points = [centre + 0.02 * rng.standard_normal(32) for _ in range(400)]
+    points += [p + 0.02 * rng.standard_normal(32) for p in rng.standard_normal((40, 32)) for _ in range(2)]
+    nodes = spark.createDataFrame([(i, 1, p.tolist(), 1) for i, p in enumerate(points)], "id long, label int, embedding array<double>, copies long")
+    large = [(i, 399, 0) for i in range(400)]
+    pairs = [(i, 1, i - i % 2) for i in range(400, 480)]
+    recall = lambda rows: vector_links._recall(nodes, spark.createDataFrame(rows, "id long, links long, low long"), 0.93, 50)
+    assert recall(large + pairs) == 1
+    assert recall(large + pairs[:40]) < 0.6
+    assert recall(large) == 0
+    monkeypatch.setattr(vector_links, "MOST_TREES", 2)
+    monkeypatch.setattr(vector_links, "_recall", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="0.500"):
+        vector_links.link_vectors(nodes.withColumnRenamed("id", "vec_id"))
+
+
 def test_nearest_vectors_recall_and_scores(spark):
     rows, table = vectors(spark)
     points = np.array([r[1] for r in rows] + [rows[5][1]])
