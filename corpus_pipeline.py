@@ -16,12 +16,12 @@ from marketmart.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score is below one half, by a lexicon learned from all labels."""
+    """Documents that do not count as toxic, by a lexicon learned from all labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     known = spark.read.parquet(f"{folder}/documents.parquet")
     into = free_name(docs, "toxicity")
     scored = toxicity.score(docs, toxicity.fit(known, labels), into)
-    return scored.filter(F.col(f"`{into}`.score") < 0.5).select(docs.columns)
+    return scored.filter(F.col(f"`{into}`.score") < toxicity.TOXIC).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

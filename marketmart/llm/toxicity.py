@@ -33,6 +33,7 @@ q:ԛ r:г s:5$ѕ t:7тτ u:υ v:ѵν w:ԝω x:хχ y:уγ z:2ʐ
 """
 
 STEM_LENGTHS = (4, 8)
+TOXIC = 0.3           # the score from which a document counts as toxic
 LENGTH_POWER = 0.35
 
 
@@ -268,4 +269,4 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit(docs, labels.filter(fold("doc_id", 4) != 2))
     return score(docs.select("doc_id", "text"), model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("toxicity.score").alias("score"),
-        (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"), F.col("toxicity.n_words").alias("n_words"))
+        (F.col("toxicity.score") >= TOXIC).cast("int").alias("predicted"), F.col("toxicity.n_words").alias("n_words"))

@@ -5,8 +5,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketmart.llm import bpe, language_id, packing, sharding, toxicity
 
 # All texts are made up for these tests.
@@ -40,6 +42,12 @@ def test_toxicity_learns_terms_and_exceptions(spark):
     assert scores[4] < scores[1]
 
 
+def test_pipeline_drops_all_that_counts_as_toxic(spark, small, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, _, into: docs.withColumn(into, F.struct((F.col("doc_id") / 10).alias("score"))))
+    assert [r.id for r in corpus_pipeline.drop_toxic(spark, spark.range(10).withColumn("doc_id", F.col("id")), small).collect()] == [0, 1, 2]
+
+
 def test_toxicity_without_labels_gives_a_constant(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity.score(odd, toxicity.fit(odd, labels)).collect()
