@@ -74,7 +74,7 @@ def test_repeated_passages_against_every_window(spark):
 def test_no_task_holds_all_texts_around_a_common_passage(spark, monkeypatch):
     rng = random.Random(6)
     filler = lambda n: "".join(rng.choice("ghijkl ") for _ in range(n))
-    licence, before, after = filler(150), filler(260), filler(260)
+    licence, before, after = filler(380), filler(30), filler(30)
     texts = [filler(300) + licence + filler(300) for _ in range(30)]
     texts += [filler(40) + before + licence + filler(300), filler(90) + before + licence + filler(20), filler(350) + licence + after, licence + after]
     starts = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
