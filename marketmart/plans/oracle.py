@@ -698,6 +698,5 @@ MART_ROW_COUNTS_SQL = _mart_counts(False)
 ORACLE_SQL.update({
     "build_mart": MART_ROW_COUNTS_SQL,
     "write_mart": MART_ROW_COUNTS_SQL,
-    "incremental_mart_refresh": MART_ROW_COUNTS_SQL,
     "load_mart": _mart_counts(True),
 })

@@ -1,118 +1,189 @@
 """Build, write, load and incrementally refresh the published sales mart.
 
-Layout of a mart folder:
-
-* `<table>/` for the nine mart tables; `fact_product`, `fact_order` and
-  `product_expanded` are partitioned by `month` (undated rows in their own
-  partition), the rest are small single tables;
-* `reports/unmatched_sku/` the unmatched-SKU report as CSV, next to the mart;
-* `_staging/lines/` every product line with its decimal money and position,
-  partitioned by (feed, source_file), so a re-delivered file replaces exactly
-  its own lines;
-* `_state/` the record of processed files and dimension fingerprints, written
-  only after the tables it describes are committed, and the commit marker: a mart
-  counts as present only while the last build or refresh has ended.
-
-A refresh recomputes the lines of new or changed files, then rewrites only the
-month partitions and orders those lines touch; nothing is appended, so a run
-that stops half way and starts again converges to the same tables.
+Every build or refresh writes a new version of the mart and leaves the files of earlier ones alone:
+
+* `<table>/version=<n>/` for the nine mart tables; `fact_product`, `fact_order` and `product_expanded`
+  are partitioned by `month` below it;
+* `_lines/version=<n>/origin=<feed:source_file>/`: every product line with its decimal money and position,
+  so that a file's lines are replaced by naming another folder;
+* `_files` and `_dimensions`: fingerprints of what the version was made from;
+* `reports/unmatched_sku/version=<n>/`: the unmatched-SKU report as CSV;
+* `_versions/version=<n>/`: the manifest, one small file that is written last. It names, for each part of
+  each table, the version that wrote it. A refresh writes only the months and files it touches.
+
+Readers take the newest manifest, so they see one whole version during a build or refresh, and a run that
+stops half way leaves no trace in any of them.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from marketmart.functions import cleaning as C
+from marketmart.operators import dimensions as D
 from marketmart.operators import mart as M
 from marketmart.operators.mart import MartInputs, MartOptions
+from marketmart.operators.relational import materialize
 from marketmart.schemas import DIMENSION_TABLES, FACT_PRODUCT, FEED_TABLES, MART_TABLES, ROW_COUNTS
-from marketmart.operators import dimensions as D
 from marketmart.session import work_dir
 from marketmart.sources.tables import Landed
 
-MONTH_PARTITIONED = ("fact_product", "fact_order", "product_expanded")
-STAGING = "_staging/lines"
-STATE_FILES = "_state/files"
-STATE_DIMS = "_state/dimensions"
-STATE_PENDING = "_state/pending_keys"
-STATE_COMMIT = "_state/commit"
+LINES, FILES, DIMENSIONS = "_lines", "_files", "_dimensions"
+VERSIONS = "_versions"
 REPORT = "reports/unmatched_sku"
+PART_COLUMN = {"fact_product": "month", "fact_order": "month", "product_expanded": "month", LINES: "origin"}
+MANIFEST = "table_name string, part string, written string, version string"
+FEED_OF = {"amazon_settlement": "amazon", "tiktok_orders": "tiktok"}
+
+
+@dataclass(frozen=True)
+class Version:
+    """A version of a mart: for each table, its parts (months, origins or one None) and who wrote them."""
+
+    number: str
+    parts: dict[str, dict[str | None, str]]
+
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def _manifests(spark: SparkSession, mart: str) -> DataFrame | None:
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return spark.read.schema(MANIFEST).parquet(_path(mart, VERSIONS))
     except AnalysisException:
         return None
 
 
-def read_mart_table(spark: SparkSession, mart: str, name: str) -> DataFrame:
-    """A mart table read with its declared schema; an absent table reads as empty."""
-    schema = MART_TABLES[name]
-    df = _read(spark, _path(mart, name), schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
+def versions(spark: SparkSession, mart: str) -> list[str]:
+    """The numbers of all complete versions of a mart, oldest first."""
+    manifests = _manifests(spark, mart)
+    return [] if manifests is None else sorted(r.version for r in manifests.select("version").distinct().collect())
 
-def _write(df: DataFrame, path: str, name: str, dynamic: bool = False) -> None:
-    """Replace a mart table. Rows of a month are gathered first, in as many tasks as their size asks for."""
-    by_month = name in MONTH_PARTITIONED
-    w = (df.hint("rebalance", "month") if by_month else df).write.mode("overwrite")
-    if by_month:
-        w = w.partitionBy("month")
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
 
+def version_of(spark: SparkSession, mart: str, number: str | None = None) -> Version | None:
+    """A version of a mart, the newest unless a number is given; None when there is none."""
+    known = versions(spark, mart)
+    if not known or (number or known[-1]) not in known:
+        return None
+    parts: dict[str, dict[str | None, str]] = {}
+    for r in _manifests(spark, mart).filter(F.col("version") == (number or known[-1])).collect():
+        parts.setdefault(r.table_name, {})[r.part] = r.written
+    return Version(number or known[-1], parts)
 
-def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(counts, ROW_COUNTS)
 
+def _in_parts(column: str, parts: list[str | None]) -> Column:
+    named = F.col(column).isin([p for p in parts if p is not None])
+    return F.coalesce(named, F.lit(False)) | F.col(column).isNull() if None in parts else named
 
-def write_mart(spark: SparkSession, tables: dict[str, DataFrame], mart: str, count: bool = True) -> DataFrame | None:
-    """Write the mart tables (replacing earlier outputs) and the unmatched report; return counts read back.
 
-    With `count=False` nothing is read back and None is returned.
-    """
+def _read(spark: SparkSession, mart: str, name: str, schema: StructType, parts: dict[str | None, str]) -> DataFrame:
+    """The rows of a table's `parts`; an absent table reads as empty."""
+    root, column = _path(mart, name), PART_COLUMN.get(name)
+    writers: dict[str, list[str | None]] = {}
+    for part, written in parts.items():
+        writers.setdefault(written, []).append(part)
+    if not writers:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(StructType([*schema.fields]).add("version", StringType())).option("basePath", root)
+    rows = reader.parquet(*[f"{root}/version={n}" for n in sorted(writers)])
+    if column:
+        wanted = F.lit(False)
+        for number, held in writers.items():
+            wanted = wanted | ((F.col("version") == number) & _in_parts(column, held))
+        rows = rows.filter(wanted)
+    return rows.select(*schema.fieldNames())
+
+
+def read_mart_table(spark: SparkSession, mart: str, name: str, version: Version | None = None) -> DataFrame:
+    """A mart table of the newest version, or of `version`, with its declared schema; an absent one is empty."""
+    version = version or version_of(spark, mart)
+    return _read(spark, mart, name, MART_TABLES[name], version.parts.get(name, {}) if version else {})
+
+
+class Draft:
+    """A new version of a mart in the making. Nobody reads what it writes until `publish`."""
+
+    def __init__(self, spark: SparkSession, mart: str, before: Version | None):
+        self.spark, self.mart, self.before = spark, mart, before
+        self.number = f"{int(before.number.split('-')[0]) + 1 if before else 1:08d}-{uuid.uuid4().hex[:8]}"
+        self.parts = {name: dict(parts) for name, parts in before.parts.items()} if before else {}
+
+    def write(self, name: str, rows: DataFrame, replaced: list[str | None] | None = None) -> None:
+        """Write rows of a table in place of its parts `replaced`, or of all its parts.
+
+        Rows of a part are gathered first, in as many tasks as their size asks for.
+        """
+        column, path = PART_COLUMN.get(name), f"{_path(self.mart, name)}/version={self.number}"
+        kept = {} if replaced is None else {p: n for p, n in self.parts.get(name, {}).items() if p not in set(replaced)}
+        if column is None:
+            rows.write.parquet(path)
+            written = [None]
+        else:
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+            written = [r[0] for r in self.spark.read.schema(f"{column} string").parquet(path).distinct().collect()]
+        self.parts[name] = kept | dict.fromkeys(written, self.number)
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return _read(self.spark, self.mart, name, schema or MART_TABLES[name], self.parts.get(name, {}))
+
+    def publish(self) -> Version:
+        """Write the unmatched-SKU report and then the manifest, which makes this the newest version."""
+        if "unmatched_sku" in self.parts:
+            self.read("unmatched_sku").write.option("header", True).csv(f"{_path(self.mart, REPORT)}/version={self.number}")
+        rows = [(name, part, number) for name, parts in self.parts.items() for part, number in parts.items()]
+        (self.spark.createDataFrame(rows, "table_name string, part string, written string").coalesce(1)
+         .write.parquet(f"{_path(self.mart, VERSIONS)}/version={self.number}"))
+        return Version(self.number, self.parts)
+
+
+def row_counts(spark: SparkSession, mart: str, version: Version | None = None) -> DataFrame:
+    """The number of rows of each mart table, read back from its files."""
+    version = version or version_of(spark, mart)
+    return spark.createDataFrame([(name, read_mart_table(spark, mart, name, version).count()) for name in MART_TABLES], ROW_COUNTS)
+
+
+def write_mart(spark: SparkSession, tables: dict[str, DataFrame], mart: str) -> Version:
+    """Write mart tables as a new version, in which no table of an earlier one remains."""
+    draft = Draft(spark, mart, version_of(spark, mart))
+    draft.parts = {}
+    _write_tables(draft, tables)
+    return draft.publish()
+
+
+def _write_tables(draft: Draft, tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
-        _write(df.select(*[f.name for f in MART_TABLES[name].fields]), _path(mart, name), name)
-    if "unmatched_sku" in tables:
-        (read_mart_table(spark, mart, "unmatched_sku").write.mode("overwrite")
-         .option("header", True).csv(_path(mart, REPORT)))
-    if not count:
-        return None
-    return _counts(spark, [(name, read_mart_table(spark, mart, name).count()) for name in tables])
+        draft.write(name, df.select(*MART_TABLES[name].fieldNames()))
 
 
 def _dimension_tables(m: MartInputs) -> dict[str, DataFrame]:
     L = m.landed
     return {
         "sku_master": m.master_dim,
-        "platform_sku_mapping": D.conform(L["sku_mapping"], [f.name for f in MART_TABLES["platform_sku_mapping"].fields]),
-        "bundle_mapping": D.conform(L["bundle_components"], [f.name for f in MART_TABLES["bundle_mapping"].fields]),
+        "platform_sku_mapping": D.conform(L["sku_mapping"], MART_TABLES["platform_sku_mapping"].fieldNames()),
+        "bundle_mapping": D.conform(L["bundle_components"], MART_TABLES["bundle_mapping"].fieldNames()),
         "target_table": m.target_dim,
     }
 
 
-def _source_notes(spark: SparkSession, m: MartInputs, location: str) -> DataFrame:
+def _source_notes(spark: SparkSession, m: MartInputs) -> DataFrame:
     L = m.landed
     return M.source_lineage(L["amazon_settlement"], L["tiktok_orders"], L["temu_settlement"], spark,
-                            config_location=location)
+                            config_location=L.folder)
 
 
-def _stage_lines(m: MartInputs) -> DataFrame:
-    return m.lines.withColumn("feed", F.lower(F.col("platform")))
+def _origin(feed: Column | str, source_file: Column | str) -> Column:
+    return F.concat(feed, F.lit(":"), F.coalesce(source_file, F.lit("")))
 
 
-def mart_tables_from_lines(m: MartInputs, lines: DataFrame, spark: SparkSession, location: str) -> dict:
-    """The nine mart tables derived from staged lines (which carry `_pos` and decimal money)."""
+def mart_tables_from_lines(m: MartInputs, lines: DataFrame, spark: SparkSession) -> dict[str, DataFrame]:
+    """The nine mart tables derived from product lines that are stored (they are read several times)."""
     fact_product = M.publish(lines, FACT_PRODUCT)
     tables = {
         "fact_product": fact_product,
@@ -120,56 +191,37 @@ def mart_tables_from_lines(m: MartInputs, lines: DataFrame, spark: SparkSession,
         "product_expanded": M.product_expanded(fact_product, m.bundle_dim, m.master_dim, m.options.bundle_money),
         **_dimension_tables(m),
         "unmatched_sku": M.unmatched_sku(fact_product),
-        "source_notes": _source_notes(spark, m, location),
+        "source_notes": _source_notes(spark, m),
     }
     return {name: tables[name] for name in MART_TABLES}
 
 
-def _mark(spark: SparkSession, mart: str, state: str) -> None:
-    """Set the commit marker: `building`, `refreshing` or `complete`."""
-    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(_path(mart, STATE_COMMIT))
-
-
-def commit_state(spark: SparkSession, mart: str) -> str | None:
-    """The mart's commit marker, null when there is none."""
-    marker = _read(spark, _path(mart, STATE_COMMIT), "state string")
-    row = marker.first() if marker is not None else None
-    return row.state if row else None
-
-
 def build_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOptions | None = None,
-               record: bool = True, count: bool = True) -> DataFrame | None:
-    """Build every mart table from all landed exports and dimensions; return row counts per table.
-
-    `record=False` skips the record of processed files (needed only by `refresh_mart`);
-    `count=False` skips reading the tables back for their counts and returns None.
+               record: bool = True) -> Version:
+    """Build every mart table from all landed exports and dimensions, as a new version.
 
-    The product lines are computed once and written to the staging area, which cuts
-    the lineage; all published tables are derived from that written copy.
+    `record=False` skips the fingerprints of the landed files, which only `refresh_mart` needs. The product
+    lines are computed once and written; all published tables are derived from that copy.
     """
     m = MartInputs(landed, options)
-    _mark(spark, mart, "building")
-    staged = _path(mart, STAGING)
-    new = _stage_lines(m)
-    new.hint("rebalance", "feed", "source_file").write.mode("overwrite").partitionBy("feed", "source_file").parquet(staged)
-    lines = spark.read.schema(new.schema).parquet(staged)
-    counts = write_mart(spark, mart_tables_from_lines(m, lines, spark, landed.folder), mart, count)
+    draft = Draft(spark, mart, version_of(spark, mart))
+    draft.parts = {}
+    lines = m.lines.withColumn("origin", _origin(F.lower("platform"), "source_file"))
+    draft.write(LINES, lines)
+    _write_tables(draft, mart_tables_from_lines(m, draft.read(LINES, lines.schema), spark))
     if record:
-        _record_state(spark, landed, mart)
-    else:
-        _clear_pending(spark, mart)
-    _mark(spark, mart, "complete")
-    return counts
+        draft.write(FILES, file_fingerprints(landed))
+        draft.write(DIMENSIONS, dimension_fingerprints(landed))
+    return draft.publish()
 
 
 def load_mart(spark: SparkSession, landed: Landed, mart: str) -> dict[str, DataFrame]:
-    """Every mart table read with its schema, building the mart first when it is absent or half written.
+    """Every mart table of the newest version, read with its schema; the mart is built first when there is none.
 
     `unit_economics` is read from the landed tables when present (margin parsed, no default).
     """
-    if commit_state(spark, mart) != "complete":
-        build_mart(spark, landed, mart)
-    out = {name: read_mart_table(spark, mart, name) for name in MART_TABLES}
+    version = version_of(spark, mart) or build_mart(spark, landed, mart)
+    out = {name: read_mart_table(spark, mart, name, version) for name in MART_TABLES}
     ue = landed["unit_economics"]
     out["unit_economics"] = ue.select("master_sku",
                                       C.parse_number("profit_margin", None).cast("double").alias("profit_margin"))
@@ -179,177 +231,110 @@ def load_mart(spark: SparkSession, landed: Landed, mart: str) -> dict[str, DataF
 # ---------------------------------------------------------------------------
 # Incremental refresh
 
-def file_fingerprints(landed: Landed) -> DataFrame:
-    """(table, source_file, rows, fingerprint) of every landed feed file; content changes change it."""
+def _fingerprints(landed: Landed, tables: tuple[str, ...], keys: list[str]) -> DataFrame:
+    """Number of rows and checksum of the landed tables, per `keys`; changed content changes them."""
     parts = []
-    for t in FEED_TABLES:
+    for t in tables:
         df = landed[t]
-        h = F.xxhash64(*[F.col(c) for c in df.columns])
-        parts.append(df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)"))
-                                                    .cast("string").alias("fingerprint"))
-                     .withColumn("table", F.lit(t)))
+        parts.append(df.select(F.lit(t).alias("table"), *keys, F.xxhash64(*df.columns).cast("decimal(38,0)").alias("hash"))
+                     .groupBy("table", *keys).agg(F.count("*").alias("rows"), F.sum("hash").cast("string").alias("fingerprint")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table", "source_file", "rows", "fingerprint")
+    return out
 
 
-def dimension_fingerprints(landed: Landed) -> DataFrame:
-    parts = []
-    for t in DIMENSION_TABLES:
-        df = landed[t]
-        h = F.xxhash64(*[F.col(c) for c in df.columns])
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0))
-                            .cast("string").alias("fingerprint")).withColumn("table", F.lit(t)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table", "rows", "fingerprint")
+def file_fingerprints(landed: Landed) -> DataFrame:
+    """(table, source_file, rows, fingerprint) of every landed feed file."""
+    return _fingerprints(landed, FEED_TABLES, ["source_file"])
 
 
-def _record_state(spark: SparkSession, landed: Landed, mart: str) -> None:
-    """Record processed files and dimensions; called only after the mart tables are committed."""
-    dimension_fingerprints(landed).write.mode("overwrite").parquet(_path(mart, STATE_DIMS))
-    file_fingerprints(landed).write.mode("overwrite").parquet(_path(mart, STATE_FILES))
-    _clear_pending(spark, mart)
+def dimension_fingerprints(landed: Landed) -> DataFrame:
+    """(table, rows, fingerprint) of every dimension table that has rows."""
+    return _fingerprints(landed, DIMENSION_TABLES, [])
 
 
-def _clear_pending(spark: SparkSession, mart: str) -> None:
-    spark.createDataFrame([], "platform string, order_id string, month string") \
-        .write.mode("overwrite").parquet(_path(mart, STATE_PENDING))
+def _differing(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.exceptAll(b).unionByName(b.exceptAll(a))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return not a.exceptAll(b).take(1) and not b.exceptAll(a).take(1)
+def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOptions | None = None,
+                 changed_files: DataFrame | None = None) -> Version:
+    """Bring the mart up to date with the landed files, as a new version that equals a full build.
 
+    The lines of new, changed and withdrawn files (by fingerprint per source_file) are replaced; a change in
+    a Temu table replaces all Temu lines, since a row of the bridge can move money between any orders. The
+    months and orders of old and new lines are then derived again from all lines. A change in a dimension, or
+    a mart without fingerprints, rebuilds everything. With nothing new, the version stays.
 
-def refresh_mart(spark: SparkSession, landed: Landed, mart: str, options: MartOptions | None = None,
-                 changed_files: DataFrame | None = None) -> DataFrame:
-    """Bring the mart up to date with the landed files; return row counts per table.
-
-    New and re-delivered files (by content fingerprint per source_file) have their lines
-    recomputed; a change in the Temu bridge inputs recomputes the Temu lines, since a
-    bridge row can move money between any settlement files' orders. Published month
-    partitions and orders touched by old or new lines are rewritten; a dimension change,
-    a file that is gone or has no rows any more, or a mart without state or with an
-    interrupted build, rebuilds everything. With nothing new, nothing is written.
-
-    `changed_files` (table, source_file), when given, names the files that arrived instead
-    of comparing fingerprints (a stream knows them); the stream's checkpoint then is the
-    record of processed files.
+    `changed_files` (table, source_file), when given, names the files that arrived instead of comparing
+    fingerprints (a stream knows them); the stream's checkpoint then is the record of processed files.
     """
-    record = changed_files is None
-    if changed_files is not None:
-        if commit_state(spark, mart) in (None, "building"):
-            return build_mart(spark, landed, mart, options, record=False)
-        changed = changed_files.select("table", "source_file").distinct().cache()
-    else:
-        prev_files = _read(spark, _path(mart, STATE_FILES))
-        prev_dims = _read(spark, _path(mart, STATE_DIMS))
-        if (commit_state(spark, mart) in (None, "building") or prev_files is None or prev_dims is None
-                or not _same(prev_dims, dimension_fingerprints(landed))):
+    old = version_of(spark, mart)
+    if old is None:
+        return build_mart(spark, landed, mart, options, record=changed_files is None)
+    draft = Draft(spark, mart, old)
+    if changed_files is None:
+        if FILES not in old.parts:
             return build_mart(spark, landed, mart, options)
-        current = file_fingerprints(landed)
-        if prev_files.join(current, ["table", "source_file"], "left_anti").take(1):
+        files, dimensions = materialize(file_fingerprints(landed)), materialize(dimension_fingerprints(landed))
+        if not _differing(draft.read(DIMENSIONS, dimensions.schema), dimensions).isEmpty():
             return build_mart(spark, landed, mart, options)
-        changed = current.join(prev_files, ["table", "source_file", "rows", "fingerprint"], "left_anti").cache()
-    if not changed.take(1) and commit_state(spark, mart) == "complete":
-        return _counts(spark, [(name, read_mart_table(spark, mart, name).count()) for name in MART_TABLES])
+        changed_files = _differing(draft.read(FILES, files.schema), files)
+        draft.write(FILES, files)
+    changed = changed_files.select("table", "source_file").distinct().collect()
+    if not changed:
+        return old
 
     m = MartInputs(landed, options)
-    staged_path = _path(mart, STAGING)
-    _mark(spark, mart, "refreshing")
-    line_schema = _stage_lines(m).schema
-    staged = spark.read.schema(line_schema).parquet(staged_path)
-    feeds_changed = changed.select("table", "source_file")
-    line_files = feeds_changed.filter(F.col("table").isin("amazon_settlement", "tiktok_orders")) \
-        .select(F.when(F.col("table") == "amazon_settlement", "amazon").otherwise("tiktok").alias("feed"),
-                "source_file")
-    temu_changed = bool(changed.filter(F.col("table").isin("temu_settlement", "temu_order_info", "warehouse_orders",
-                                                             "warehouse_products")).take(1))
-
-    new_lines = _stage_lines(m).join(line_files, ["feed", "source_file"], "left_semi")
-    if temu_changed:
-        new_lines = new_lines.unionByName(_stage_lines(m).filter(F.col("feed") == "temu"))
-    old_touched = staged.join(line_files, ["feed", "source_file"], "left_semi")
-    if temu_changed:
-        old_touched = old_touched.unionByName(staged.filter(F.col("feed") == "temu"))
-
-    # Keys touched by the old lines are kept until the run commits, so a resumed run still
-    # rewrites orders whose lines disappeared in the interrupted one.
-    pending = _read(spark, _path(mart, STATE_PENDING))
-    keys = old_touched.select("platform", "order_id", "month")
-    if pending is not None:
-        keys = keys.unionByName(pending)
-    keys = keys.distinct().checkpoint()
-    keys.write.mode("overwrite").parquet(_path(mart, STATE_PENDING))
-
-    new_lines = new_lines.checkpoint()
-    new_lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("feed", "source_file").parquet(staged_path)
-    lines = spark.read.schema(line_schema).parquet(staged_path)
-
-    touched = keys.unionByName(new_lines.select("platform", "order_id", "month")).distinct().checkpoint()
-    months = touched.select("month").distinct()
-
-    # fact_product and product_expanded: rewrite the touched months from the staged lines.
-    month_lines = lines.join(F.broadcast(months), lines["month"].eqNullSafe(months["month"]), "left_semi")
-    fact_rows = M.publish(month_lines, FACT_PRODUCT)
-    # A touched month left without lines cannot be cleared by a partition overwrite, so then
-    # the line tables are rewritten whole from the staged lines.
-    emptied = bool(months.subtract(month_lines.select("month").distinct()).take(1))
-    if emptied:
-        fact_rows = M.publish(lines, FACT_PRODUCT)
-    _write(fact_rows, _path(mart, "fact_product"), "fact_product", dynamic=not emptied)
-    _write(M.product_expanded(fact_rows, m.bundle_dim, m.master_dim, m.options.bundle_money),
-           _path(mart, "product_expanded"), "product_expanded", dynamic=not emptied)
-
-    # fact_order: recompute touched orders; rewrite every month they were or are in.
+    all_lines = m.lines.withColumn("origin", _origin(F.lower("platform"), "source_file"))
+    replaced = {f"{FEED_OF[r.table]}:{r.source_file or ''}" for r in changed if r.table in FEED_OF}
+    new = all_lines.filter(F.col("origin").isin(sorted(replaced)))
+    if any(r.table not in FEED_OF for r in changed):
+        replaced |= {origin for origin in old.parts.get(LINES, {}) if origin.startswith("temu:")}
+        new = new.unionByName(all_lines.filter(F.col("platform") == "Temu"))
+    key = ["platform", "order_id", "month"]
+    gone = _read(spark, mart, LINES, all_lines.schema, {p: n for p, n in old.parts.get(LINES, {}).items() if p in replaced})
+    draft.write(LINES, new, sorted(replaced))
+    arrived = _read(spark, mart, LINES, all_lines.schema, {p: n for p, n in draft.parts[LINES].items() if n == draft.number})
+    lines = draft.read(LINES, all_lines.schema)
+    touched = materialize(gone.select(key).unionByName(arrived.select(key)).distinct())
+
+    months = [r.month for r in touched.select("month").distinct().collect()]
+    draft.write("fact_product", M.publish(lines.filter(_in_parts("month", months)), FACT_PRODUCT), months)
+    rewritten = draft.read("fact_product").filter(_in_parts("month", months))
+    draft.write("product_expanded", M.product_expanded(rewritten, m.bundle_dim, m.master_dim, m.options.bundle_money), months)
+
+    # An order stands in the month of its first line, so it can leave a month that none of its lines left.
     orders = touched.select("platform", "order_id").distinct()
-    order_lines = lines.join(orders, ["platform", "order_id"], "left_semi")
-    recomputed = M.fact_order(order_lines)
-    current_fo = read_mart_table(spark, mart, "fact_order")
-    old_months = current_fo.join(orders, ["platform", "order_id"], "left_semi").select("month")
-    fo_months = old_months.unionByName(recomputed.select("month")).distinct()
-    kept = (current_fo.join(F.broadcast(fo_months), current_fo["month"].eqNullSafe(fo_months["month"]), "left_semi")
-            .join(orders, ["platform", "order_id"], "left_anti"))
-    new_partitions = kept.unionByName(recomputed).checkpoint()
-    if fo_months.subtract(new_partitions.select("month").distinct()).take(1):
-        _write(M.fact_order(lines), _path(mart, "fact_order"), "fact_order")
-    else:
-        _write(new_partitions, _path(mart, "fact_order"), "fact_order", dynamic=True)
-
-    fact_product = read_mart_table(spark, mart, "fact_product")
-    small = {"unmatched_sku": M.unmatched_sku(fact_product).checkpoint(),
-             "source_notes": _source_notes(spark, m, landed.folder).checkpoint()}
-    for name, df in small.items():
-        _write(df, _path(mart, name), name)
-    (read_mart_table(spark, mart, "unmatched_sku").write.mode("overwrite")
-     .option("header", True).csv(_path(mart, REPORT)))
-    if record:
-        _record_state(spark, landed, mart)
-    else:
-        _clear_pending(spark, mart)
-    _mark(spark, mart, "complete")
-    return _counts(spark, [(name, read_mart_table(spark, mart, name).count()) for name in MART_TABLES])
+    recomputed = materialize(M.fact_order(lines.join(orders, ["platform", "order_id"], "left_semi")))
+    before = draft.read("fact_order")
+    order_months = [r.month for r in before.join(orders, ["platform", "order_id"], "left_semi").select("month")
+                    .unionByName(recomputed.select("month")).distinct().collect()]
+    unmoved = before.filter(_in_parts("month", order_months)).join(orders, ["platform", "order_id"], "left_anti")
+    draft.write("fact_order", unmoved.unionByName(recomputed), order_months)
+
+    draft.write("unmatched_sku", M.unmatched_sku(draft.read("fact_product")))
+    draft.write("source_notes", _source_notes(spark, m))
+    return draft.publish()
 
 
 # ---------------------------------------------------------------------------
 # Named jobs: each writes to a fresh folder under the session's checkpoint folder
 
 def build_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    return build_mart(spark, Landed(spark, folder), work_dir(spark, "mart"))
+    mart = work_dir(spark, "mart")
+    return row_counts(spark, mart, build_mart(spark, Landed(spark, folder), mart))
 
 
 def write_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    landed = Landed(spark, folder)
-    m = MartInputs(landed)
-    return write_mart(spark, mart_tables_from_lines(m, m.lines, spark, folder), work_dir(spark, "mart"))
+    mart, m = work_dir(spark, "mart"), MartInputs(Landed(spark, folder))
+    return row_counts(spark, mart, write_mart(spark, mart_tables_from_lines(m, materialize(m.lines), spark), mart))
 
 
 def load_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = load_mart(spark, Landed(spark, folder), work_dir(spark, "mart"))
-    return _counts(spark, [(name, df.count()) for name, df in tables.items()])
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], ROW_COUNTS)
 
 
 def build_mart_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,6 +344,5 @@ def build_mart_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     the landed tables, and the mart built from those; returns row counts per mart table.
     """
     from marketmart.sources.landing import IngestedLanded
-    rows = Landed(spark, folder)["export_rows"]
-    return build_mart(spark, IngestedLanded(spark, rows, folder), work_dir(spark, "mart-from-exports"),
-                      record=False)
+    rows, mart = Landed(spark, folder)["export_rows"], work_dir(spark, "mart-from-exports")
+    return row_counts(spark, mart, build_mart(spark, IngestedLanded(spark, rows, folder), mart, record=False))

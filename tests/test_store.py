@@ -14,15 +14,16 @@ from marketmart.schemas import FEED_TABLES, MART_TABLES
 from marketmart.sources.tables import Landed
 
 from conftest import rows
+from helpers import FakeLanded, raw_table
 
 
-def _counts(df):
-    return {r.table_name: r.row_count for r in df.collect()}
+def _counts(spark, mart, version):
+    return {r.table_name: r.row_count for r in store.row_counts(spark, mart, version).collect()}
 
 
 def test_build_then_load_round_trip(spark, small):
     mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
-    counts = _counts(store.build_mart(spark, Landed(spark, small), mart_dir))
+    counts = _counts(spark, mart_dir, store.build_mart(spark, Landed(spark, small), mart_dir))
     assert set(counts) == set(MART_TABLES)
     loaded = store.load_mart(spark, Landed(spark, small), mart_dir)
     for name in MART_TABLES:
@@ -31,9 +32,10 @@ def test_build_then_load_round_trip(spark, small):
     expected = inputs(spark, small).fact_order().toPandas()
     assert rows(loaded["fact_order"].toPandas()) == rows(expected)
     assert os.path.isdir(os.path.join(mart_dir, "reports", "unmatched_sku"))
-    assert any(p.startswith("month=") for p in os.listdir(os.path.join(mart_dir, "fact_product")))
+    written = os.path.join(mart_dir, "fact_product", f"version={store.versions(spark, mart_dir)[0]}")
+    assert any(p.startswith("month=") for p in os.listdir(written))
     # A second build replaces the first instead of appending.
-    again = _counts(store.build_mart(spark, Landed(spark, small), mart_dir))
+    again = _counts(spark, mart_dir, store.build_mart(spark, Landed(spark, small), mart_dir))
     assert again == counts
 
 
@@ -61,16 +63,16 @@ def test_incremental_refresh_equals_full_build(spark, small):
     mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
     early = _subset_folder(spark, small, 2)
     store.refresh_mart(spark, Landed(spark, early), mart_dir)
-    counts = _counts(store.refresh_mart(spark, Landed(spark, small), mart_dir))
+    counts = _counts(spark, mart_dir, store.refresh_mart(spark, Landed(spark, small), mart_dir))
     full_dir = tempfile.mkdtemp(prefix="mm-mart-")
-    full = _counts(store.build_mart(spark, Landed(spark, small), full_dir))
+    full = _counts(spark, full_dir, store.build_mart(spark, Landed(spark, small), full_dir))
     assert counts == full
     for name in ("fact_order", "fact_product", "product_expanded", "unmatched_sku"):
         got = store.read_mart_table(spark, mart_dir, name).toPandas()
         want = store.read_mart_table(spark, full_dir, name).toPandas()
         assert rows(got) == rows(want), name
     # Nothing new: nothing changes.
-    assert _counts(store.refresh_mart(spark, Landed(spark, small), mart_dir)) == full
+    assert _counts(spark, mart_dir, store.refresh_mart(spark, Landed(spark, small), mart_dir)) == full
 
 
 def _with_extra_file(spark, small: str, date_text: str) -> str:
@@ -105,27 +107,58 @@ def test_refresh_clears_a_month_left_empty(spark, small):
 
 def test_refresh_drops_the_lines_of_a_withdrawn_file(spark, small):
     mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
-    store.build_mart(spark, Landed(spark, _with_extra_file(spark, small, "May 5, 2031 1:00:00 PM PDT")), mart_dir, count=False)
+    store.build_mart(spark, Landed(spark, _with_extra_file(spark, small, "May 5, 2031 1:00:00 PM PDT")), mart_dir)
     store.refresh_mart(spark, Landed(spark, small), mart_dir)
     for name in ("fact_product", "fact_order"):
         assert store.read_mart_table(spark, mart_dir, name).filter(F.col("order_id").startswith("X-")).count() == 0
 
 
-def test_an_interrupted_build_is_not_served(spark, small, monkeypatch):
+def _landed(spark, files: dict[str, list[dict]], temu: list[dict] = ()) -> FakeLanded:
+    """Landed tables with made-up Amazon rows per file, and made-up Temu settlement rows."""
+    date = {"date_time": "May 5, 2026 1:00:00 PM PDT", "type": "Order", "quantity": "1"}
+    rows = [{"source_file": f, "row_no": i, **date, **r} for f, rs in files.items() for i, r in enumerate(rs, 1)]
+    return FakeLanded(spark, {"amazon_settlement": raw_table(spark, "amazon_settlement", rows),
+                              "temu_settlement": raw_table(spark, "temu_settlement", list(temu))})
+
+
+def _orders(spark, mart: str, version=None) -> dict[str, float]:
+    return {r.order_id: r.gmv_product for r in store.read_mart_table(spark, mart, "fact_order", version).collect()}
+
+
+A, B, CHANGED = [{"order_id": "A1", "product_sales": "10"}], [{"order_id": "B1", "product_sales": "20"}], [{"order_id": "B1", "product_sales": "99"}]
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_a_file_delivered_again_without_data_rows_loses_its_orders(spark, by_name):
     mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
-    write = store._write
+    store.build_mart(spark, _landed(spark, {"a.csv": A, "b.csv": B}), mart_dir)
+    changed = spark.createDataFrame([("amazon_settlement", "b.csv")], "table string, source_file string") if by_name else None
+    store.refresh_mart(spark, _landed(spark, {"a.csv": A, "b.csv": [{"type": "Transfer"}]}), mart_dir, changed_files=changed)
+    assert _orders(spark, mart_dir) == {"A1": 10.0}
+    assert store.read_mart_table(spark, mart_dir, "fact_product").count() == 1
+
 
-    def stop_before_expanded(df, path, name, dynamic=False):
-        if name == "product_expanded":
+def test_a_stopped_refresh_leaves_no_trace(spark, monkeypatch):
+    mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
+    first = store.build_mart(spark, _landed(spark, {"a.csv": A, "b.csv": B}), mart_dir)
+    write = store.Draft.write
+
+    def stop_before_orders(self, name, *args):
+        if name == "fact_order":
             raise RuntimeError("stopped")
-        write(df, path, name, dynamic)
+        write(self, name, *args)
 
-    monkeypatch.setattr(store, "_write", stop_before_expanded)
+    monkeypatch.setattr(store.Draft, "write", stop_before_orders)
     with pytest.raises(RuntimeError):
-        store.build_mart(spark, Landed(spark, small), mart_dir, count=False)
+        store.refresh_mart(spark, _landed(spark, {"a.csv": A, "b.csv": CHANGED}), mart_dir)
     monkeypatch.undo()
-    assert store.commit_state(spark, mart_dir) == "building"
-    assert store.load_mart(spark, Landed(spark, small), mart_dir)["product_expanded"].count() > 0
+    assert store.versions(spark, mart_dir) == [first.number]
+    assert _orders(spark, mart_dir) == {"A1": 10.0, "B1": 20.0}
+    # The old file came back before the next run: there is nothing to do.
+    assert store.refresh_mart(spark, _landed(spark, {"a.csv": A, "b.csv": B}), mart_dir) == first
+    store.refresh_mart(spark, _landed(spark, {"a.csv": A, "b.csv": CHANGED}), mart_dir)
+    assert _orders(spark, mart_dir) == {"A1": 10.0, "B1": 99.0}
+    assert _orders(spark, mart_dir, first) == {"A1": 10.0, "B1": 20.0}
 
 
 def test_reports_build_the_mart_once_for_any_kind_of_path(spark, small, monkeypatch):
@@ -140,8 +173,8 @@ def test_reports_build_the_mart_once_for_any_kind_of_path(spark, small, monkeypa
 
 def test_months_are_written_in_few_files(spark, small):
     mart_dir = tempfile.mkdtemp(prefix="mm-mart-")
-    store.build_mart(spark, Landed(spark, small), mart_dir, count=False)
-    for name in store.MONTH_PARTITIONED:
+    store.build_mart(spark, Landed(spark, small), mart_dir)
+    for name in ("fact_product", "fact_order", "product_expanded"):
         files = [len([f for f in names if f.endswith(".parquet")]) for at, _, names in os.walk(os.path.join(mart_dir, name))
                  if "month=" in at]
         assert files and max(files) == 1, name
