@@ -32,6 +32,7 @@ from marketmart.operators.mart import MartInputs, MartOptions
 from marketmart.operators.relational import materialize
 from marketmart.schemas import DIMENSION_TABLES, FACT_PRODUCT, FEED_TABLES, MART_TABLES, ROW_COUNTS
 from marketmart.session import work_dir
+from marketmart.sources.landing import IngestedLanded, file_rows, unreadable_files
 from marketmart.sources.tables import Landed
 
 LINES, FILES, DIMENSIONS = "_lines", "_files", "_dimensions"
@@ -337,12 +338,24 @@ def load_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], ROW_COUNTS)
 
 
-def build_mart_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart straight from the landed export files (`export_rows`) of a folder.
+def build_mart_from_exports(spark: SparkSession, export_rows: DataFrame, mart: str, folder: str = "export files") -> Version:
+    """Build the mart from the rows of export files, and list the files that were not read, with the reason.
 
-    Files are classified, headers found and columns resolved, the records pivoted back into
-    the landed tables, and the mart built from those; returns row counts per mart table.
+    The list is a CSV report beside the mart (`reports/unread_files`).
     """
-    from marketmart.sources.landing import IngestedLanded
-    rows, mart = Landed(spark, folder)["export_rows"], work_dir(spark, "mart-from-exports")
-    return row_counts(spark, mart, build_mart(spark, IngestedLanded(spark, rows, folder), mart, record=False))
+    version = build_mart(spark, IngestedLanded(spark, export_rows, folder), mart, record=False)
+    unreadable_files(export_rows).write.option("header", True).csv(f"{_path(mart, 'reports/unread_files')}/version={version.number}")
+    return version
+
+
+def build_mart_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart from decoded export rows; returns row counts per mart table."""
+    mart = work_dir(spark, "mart-from-exports")
+    return row_counts(spark, mart, build_mart_from_exports(spark, Landed(spark, folder)["export_rows"], mart, folder))
+
+
+def mart_from_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart from CSV files and workbooks as they were exported; returns its product lines."""
+    mart = work_dir(spark, "mart-from-files")
+    rows = materialize(file_rows(Landed(spark, folder)["export_files"]))
+    return read_mart_table(spark, mart, "fact_product", build_mart_from_exports(spark, rows, mart, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 
@@ -40,6 +40,7 @@ RAW = {
     "export_rows": StructType(_strings("file_path", "sheet") + [
         StructField("sheet_no", LongType()), StructField("row_no", LongType()),
         StructField("cells", ArrayType(StringType()))]),
+    "export_files": StructType([StructField("file_path", StringType()), StructField("content", BinaryType())]),
     "sku_master": _dimension("erp_sku", "master_sku", "product_family", "category", "flavor", "pack_size",
                              "unit_size", "case_pack", "status"),
     "sku_mapping": _dimension("platform", "platform_sku", "clean_platform_sku", "erp_sku", "master_sku", "notes"),
