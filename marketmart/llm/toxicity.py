@@ -35,6 +35,8 @@ q:ԛ r:г s:5$ѕ t:7тτ u:υ v:ѵν w:ԝω x:хχ y:уγ z:2ʐ
 STEM_LENGTHS = (4, 8)
 TOXIC = 0.3           # the score from which a document counts as toxic
 LENGTH_POWER = 0.35
+FITTED = 250_000      # labelled documents that a lexicon is learned from, about
+ENTRIES = 500_000     # terms or phrases that a lexicon may hold
 
 
 class Folding(dict):
@@ -121,7 +123,15 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(*[F.sum(c).alias(c) for c in names[1:]]))
 
 
-def _lexicon(labelled: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[str, float]:
+def _bounded(entries: DataFrame) -> list:
+    """The entries of a lexicon, which every task holds in memory; too many are an error, none is left out."""
+    rows = entries.limit(ENTRIES + 1).collect()
+    if len(rows) > ENTRIES:
+        raise ValueError(f"more than {ENTRIES} terms or phrases pass the test; learn from fewer documents")
+    return rows
+
+
+def _lexicon(labelled: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     """Stems (space first) and whole words (spaces around) with their weights, none a prefix of another.
 
     A term must be held by more toxic documents than chance explains. Its weight is the log ratio of
@@ -138,10 +148,11 @@ def _lexicon(labelled: DataFrame, toxic: int, clean: int, max_terms: int) -> dic
     weight = F.log((F.col("t_uses") + 0.5) / (toxic + 1)) - F.log((F.col("n_uses") + 0.5) / (clean + 1))
     # chance alone gives the strongest of m unconnected terms a G of about 2 ln m
     bar = 2 * math.log(1000 + 60 * (toxic + clean)) + 4
-    rows = (terms.filter(F.col("t") * clean > F.col("n") * toxic)
+    rows = _bounded(terms.filter(F.col("t") * clean > F.col("n") * toxic)
             .withColumn("g", _evidence(F.least("t", F.lit(toxic)), F.least("n", F.lit(clean)), toxic, clean)).filter(F.col("g") > bar)
             .select("term", F.least(weight, F.lit(8.0)).alias("weight"), "g").filter("weight > 1.5")
-            .orderBy(F.desc(F.round("g", 0)), F.length("term"), "term").limit(max_terms).collect())
+            .withColumn("g", F.round("g", 0)))
+    rows.sort(key=lambda r: (-r.g, len(r.term), r.term))
     kept: dict[str, float] = {}
     starts: set[str] = set()
     for r in rows:
@@ -151,7 +162,7 @@ def _lexicon(labelled: DataFrame, toxic: int, clean: int, max_terms: int) -> dic
     return kept
 
 
-def _exceptions(labelled: DataFrame, weights: dict[str, float], max_terms: int) -> dict[str, float]:
+def _exceptions(labelled: DataFrame, weights: dict[str, float]) -> dict[str, float]:
     """Two-word phrases around a term, met in at least five clean documents and no toxic one, with the weight they cancel."""
     model = _Named(weights)
 
@@ -177,9 +188,9 @@ def _exceptions(labelled: DataFrame, weights: dict[str, float], max_terms: int)
                 [pa.array(phrase), pa.array(weight, pa.float64()), pa.array(toxic, pa.int32()), pa.array(counts.values(), pa.int64())],
                 ["phrase", "weight", "toxic", "n"])
 
-    rows = (labelled.mapInArrow(run, "phrase string, weight double, toxic int, n long")
+    rows = _bounded(labelled.mapInArrow(run, "phrase string, weight double, toxic int, n long")
             .groupBy("phrase").agg(F.max("weight").alias("weight"), F.sum(F.col("toxic") * F.col("n")).alias("t"), F.sum("n").alias("n"))
-            .filter("t = 0 and n >= 5").orderBy(F.desc("n"), "phrase").limit(max_terms).collect())
+            .filter("t = 0 and n >= 5"))
     return {r.phrase: -r.weight for r in rows}
 
 
@@ -194,25 +205,27 @@ class _Named(ToxicityModel):
         return found
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_terms: int = 5000, exceptions: tuple[str, ...] = ()) -> ToxicityModel:
-    """Learn the lexicon from all documents that have a label.
+def fit(docs: DataFrame, labels: DataFrame, fitted: int = FITTED, exceptions: tuple[str, ...] = ()) -> ToxicityModel:
+    """Learn the lexicon from documents that have a label.
 
     docs: doc_id, text. labels: doc_id, toxic (0 or 1; null labels are left out). Repeated labels of
-    a document count as often as they come. At most `max_terms` terms and as many phrases are kept,
-    the strongest first. `exceptions` are further phrases known to be harmless. Without both kinds of
-    labels the lexicon is empty and every score is the share of toxic labels.
+    a document count as often as they come. With more than `fitted` labels, about as many are taken, picked by
+    a hash of doc_id; as they are few, each task holds them and no text is shuffled. `exceptions` are further
+    phrases known to be harmless. Without both kinds of labels the lexicon is empty and every score is the
+    share of toxic labels.
     """
-    labelled = (docs.select("doc_id", "text").join(
-        labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
-        .select("text", "toxic"))
+    known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, fitted / max(known.count(), 1))
+    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
     sums = labelled.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     toxic, clean = int(sums.t or 0), int(sums.n - (sums.t or 0))
     if not toxic or not clean:
         return ToxicityModel({}, 0.0, math.log((toxic + 0.5) / (clean + 0.5)) if toxic else -6.0)
-    weights = _lexicon(labelled, toxic, clean, max_terms)
+    weights = _lexicon(labelled, toxic, clean)
     if not weights:
         return ToxicityModel({}, 0.0, math.log(toxic / clean))
-    weights |= _exceptions(labelled, weights, max_terms)
+    weights |= _exceptions(labelled, weights)
     for phrase in exceptions:
         line = f" {' '.join(fold_words(phrase))} "
         weights[line] = -sum(w for entry, w in weights.items() if w > 0 and entry in line)
