@@ -29,7 +29,7 @@ from marketmart.llm.frames import slices
 SENTENCE_CUT, CLAUSE_CUT, FREE_CUT = 2, 8, 40   # penalties, in tokens of padding; a cut between documents is free
 FREE_STEP = 256                  # a run without a boundary may be cut after every so many tokens
 BLOCK_TOKENS = 1 << 20           # the stream is cut in blocks of about this size
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 500_000
 # White space as the vocabulary's patterns know it; Arrow's also holds U+001C to U+001F.
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = "[\x1c-\x1f]"
