@@ -23,7 +23,7 @@ from marketmart.llm.near_duplicates import single_groups
 
 LEAF_ROWS = 200_000     # rows of one leaf that are ranked together; larger leaves are dealt out
 BUFFERED = 500_000
-VISITS = 128            # leaves that a query meets, over all trees
+VISITS = 32             # leaves that a query meets, over all trees
 
 
 @dataclass
