@@ -404,6 +404,43 @@ def bought_together(spark, folder):
     return analysis.bought_together(fact_product(spark, folder))
 
 
+def refund_matches(spark, folder):
+    return analysis.refund_matches(_raw(spark, folder, "amazon_settlement"))
+
+
+def gmv_alerts(spark, folder):
+    return analysis.gmv_alerts(_fo(spark, folder))
+
+
+def gmv_without_double_counting(spark, folder):
+    L = Landed(spark, folder)
+    return analysis.gmv_without_double_counting(mart(spark, folder)["fact_product"], L["amazon_settlement"], L["tiktok_orders"],
+                                                L["temu_settlement"])
+
+
+def gmv_cube(spark, folder):
+    """The cube over stored cells, whose order sketches combine over any choice of months."""
+    path = f"{work_dir(spark, 'gmv')}/cells"
+    analysis.gmv_cells(mart(spark, folder)["fact_product"]).write.parquet(path)
+    return analysis.gmv_cube(spark.read.parquet(path))
+
+
+def suggest_erp_sku(spark, folder):
+    m, L = inputs(spark, folder), Landed(spark, folder)
+    unknown = (M.unknown_sku_report(mart(spark, folder)["fact_product"], m.master_dim)
+               .filter("clean_platform_sku <> ''").select("platform", "clean_platform_sku").distinct())
+    amazon, tiktok = L["amazon_settlement"], L["tiktok_orders"]
+
+    def names(rows, platform, sku, name):
+        return rows.select(F.lit(platform).alias("platform"), C.clean_sku(C.clean_text(sku)).alias("clean_platform_sku"), F.col(name).alias("name"))
+
+    sku_names = (names(amazon.filter(feeds.amazon_kept(amazon)), "Amazon", "sku", "description")
+                 .unionByName(names(tiktok.filter(feeds.tiktok_kept(tiktok)), "TikTok", "seller_sku", "product_name"))
+                 .unionByName(names(L["temu_settlement"], "Temu", "sku_code", "product_name")))
+    products = L["warehouse_products"].select(C.standardize_sku("erp_sku").alias("erp_sku"), F.col("product_name").alias("name"))
+    return analysis.suggest_erp_sku(unknown, sku_names, m.master_dim.select("erp_sku"), products, m.mapping_dim)
+
+
 def source_lineage(spark, folder):
     L = Landed(spark, folder)
     return M.source_lineage(L["amazon_settlement"], L["tiktok_orders"], L["temu_settlement"], spark,
