@@ -147,12 +147,12 @@ def _hour12(h: Column, ampm: Column) -> Column:
 def parse_timestamp(c: Column | str) -> Column:
     """Lenient wall-clock timestamp parse; a trailing zone name is dropped, never applied.
 
-    Shapes (one- or two-digit fields): `Mon d, yyyy h:mm:ss AM [ZONE]`, `M/d/yyyy h:mm:ss AM`,
+    Shapes (one- or two-digit fields): `Mon d, yyyy h:mm:ss AM ZONE`, `M/d/yyyy h:mm:ss AM`,
     `yyyy-MM-dd HH:mm:ss`, `yyyy/M/d H:mm`. Anything else gives null. The fields are read
     one by one, so the result never depends on the session time zone.
     """
     t = clean_text(c)
-    p1 = r"^([A-Za-z]{3}) +(\d{1,2}), *(\d{4}) +(\d{1,2}):(\d{1,2}):(\d{1,2}) *([AaPp][Mm])(?: +[A-Za-z]{1,6})?$"
+    p1 = r"^([A-Za-z]{3}) +(\d{1,2}), *(\d{4}) +(\d{1,2}):(\d{1,2}):(\d{1,2}) *([AaPp][Mm]) +[A-Za-z]{1,6}$"
     p2 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) +(\d{1,2}):(\d{1,2}):(\d{1,2}) *([AaPp][Mm])$"
     p3 = r"^(\d{4})-(\d{1,2})-(\d{1,2}) +(\d{1,2}):(\d{1,2}):(\d{1,2})$"
     p4 = r"^(\d{4})/(\d{1,2})/(\d{1,2}) +(\d{1,2}):(\d{1,2})$"
