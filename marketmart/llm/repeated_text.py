@@ -338,8 +338,12 @@ def _without_spans(docs: DataFrame, marks: str, into: str, by_word: bool) -> Dat
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that occurs again from all documents; a digest stands for what is left."""
+    """Remove every passage of 400 bytes or more that occurs again from all documents.
+
+    `text` is what is left; a character that was cut through shows as a replacement there, but not in the digest.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = F.col("repeats")
     return remove_repeats(docs).select("doc_id", found.n_bytes.alias("n_bytes"), found.n_removed.alias("n_removed"),
-                                       found.n_spans.alias("n_spans"), F.sha2(found.kept, 256).alias("kept_sha256"))
+                                       found.n_spans.alias("n_spans"), F.sha2(found.kept, 256).alias("kept_sha256"),
+                                       F.make_valid_utf8(found.kept.cast("string")).alias("text"))
