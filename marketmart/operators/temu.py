@@ -135,6 +135,11 @@ def _all_present(*tables: DataFrame) -> DataFrame:
     return flag
 
 
+def _spread(key: str, *row: str) -> Column:
+    """A join key whose blanks become texts that match nothing and differ by row, so that they don't meet in one task."""
+    return F.when(F.col(key) != "", F.col(key)).otherwise(F.concat(F.lit("\0"), F.xxhash64(*row).cast("string")))
+
+
 def bridge_rows(order_info: DataFrame, warehouse_orders: DataFrame, warehouse_products: DataFrame) -> DataFrame:
     """The bridge before pruning: one row per (order, batch, warehouse order, SKU), first wins.
 
@@ -160,8 +165,9 @@ def bridge_rows(order_info: DataFrame, warehouse_orders: DataFrame, warehouse_pr
           .filter(F.col("warehouse_order") != "")
           .select(F.col("warehouse_order").alias("_wp_order"), "erp_sku", "quantity",
                   F.col("source_file").alias("_wp_file"), F.col("row_no").alias("_wp_row")))
-    j = tokens.join(wo, tokens["batch_id"] == wo["reference"], "left")
-    j = j.join(wp, (j["warehouse_order"] == wp["_wp_order"]) & (j["warehouse_order"] != ""), "left")
+    row = ("_oi_file", "_oi_row", "_tok_pos")
+    j = tokens.withColumn("_key", _spread("batch_id", *row)).join(wo, F.col("_key") == F.col("reference"), "left")
+    j = j.withColumn("_key", _spread("warehouse_order", *row)).join(wp, F.col("_key") == F.col("_wp_order"), "left")
     j = j.select("order_id", "batch_id", "warehouse_order", "erp_sku", "quantity", "state", "order_date",
                  F.struct("_oi_file", "_oi_row", "_tok_pos", "_wo_file", "_wo_row", "_wp_file", "_wp_row")
                  .alias("_pos"))
