@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketmart.functions import cleaning as C
 from marketmart.operators import analysis
 from marketmart.operators import dimensions as D
-from marketmart.operators import feeds, reports as R, temu
+from marketmart.operators import feeds, forecast, reports as R, temu
 from marketmart.operators import mart as M
 from marketmart.operators.mart import MartInputs
 from marketmart.operators import relational as Rel
@@ -412,6 +412,10 @@ def gmv_alerts(spark, folder):
     return analysis.gmv_alerts(_fo(spark, folder))
 
 
+def demand_forecast(spark, folder):
+    return forecast.demand_forecast(mart(spark, folder)["product_expanded"])
+
+
 def gmv_without_double_counting(spark, folder):
     L = Landed(spark, folder)
     return analysis.gmv_without_double_counting(mart(spark, folder)["fact_product"], L["amazon_settlement"], L["tiktok_orders"],
