@@ -1,11 +1,10 @@
 """Byte-pair encoding by a deterministic automaton over tokens, and decoding by its arc labels.
 
-The automaton has a state for each token read last, and arcs labelled with tokens. It starts with an
-arc for every byte after every byte. The merge (a, b) -> ab, a small gadget, takes away the arc b
-after a and adds the arc ab, which may follow whatever a could follow then and be followed by whatever
-b could. Once all merges are applied in order of rank, exactly one path spells each word: its encoding.
-With tens of thousands of merges the full table would have billions of arcs, so whether an arc remains
-is worked out when it is first met, by taking the merges back in turn, and then kept.
+Its arcs are labelled with tokens. It starts with an arc for every byte after every byte. The merge
+(a, b) -> ab, a small gadget, takes away the arc b after a and adds the arc ab, which may follow whatever a
+could follow then and be followed by whatever b could. Once all merges are applied in order of rank, exactly
+one path spells each word: its encoding. All merges are compiled when a vocabulary is loaded; states keep the
+arcs that are missing, as ranges, and tokens with the same arcs share a state.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 from itertools import chain
 
@@ -31,80 +32,138 @@ PLAIN_CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 EXACT_CHUNKS = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 KEPT_CHUNKS = 400_000
-KEPT_ARCS = 1_000_000
 
 
 class MergeAutomaton:
-    """Tokens that may follow each other once all merges are applied, and the path that spells a word."""
+    """The merges compiled into one table of states and arcs, and the path on which it spells a word.
+
+    After a token, all tokens may follow but those in a few ranges of places. Tokens are placed so that each
+    merge closes one range: a token comes right after those that start with it, in order of rank. A merged
+    token starts with the ranges that its right part had closed when it was made.
+    """
 
     def __init__(self, tokens: dict[bytes, int], merges: list[tuple[int, int, int]]) -> None:
         """tokens: ids of all byte strings. merges: (left, right, merged) ids in order of rank."""
-        self.tokens = tokens
-        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(merges)}
-        self.made = {ab: (rank, a, b) for rank, (a, b, ab) in enumerate(merges)}
-        self.longest: dict[bytes, int] = {}  # by the first four bytes
-        for token in tokens:
-            if len(token) > 3:
-                self.longest[token[:4]] = max(len(token), self.longest.get(token[:4], 0))
-        self.arcs: dict[tuple[int, int], bool] = {}
-
-    def _follows(self, a: int, b: int) -> bool:
-        """Whether the arc b after a outlives all merges.
-
-        Goes back in time from the whole tokens. At each step the two pieces that touch are merged
-        unless either was already part of something larger; of equal merges the left one comes first.
-        """
-        never = len(self.ranks)
-        until_a = until_b = never
-        left, right = a, b
-        while True:
-            rank = self.ranks.get((left, right), never)
-            if rank < until_a and rank <= until_b and rank < never:
-                return False
-            made_left, made_right = self.made.get(left), self.made.get(right)
-            if made_left and (not made_right or made_left[0] > made_right[0]):
-                until_a, _, left = made_left
-            elif made_right:
-                until_b, right, _ = made_right
+        size = max(tokens.values()) + 1
+        longer: dict[int, list[tuple[int, int]]] = {}
+        for rank, (a, _, ab) in enumerate(merges):
+            longer.setdefault(a, []).append((rank, ab))
+        self.place, first = self._places(set(tokens.values()) - {ab for _, _, ab in merges}, longer, size)
+
+        gadgets: dict[int, list[tuple[int, int, int]]] = {}
+        for rank, (a, b, _) in enumerate(merges):
+            later = longer.get(b, [])
+            at = bisect_left(later, (rank, -1))
+            gadgets.setdefault(a, []).append((rank, first[later[at][1]] if at < len(later) else self.place[b], self.place[b] + 1))
+
+        none = np.zeros((0, 3), np.int64)
+        own = {a: np.array(ranges, np.int64) for a, ranges in gadgets.items()}
+        closed = {t: own.get(t, none) for t in tokens.values()}
+        state = list(range(size))
+        spelled = set(tokens.values())
+        for rank, (a, b, ab) in enumerate(merges):
+            before = closed[a][:np.searchsorted(closed[a][:, 0], rank)]
+            place = self.place[b]
+            if a not in spelled or b not in spelled or ((before[:, 1] <= place) & (place < before[:, 2])).any():
+                spelled.discard(ab)  # its parts never meet
+            kept = closed[b][:np.searchsorted(closed[b][:, 0], rank)]
+            if ab in own:
+                closed[ab] = np.concatenate([kept, own[ab]])
+            elif len(kept) == len(closed[b]):
+                closed[ab], state[ab] = closed[b], state[b]
             else:
-                return True
+                closed[ab] = kept
+        self._store_ranges({t: closed[t] for t in closed if state[t] == t}, np.array(state))
+        self._store_letters({label: t for label, t in tokens.items() if t in spelled})
+
+    @staticmethod
+    def _places(roots: set[int], longer: dict[int, list[tuple[int, int]]], size: int) -> tuple[list[int], list[int]]:
+        """The place of each token, and that of the first token that starts with it."""
+        place, first, n = [0] * size, [0] * size, 0
+        for root in sorted(roots):
+            first[root], open_ = n, [(root, iter(longer.get(root, ())))]
+            while open_:
+                token, rest = open_[-1]
+                _, child = next(rest, (0, None))
+                if child is None:
+                    place[token], n = n, n + 1
+                    open_.pop()
+                else:
+                    first[child] = n
+                    open_.append((child, iter(longer.get(child, ()))))
+        return place, first
+
+    def _store_ranges(self, closed: dict[int, np.ndarray], state: np.ndarray) -> None:
+        """One array with the starts and ends of the closed ranges of each state, sorted and without those inside others."""
+        size = len(state)
+        of = np.repeat(np.fromiter(closed, np.int64), [len(r) for r in closed.values()])
+        ranges = np.concatenate([np.zeros((0, 3), np.int64), *closed.values()])
+        order = np.lexsort((-ranges[:, 2], ranges[:, 1], of))
+        of, starts, ends = of[order], ranges[order, 1], ranges[order, 2]
+        reach = np.maximum.accumulate(of * (size + 1) + ends)
+        outer = np.ones(len(of), bool)
+        outer[1:] = of[1:] * (size + 1) + starts[1:] >= reach[:-1]
+        self.bounds = array("i", np.column_stack([starts[outer], ends[outer]]).astype(np.int32).tobytes())
+        begin = 2 * np.searchsorted(of[outer], np.arange(size + 1))
+        self.begin, self.end = begin[state].tolist(), begin[state + 1].tolist()
+
+    def _store_letters(self, spelled: dict[bytes, int]) -> None:
+        """Transitions by single bytes: a node is a start of a token, the longest that the bytes read last spell."""
+        self.whole, self.steps, nodes = spelled, [{}], {b"": 0}
+        for label in spelled:
+            node = 0
+            for i, byte in enumerate(label, 1):
+                if byte not in self.steps[node]:
+                    self.steps[node][byte] = nodes[label[:i]] = len(self.steps)
+                    self.steps.append({})
+                node = self.steps[node][byte]
+        if len(self.steps[0]) < 256:
+            raise ValueError("each byte must be a token")
+        self.back = [0] * len(nodes)  # the node of the longest shorter end of the bytes read
+        self.longest = [-1] * len(nodes)  # the longest token at the end of the bytes read
+        self.shorter = [-1] * len(self.place)  # the longest token at the end of another
+        for label in sorted(nodes, key=len)[1:]:
+            node, back = nodes[label], self.back[nodes[label[:-1]]]
+            if len(label) > 1:
+                while label[-1] not in self.steps[back]:
+                    back = self.back[back]
+                self.back[node] = self.steps[back][label[-1]]
+            self.longest[node] = spelled.get(label, self.longest[self.back[node]])
+            if label in spelled:
+                self.shorter[spelled[label]] = self.longest[self.back[node]]
+        self.size = [0] * len(self.place)
+        for label, token in spelled.items():
+            self.size[token] = len(label)
+
+    def follows(self, a: int, b: int) -> bool:
+        """Whether there is an arc b after a."""
+        return not bisect_right(self.bounds, self.place[b], self.begin[a], self.end[a]) & 1
 
     def encode(self, word: bytes) -> list[int]:
-        """Token ids on the one path that spells the word: the longest next token first, going back where it leads nowhere."""
-        n, arcs, tokens = len(word), self.arcs, self.tokens
-        if len(arcs) > KEPT_ARCS:
-            arcs.clear()
-        ids: list[int] = []
-        lengths: list[int] = []
-        dead: set[int] = set()
-        longest = self.longest.get
-        at, size = 0, longest(word[:4], 3)
-        while at < n:
-            size = min(size, n - at)
-            while size:
-                token = tokens.get(word[at:at + size])
-                if token is not None and at + size not in dead:
-                    if not ids:
-                        break
-                    arc = (ids[-1], token)
-                    open_ = arcs.get(arc)
-                    if open_ is None:
-                        open_ = arcs[arc] = self._follows(*arc)
-                    if open_:
-                        break
-                size -= 1
-            if size:
-                ids.append(token)
-                lengths.append(size)
-                at += size
-                size = longest(word[at:at + 4], 3)
-            else:
-                dead.add(at)
-                ids.pop()
-                size = lengths.pop()
-                at -= size
-                size -= 1
-        return ids
+        """Token ids on the one path that spells the word, which is read once from left to right.
+
+        Each start of the word has one path, too. Its last token is the one that may follow the path before it.
+        """
+        if word in self.whole:
+            return [self.whole[word]]
+        steps, longest, size, place, bounds, begin, end = self.steps, self.longest, self.size, self.place, self.bounds, self.begin, self.end
+        last, node = [0], 0
+        for at, byte in enumerate(word, 1):
+            while byte not in steps[node]:
+                node = self.back[node]
+            node = steps[node][byte]
+            token = longest[node]
+            while size[token] < at:
+                before = last[at - size[token]]
+                if not bisect_right(bounds, place[token], begin[before], end[before]) & 1:
+                    break
+                token = self.shorter[token]
+            last.append(token)
+        ids, at = [], len(word)
+        while at:
+            ids.append(last[at])
+            at -= size[last[at]]
+        return ids[::-1]
 
 
 def byte_letters() -> list[str]:

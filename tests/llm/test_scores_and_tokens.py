@@ -1,6 +1,7 @@
 """Toxicity, language identification, encoding, packing and sharding against small rows and brute force."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -126,3 +127,30 @@ def test_shards_stay_within_the_limit(spark, odd):
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
     assert [s.shard for s in sharding.directory(sharding.assign(docs, 1 << 30)).collect()] == [""]
     assert sharding.assign(docs.limit(0), 10).count() == 0
+
+
+def merged(word: bytes, merges: list[tuple[bytes, bytes]]) -> list[bytes]:
+    """Byte-pair encoding as it is defined: each merge in order of rank, from left to right."""
+    parts = [word[i:i + 1] for i in range(len(word))]
+    for pair in merges:
+        i = 0
+        while i < len(parts) - 1:
+            if (parts[i], parts[i + 1]) == pair:
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            i += 1
+    return parts
+
+
+def test_automaton_spells_words_as_the_merges_do():
+    chance = random.Random(8)
+    for _ in range(60):
+        labels, merges = [bytes([b]) for b in range(256)], []
+        while len(merges) < 25:  # made-up merges, some of which never apply
+            pair = tuple(chance.choice([b"a", b"b", b"c", *labels[256:]]) for _ in range(2))
+            if pair[0] + pair[1] not in labels:
+                merges.append(pair)
+                labels.append(pair[0] + pair[1])
+        ids = {label: i for i, label in enumerate(labels)}
+        automaton = bpe.MergeAutomaton(ids, [(ids[a], ids[b], ids[a + b]) for a, b in merges])
+        for word in [b"", *labels, *(bytes(chance.choices(b"abcd", k=chance.randrange(1, 40))) for _ in range(100))]:
+            assert [labels[i] for i in automaton.encode(word)] == merged(word, merges)
