@@ -79,7 +79,7 @@ def prefix_tree(conversations: DataFrame, vocabulary: str) -> DataFrame:
     attends, the intervals of the layout that its tokens see besides their own node, from the root on.
     `conversations` may also be the result of `paths`.
     """
-    found = conversations if "turns" in conversations.columns else paths(conversations)
+    found = conversations if conversations.columns == ["conv_id", "turns"] else paths(conversations)
     upto = F.transform("turns", lambda t, i: F.struct(
         t.key.alias("key"), F.transform(F.slice("turns", 1, i + 1), lambda s: s.key).alias("path"), F.struct(t.role.alias("role"), t.text.alias("text")).alias("turn")))
     nodes = found.select(F.inline(upto)).dropDuplicates(["key"])

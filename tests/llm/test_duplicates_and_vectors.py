@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketmart.llm import chat_tree, forest, near_duplicates, repeated_text, vector_links
@@ -188,3 +189,5 @@ def test_conversation_tree_shares_turns_and_reads_back(spark):
     assert [(t.role, t.text) for t in back[1].turns] == [("user", "hi <|im_end|>\\"), ("assistant", "a<|")]
     assert [(t.role, t.text) for t in back[2].turns][1:] == [("assistant", "b"), ("", "")]
     assert (back[1].learned, back[2].learned) == ("a<|", "b")
+    named = table.withColumn("turns", F.lit(2)).withColumn("path", F.lit("x"))
+    assert {n.key for n in chat_tree.prefix_tree(named, path).collect()} == {n.key for n in nodes}
