@@ -84,7 +84,8 @@ def prefix_tree(conversations: DataFrame, vocabulary: str) -> DataFrame:
         t.key.alias("key"), F.transform(F.slice("turns", 1, i + 1), lambda s: s.key).alias("path"), F.struct(t.role.alias("role"), t.text.alias("text")).alias("turn")))
     nodes = found.select(F.inline(upto)).dropDuplicates(["key"])
     # a path sorts before the paths that it begins, so the order of paths is depth-first
-    laid = _tokens(nodes, vocabulary).repartitionByRange("path").sortWithinPartitions("path").select("key", "path", "made.*").checkpoint()
+    ordered = nodes.repartitionByRange("path").sortWithinPartitions("path")
+    laid = _tokens(ordered, vocabulary).select("key", "path", "made.*").checkpoint()
 
     def total(batches):
         n = sum(len(b.column(0).flatten()) for b in batches)
