@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmart.llm.bpe import encoder
-from marketmart.llm.frames import add_struct
+from marketmart.llm.frames import add_struct, slices
 
 OPEN, SEPARATOR, CLOSE = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURN = re.compile(re.escape(OPEN) + "(.*?)" + re.escape(SEPARATOR) + "(.*?)" + re.escape(CLOSE), re.DOTALL)
@@ -50,25 +50,70 @@ def paths(conversations: DataFrame) -> DataFrame:
     return conversations.groupBy("conv_id").agg(chained.alias("turns"))
 
 
-def _tokens(nodes: DataFrame, vocabulary: str) -> DataFrame:
-    """Add the struct made: token ids of the turn, and which of them are under the loss mask."""
-    def make():
-        coder = encoder(vocabulary)
+def _nodes(ordered: DataFrame, vocabulary: str) -> DataFrame:
+    """One row per tree node, depth-first, from conversations in the order of their keys.
 
-        def work(turns):
-            made = []
-            for t in turns:
-                head, body = coder.encode(OPEN + t["role"] + SEPARATOR), coder.encode(t["text"])
-                ids = np.concatenate([head, body, coder.encode(CLOSE)])
-                learn = t["role"] == "assistant"
-                made.append((ids, len(head), len(head) + len(body) if learn else len(head)))
-            ids, start, stop = zip(*made) if made else ((), (), ())
-            return [pa.array(ids, pa.list_(pa.int32())), pa.array(start, pa.int32()), pa.array(stop, pa.int32())]
-        return work
+    A conversation adds the turns that the one before it lacks, so each node is encoded once. Only the
+    first conversation of a partition adds all of its turns; `_opened` tells which of them stand before.
+    """
+    fields = pa.schema([("part", pa.int32()), ("depth", pa.int32()), ("key", pa.string()), ("ids", pa.list_(pa.int32())),
+                        ("loss_from", pa.int32()), ("loss_to", pa.int32())])
 
-    fields = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("loss_from", T.IntegerType()),
-                           T.StructField("loss_to", T.IntegerType())])
-    return add_struct(nodes, "turn", "made", fields, make)
+    def run(batches):
+        coder, part, before = encoder(vocabulary), TaskContext.get().partitionId(), []
+        for batch in batches:
+            for piece in slices(batch):
+                made = []
+                for turns in piece.column("turns").to_pylist():
+                    keys = [t["key"] for t in turns]
+                    shared = next((i for i, (a, b) in enumerate(zip(before, keys)) if a != b), min(len(before), len(keys)))
+                    for depth, t in enumerate(turns[shared:], shared):
+                        head, body = coder.encode(OPEN + t["role"] + SEPARATOR), coder.encode(t["text"])
+                        stop = len(head) + len(body) if t["role"] == "assistant" else len(head)
+                        made.append((part, depth, t["key"], np.concatenate([head, body, coder.encode(CLOSE)]), len(head), stop))
+                    before = keys
+                if made:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*made), fields)], schema=fields)
+
+    return ordered.select("turns").mapInArrow(run, "part int, depth int, key string, ids array<int>, loss_from int, loss_to int")
+
+
+def _opened(nodes: DataFrame) -> dict[int, tuple[int, list]]:
+    """Per partition of `_nodes`, where its layout starts and the path (key, start, stop) that is open there.
+
+    Each partition gives only its first and its last path, about as much as a sort by range samples.
+    """
+    def ends(batches):
+        first, last, at, part = [], [], 0, None
+        for batch in batches:
+            for part, depth, key, size in zip(*(c.to_pylist() for c in batch.columns)):
+                node = {"key": key, "start": at, "stop": at + size}
+                if depth == len(first) == len(last):
+                    first.append(node)
+                last[depth:] = [node]
+                at += size
+        if last:
+            yield pa.RecordBatch.from_pylist([{"part": part, "size": at, "first": first, "last": last}])
+
+    path_type = "array<struct<key: string, start: long, stop: long>>"
+    rows = (nodes.select("part", "depth", "key", F.size("ids"))
+            .mapInArrow(ends, f"part long, size long, first {path_type}, last {path_type}").collect())
+    opened, path, at = {}, [], 0
+    for row in sorted(rows, key=lambda r: r.part):
+        opened[row.part] = at, path
+        known = {node[0]: node for node in path}
+        at -= max((node.stop for node in row.first if node.key in known), default=0)
+        path = [known.get(node.key, (node.key, at + node.start, at + node.stop)) for node in row.last]
+        at += row.size
+    return opened
+
+
+def _lay(path: list, key: str, start: int, stop: int) -> tuple:
+    """Add a node to the open path and return the intervals before it; those that touch become one."""
+    above = path[-1][1] if path else ()
+    touching = above and above[-1][1] == start
+    path.append((key, (*above[:-1], (above[-1][0], stop)) if touching else (*above, (start, stop))))
+    return above
 
 
 def prefix_tree(conversations: DataFrame, vocabulary: str) -> DataFrame:
@@ -77,53 +122,54 @@ def prefix_tree(conversations: DataFrame, vocabulary: str) -> DataFrame:
     key; ids, the node's tokens; loss_from and loss_to, the tokens of an assistant's text, as places in
     ids; start, the place of the first token in the depth-first layout; position, its position id;
     attends, the intervals of the layout that its tokens see besides their own node, from the root on.
-    `conversations` may also be the result of `paths`.
+    Ancestors that lie side by side share one interval, so a long conversation without branches has one
+    for each node. `conversations` may also be the result of `paths`.
     """
     found = conversations if conversations.columns == ["conv_id", "turns"] else paths(conversations)
-    upto = F.transform("turns", lambda t, i: F.struct(
-        t.key.alias("key"), F.transform(F.slice("turns", 1, i + 1), lambda s: s.key).alias("path"), F.struct(t.role.alias("role"), t.text.alias("text")).alias("turn")))
-    nodes = found.select(F.inline(upto)).dropDuplicates(["key"])
-    # a path sorts before the paths that it begins, so the order of paths is depth-first
-    ordered = nodes.repartitionByRange("path").sortWithinPartitions("path")
-    laid = _tokens(ordered, vocabulary).select("key", "path", "made.*").checkpoint()
-
-    def total(batches):
-        n = sum(len(b.column(0).flatten()) for b in batches)
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([n])], ["part", "n"])
-
-    sizes = dict(laid.select("ids").mapInArrow(total, "part long, n long").collect())
-    before = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[p] for p in sorted(sizes))]).tolist()))
+    # a path sorts before the paths that it begins, so the order of paths is depth-first; conv_id spreads equal ones
+    order = [F.transform("turns", lambda t: t.key), F.col("conv_id")]
+    nodes = _nodes(found.repartitionByRange(*order).sortWithinPartitions(*order), vocabulary).checkpoint()
+    opened = _opened(nodes)
 
     def place(batches):
-        at = before[TaskContext.get().partitionId()]
+        path = None
         for batch in batches:
-            lengths = np.diff(batch.column(2).offsets.to_numpy())
-            starts = at + np.cumsum(lengths) - lengths
-            at += int(lengths.sum())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts.astype(np.int64))], [*batch.schema.names, "start"])
-
-    schema = T.StructType([*laid.schema.fields, T.StructField("start", T.LongType())])
-    placed = laid.mapInArrow(place, schema).checkpoint()
-    above = (placed.select("key", F.explode(F.slice("path", F.lit(1), F.size("path") - 1)).alias("ancestor"))
-             .join(placed.select(F.col("key").alias("ancestor"), "start", (F.col("start") + F.size("ids")).alias("stop")), "ancestor")
-             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("attends")))
-    position = F.aggregate("attends", F.lit(0).cast("long"), lambda n, i: n + i.stop - i.start)
-    return (placed.drop("path").join(above, "key", "left")
-            .withColumn("attends", F.coalesce("attends", F.array().cast("array<struct<start: bigint, stop: bigint>>"))).withColumn("position", position))
+            lengths = np.diff(batch.column("ids").offsets.to_numpy()).tolist()
+            kept, starts, attends = [], [], []
+            for row, (part, depth, key, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("part", "depth", "key")), lengths)):
+                if path is None:
+                    (at, before), path = opened[part], []
+                    for node in before:
+                        _lay(path, *node)
+                if depth < len(path) and path[depth][0] == key:
+                    continue
+                del path[depth:]
+                kept.append(row)
+                starts.append(at)
+                attends.append([{"start": a, "stop": b} for a, b in _lay(path, key, at, at + n)])
+                at += n
+            rest = batch.select(["key", "ids", "loss_from", "loss_to"]).take(pa.array(kept, pa.int64()))
+            interval = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(starts, pa.int64()), pa.array(attends, pa.list_(interval))],
+                                             [*rest.schema.names, "start", "attends"])
+
+    placed = nodes.mapInArrow(place, "key string, ids array<int>, loss_from int, loss_to int, start long, attends array<struct<start: long, stop: long>>")
+    return placed.withColumn("position", F.aggregate("attends", F.lit(0).cast("long"), lambda n, i: n + i.stop - i.start))
 
 
 def read_back(tree: DataFrame, found: DataFrame, vocabulary: str) -> DataFrame:
     """(conv_id, formatted, turns, learned): the conversations as the tree holds them.
 
-    found: the result of `paths`, which names each conversation's last node. The node's intervals lead
-    to the tokens before it. turns holds the unescaped roles and texts, learned the unescaped text
-    under the loss mask.
+    found: the result of `paths`, which names each conversation's nodes. Of these, only the last and
+    those in the intervals that it attends to are read. turns holds the unescaped roles and texts,
+    learned the unescaped text under the loss mask.
     """
-    last = found.select("conv_id", F.element_at("turns", -1).key.alias("key"))
-    seen = last.join(tree.select("key", "start", "attends"), "key").select(
-        "conv_id", F.explode(F.concat(F.transform("attends", lambda i: i.start), F.array("start"))).alias("start"))
-    whole = seen.join(tree.select("start", "ids", "loss_from", "loss_to", "position"), "start").groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "ids", "loss_from", "loss_to"))).alias("nodes"))
+    named = found.select("conv_id", F.explode(F.transform("turns", lambda t: t.key)).alias("key"))
+    whole = named.join(tree, "key").groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", "start", "ids", "loss_from", "loss_to"))).alias("nodes"),
+        F.max_by(F.struct("start", "attends"), "position").alias("last"))
+    seen = F.filter("nodes", lambda n: (n.start == F.col("last.start")) | F.exists("last.attends", lambda i: (n.start >= i.start) & (n.start < i.stop)))
+    whole = whole.select("conv_id", seen.alias("nodes"))
 
     def make():
         coder = encoder(vocabulary)

@@ -191,3 +191,32 @@ def test_conversation_tree_shares_turns_and_reads_back(spark):
     assert (back[1].learned, back[2].learned) == ("a<|", "b")
     named = table.withColumn("turns", F.lit(2)).withColumn("path", F.lit("x"))
     assert {n.key for n in chat_tree.prefix_tree(named, path).collect()} == {n.key for n in nodes}
+
+
+def test_conversation_tree_over_many_partitions(spark):
+    # made-up chats of few different turns, so that they branch often; some are equal, one is very long
+    rng = random.Random(5)
+    chats = {i: [rng.choice("ab") for _ in range(rng.randint(1, 7))] for i in range(60)} | {60: ["a"] * 300, 61: ["a"] * 300}
+    rows = [(i, n, "user", text) for i, chat in chats.items() for n, text in enumerate(chat)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = chat_tree.paths(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).checkpoint()
+        tree = chat_tree.prefix_tree(found, path).checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    nodes = {n.key: n for n in tree.collect()}
+    assert tree.count() == len(nodes) == len({tuple(c[:n]) for c in chats.values() for n in range(1, len(c) + 1)})
+    laid = sorted(nodes.values(), key=lambda n: n.start)
+    assert laid[0].start == 0 and all(b.start == a.start + len(a.ids) for a, b in zip(laid, laid[1:]))
+    for r in found.collect():
+        before = set()
+        for turn in r.turns:
+            node = nodes[turn.key]
+            assert {at for i in node.attends for at in range(i.start, i.stop)} == before
+            assert node.position == len(before)
+            assert all(a.stop < b.start for a, b in zip(node.attends, node.attends[1:]))
+            before |= set(range(node.start, node.start + len(node.ids)))
+    back = {r.conv_id: [t.text for t in r.turns] for r in chat_tree.read_back(tree, found, path).collect()}
+    assert back == chats
