@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketmart import rules
 from marketmart.functions.cleaning import clean_text
@@ -24,8 +25,8 @@ from marketmart.functions.cleaning import clean_text
 # Rows per fill-down bucket: the largest window frame one task must hold.
 FILL_DOWN_BUCKET_ROWS = 1 << 17
 
-# Largest row count a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size in bytes that a dimension may have to be broadcast to every executor.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -90,10 +91,17 @@ def top_n(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Column],
 _SIZE_CHECKED: dict[int, tuple[DataFrame, DataFrame]] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking it has at most `max_rows` rows.
+def _width(df: DataFrame) -> Column:
+    """About how many bytes a row takes in a broadcast table."""
+    flat = (T.NumericType, T.BooleanType, T.DatetimeType)
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)) for f in df.schema if not isinstance(f.dataType, flat)]
+    return sum(sizes, F.lit(16 + 8 * len(df.columns)).cast("long"))
 
-    Meant for dimension tables: the table is cached, counted once (the answer is
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark `df` for broadcast only after checking that its rows take at most `max_bytes`.
+
+    Meant for dimension tables: the table is cached, measured once (the answer is
     remembered for this DataFrame object) and broadcast when small; a larger table is
     returned unmarked and joins by shuffle. Derive projections from the returned frame
     so the hint carries through them.
@@ -102,8 +110,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if hit is not None and hit[0] is df:
         return hit[1]
     cached = df if df.is_cached else df.cache()
-    n = cached.limit(max_rows + 1).count()
-    out = F.broadcast(cached) if n <= max_rows else cached
+    size = cached.agg(F.sum(_width(cached))).first()[0] or 0
+    out = F.broadcast(cached) if size <= max_bytes else cached
     _SIZE_CHECKED[id(df)] = (df, out)
     return out
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marketmart.operators.relational import fill_down, first_non_blank, join_unique, keep_first, top_n
+from marketmart.operators.relational import broadcast_if_small, fill_down, first_non_blank, join_unique, keep_first, top_n
 
 
 def test_fill_down_across_buckets(spark):
@@ -39,3 +39,13 @@ def test_top_n_ties_by_key(spark):
                                "p string, k string, v double")
     got = [tuple(r) for r in top_n(df, ["p"], [F.col("v").desc(), F.col("k")], 2).orderBy("p", "rank").collect()]
     assert got == [("a", "x", 5.0, 1), ("a", "y", 5.0, 2), ("b", "x", 2.0, 1)]
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    def planned(rows, **limit):
+        small = broadcast_if_small(spark.createDataFrame(rows, "`a.b` long, v string, w array<string>"), **limit)
+        return "strategy=broadcast" in small._jdf.queryExecution().analyzed().toString()
+
+    narrow, wide = [(i, None, ["x"]) for i in range(100)], [(i, "x" * 5000, None) for i in range(100)]
+    assert planned(narrow, max_bytes=100_000) and not planned(wide, max_bytes=100_000)
+    assert planned(wide) and planned([])
