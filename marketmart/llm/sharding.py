@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.llm.frames import free_name
+
 STEP = 16   # bits that one pass over the documents looks at
 
 
@@ -53,6 +55,37 @@ def directory(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("shard", "depth").agg(F.count("*").alias("n_docs"), F.sum("n_bytes").alias("n_bytes"))
 
 
+def locate(docs: DataFrame, shards: DataFrame) -> DataFrame:
+    """docs (doc_id, text, further columns) with the column shard, looked up in a `directory`.
+
+    The documents may be new. Where the directory has no shard for their bits, since no document had them,
+    they go to the one that splitting left empty there. An empty directory stands for one shard of all.
+    A column of docs that is named shard is replaced.
+    """
+    parts = shards.select(F.explode(F.expr("transform(sequence(0, length(shard)), n -> left(shard, n))")).alias("shard")).distinct()
+    halves = parts.filter("shard != ''").selectExpr("left(shard, length(shard) - 1) || if(endswith(shard, '0'), '1', '0') as shard")
+    every = shards.select("shard").unionByName(halves.join(parts, "shard", "left_anti")).checkpoint()
+    top = every.agg(F.min(F.length("shard"))).first()[0] or 0
+    # a shallow directory has few entries and is broadcast; a deep one spreads the documents over many keys
+    start, bits, entries = (free_name(docs, name) for name in ("start", "bits", "entries"))
+    listed = every.groupBy(F.left("shard", F.lit(top)).alias(start)).agg(F.collect_list("shard").alias(entries))
+    hashed = docs.drop("shard").withColumn(bits, F.lpad(F.bin(F.xxhash64(docs["doc_id"], docs["text"])), 64, "0"))
+    found = hashed.withColumn(start, F.left(bits, F.lit(top))).join(listed, start, "left")
+    own = F.get(F.filter(entries, lambda s: F.startswith(F.col(bits), s)), F.lit(0))
+    return found.withColumn("shard", F.coalesce(own, F.lit(""))).drop(start, bits, entries)
+
+
+def write_shards(docs: DataFrame, limit: int, path: str) -> DataFrame:
+    """Write docs with all columns to `path`, one folder `shard=s<bits>` for each shard; returns the `directory`.
+
+    `path` must not exist. The letter keeps leading zeros when the folders are read back.
+    """
+    shards = directory(assign(docs, limit)).checkpoint()
+    named = locate(docs, shards).withColumn("shard", F.concat(F.lit("s"), "shard"))
+    named.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return shards
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, for shards of at most 16 MiB of text."""
     return assign(spark.read.parquet(f"{folder}/documents.parquet"), 16 << 20)

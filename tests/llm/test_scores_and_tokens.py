@@ -154,3 +154,22 @@ def test_automaton_spells_words_as_the_merges_do():
         automaton = bpe.MergeAutomaton(ids, [(ids[a], ids[b], ids[a + b]) for a, b in merges])
         for word in [b"", *labels, *(bytes(chance.choices(b"abcd", k=chance.randrange(1, 40))) for _ in range(100))]:
             assert [labels[i] for i in automaton.encode(word)] == merged(word, merges)
+
+
+def test_written_shards_hold_all_documents_and_take_new_ones(spark, tmp_path):
+    docs = spark.range(300).selectExpr("id as doc_id", "if(id = 7, null, repeat('x', 20 + cast(id % 50 as int))) as text", "id as bits", "'old' as shard")
+    docs = docs.unionByName(docs.filter("doc_id < 3"))
+    shards = sharding.write_shards(docs, 700, str(tmp_path / "shards"))
+    read = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(tuple(r) for r in read.select("doc_id", "bits").collect()) == sorted(tuple(r) for r in docs.select("doc_id", "bits").collect())
+    assigned = {r.doc_id: "s" + r.shard for r in sharding.assign(docs, 700).collect()}
+    assert {r.doc_id: r.shard for r in read.collect()} == assigned
+
+    known = [r.shard for r in shards.collect()]
+    few = spark.createDataFrame([(s, len(s)) for s in known[::3]], "shard string, depth int")   # leaves gaps
+    new = spark.range(1000, 3000).selectExpr("id as doc_id", "'new' as text")
+    placed = {r.shard for r in sharding.locate(new, few).collect()}
+    every = sorted(placed | set(known[::3]))
+    assert not any(b.startswith(a) for a, b in zip(every, every[1:]))
+    assert sum(0.5 ** len(s) for s in every) == 1
+    assert {r.shard for r in sharding.locate(new, few.limit(0)).collect()} == {""}
