@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.components import components
 
-BANDS, ROWS = 20, 5
+SAMPLES = 100
+MISSED = 0.001        # most pairs at the least similarity that may share no band
 SKETCH_BITS = 512
 RUN_BYTES = 1 << 20
 CHUNK = 2048
@@ -94,14 +95,22 @@ def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return low
 
 
-def sketches(docs: DataFrame, width: int) -> DataFrame:
+def band_rows(level: float) -> int:
+    """How many samples make a band, for links from a similarity of `level` up; fewer find less similar pairs."""
+    for rows in (5, 4, 2, 1):
+        if (1 - level ** rows) ** (SAMPLES // rows) <= MISSED:
+            return rows
+    raise ValueError(f"{SAMPLES} samples can't find pairs with a similarity of {level}")
+
+
+def sketches(docs: DataFrame, width: int, rows: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, bands, odd) for each text; set_key is equal for equal sets, null for empty ones."""
-    samples = BANDS * ROWS
+    n_bands = SAMPLES // rows
 
     def run(batches):
-        factors = mix(np.arange(1, samples + 1, dtype=np.uint64) * ODD) | np.uint64(1)
+        factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * ODD) | np.uint64(1)
         salt = factors * ODD
-        weights = powers(BASE, ROWS)
+        weights = powers(BASE, rows)
         for batch in batches:
             sizes, keys, bands, odd = [], [], [], []
             for found in shingle_sets(batch.column(1).to_pylist(), width):
@@ -111,7 +120,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                     continue
                 low = signature(found, factors)
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()))
-                bands.append(mix((low.reshape(BANDS, ROWS) * weights).sum(1, dtype=np.uint64) + salt[:BANDS]).view(np.int64))
+                bands.append(mix((low.reshape(n_bands, rows) * weights).sum(1, dtype=np.uint64) + salt[:n_bands]).view(np.int64))
                 flips = np.bincount((mix(low + salt) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
                 odd.append(np.packbits(flips & 1).tobytes())
             yield pa.RecordBatch.from_arrays(
@@ -249,11 +258,10 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     and are kept. Rows with the same doc_id count as one document with several texts.
     """
     level = percent / 100
-    samples = BANDS * ROWS
-    apart = samples * min(1.0, 1 - level + 4.5 * math.sqrt(level * (1 - level) / samples))
+    apart = SAMPLES * min(1.0, 1 - level + 4.5 * math.sqrt(level * (1 - level) / SAMPLES))
     most_bits = int(SKETCH_BITS / 2 * (1 - math.exp(-4 * apart / SKETCH_BITS))) + 1
 
-    drawn = sketches(docs, width).checkpoint()
+    drawn = sketches(docs, width, band_rows(level)).checkpoint()
     nodes = (drawn.filter("set_key is not null and doc_id is not null").groupBy("set_key")
              .agg(F.min(F.struct("doc_id", "bands", "odd")).alias("one")).select("set_key", F.col("one.doc_id").alias("id"), "one.bands", "one.odd"))
     members = nodes.select("id", "odd", F.explode("bands").alias("bucket"))

@@ -52,6 +52,20 @@ def test_near_duplicates_against_all_pairs(spark):
     assert near_duplicates.group(docs.limit(0)).count() == 0
 
 
+def test_less_similar_documents_are_found_too(spark):
+    rng = random.Random(4)
+    texts = []
+    for i in range(150):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        texts += [" ".join(words), " ".join(words[:70] + [f"v{i}x{k}" for k in range(30)])]   # 70 of 130 words are shared
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.group(docs, 1, 50).collect()} == {i: i - i % 2 for i in range(300)}
+    assert all(r.kept for r in near_duplicates.group(docs, 1, 60).collect())
+    assert [near_duplicates.band_rows(p / 100) for p in (85, 80, 50, 10)] == [5, 5, 2, 1]
+    with pytest.raises(ValueError):
+        near_duplicates.band_rows(0.01)
+
+
 def test_repeated_passages_against_every_window(spark):
     rng = random.Random(5)
     shared = "".join(rng.choice("abcdef ") for _ in range(700))
