@@ -208,8 +208,8 @@ WAREHOUSE_PRODUCT_SHEET_HINTS = ("商品", "product")
 SOURCE_RULES = (
     ("Amazon", "Product GMV = product sales + promotional rebates; shipping revenue = shipping credits."),
     ("TikTok", "ERP SKU comes from the seller SKU, then the platform SKU mapping and the SKU master."),
-    ("Temu", "GMV includes settled and unsettled files; the SKU bridge runs order info -> warehouse order "
-             "-> product code."),
+    ("Temu", "Orders of settled and unsettled files both count towards GMV. Their ERP SKUs are the product codes of "
+             "the warehouse orders that the order info names."),
     ("Config", "Optional dimension files that are absent are left empty, never invented."),
     ("Unmatched SKU", "Lines without an ERP SKU are reported, never guessed."),
 )

@@ -67,3 +67,13 @@ def test_quarantine_round_trip(spark, small, tmp_path):
     report = mart.feed_validation_report(written)
     assert {r.issue for r in report.collect()} <= {"bad_date", "bad_money", "bad_quantity", "blank_sku",
                                                     "unknown_state"}
+
+
+def test_source_lineage_lists_each_file_once(spark):
+    def feed(*files):
+        return spark.createDataFrame([(f,) for f in files], "source_file string")
+
+    found = mart.source_lineage(feed("in/b.csv", "in/a.csv", "old/a.csv", None), feed(), feed("x; y.xlsx"), spark, "in/dims", "missing")
+    listed = {r.area: r.files for r in found.collect()}
+    assert listed == {"Amazon": "a.csv; b.csv", "TikTok": "", "Temu": "x; y.xlsx", "Config": "in/dims", "Unmatched SKU": "missing"}
+    assert found.filter("rule is null or rule = ''").count() == 0
