@@ -45,6 +45,15 @@ def test_parse_timestamp_utc_session(spark):
     assert _apply(spark, VALUES, C.parse_timestamp) == EXPECTED
 
 
+def test_timestamp_noon_midnight_and_zones(spark):
+    got = _apply(spark, ["Jan 2, 2026 12:05:06AM PMST", "1/2/2026 12:05:06 pm", "1/2/2026 0:05:06 AM", "1/2/2026 13:05:06 PM", "2026/1/2 3:04"], C.parse_timestamp)
+    assert got == [dt.datetime(2026, 1, 2, 0, 5, 6), dt.datetime(2026, 1, 2, 12, 5, 6), None, None, dt.datetime(2026, 1, 2, 3, 4)]
+
+
+def test_timestamp_matches_each_shape_at_most_twice(spark):
+    assert str(C.parse_timestamp("v")).count("{4}") == 8
+
+
 def test_parse_timestamp_other_session_zone(spark):
     # A zone with daylight saving: 2026-03-08 02:30 does not exist there, yet the wall clock is kept.
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
