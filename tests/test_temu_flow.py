@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketmart.operators import dimensions as D, feeds, mart, temu
 from marketmart.operators.mart import MartInputs
+from marketmart.sources.tables import Landed
 
 from helpers import FakeLanded, raw_table
 
@@ -96,6 +97,13 @@ def test_bridge_first_quantity_and_pruning(spark):
     assert attrs["PO-1"] == ("CA", False) and attrs["PO-4"] == ("", False) and attrs["PO-2"] == ("", True)
 
 
+def test_bridge_joins_run_once(spark, small):
+    L = Landed(spark, small)
+    bridge = temu.order_sku_bridge(L["temu_order_info"], L["warehouse_orders"], L["warehouse_products"])
+    # Readers of the pruned bridge go back to its stored rows, not to the exports.
+    assert bridge.count() > 0 and not bridge.inputFiles()
+
+
 def test_empty_warehouse_means_no_bridge(spark):
     L = _landed(spark)
     empty = spark.createDataFrame([], L["warehouse_products"].schema)
