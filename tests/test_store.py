@@ -39,6 +39,20 @@ def test_build_then_load_round_trip(spark, small):
     assert again == counts
 
 
+def test_expansion_reads_the_stored_product_fact(spark, small, monkeypatch):
+    read, write = {}, store.Draft.write
+
+    def noted(draft, name, rows, *args, **kwargs):
+        read[name] = rows.inputFiles()
+        write(draft, name, rows, *args, **kwargs)
+
+    monkeypatch.setattr(store.Draft, "write", noted)
+    store.build_mart(spark, Landed(spark, small), tempfile.mkdtemp(prefix="mm-mart-"), record=False)
+    # Its rows lie by month already, so they need not be gathered again.
+    assert any("/fact_product/version=" in f for f in read["product_expanded"])
+    assert not any("/_lines/" in f for f in read["product_expanded"])
+
+
 def test_load_builds_when_absent(spark, small):
     mart_dir = os.path.join(tempfile.mkdtemp(prefix="mm-mart-"), "mart")
     loaded = store.load_mart(spark, Landed(spark, small), mart_dir)
