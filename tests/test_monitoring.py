@@ -108,7 +108,7 @@ def test_suggestions_equal_a_comparison_of_all_names(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
-def test_changes_between_versions(spark):
+def test_changes_between_versions(spark, capsys):
     def landed(files):
         rows = [{"source_file": f, "row_no": i, "date_time": f"{day} 1:00:00 PM PDT", "type": "Order", "order_id": o, "product_sales": money}
                 for f, lines in files.items() for i, (o, day, money) in enumerate(lines)]
@@ -121,7 +121,10 @@ def test_changes_between_versions(spark):
     after = store.refresh_mart(spark, landed({"a": [("A1", may, "1"), ("A2", may, "2"), ("A3", june, "3")], "c": [("C1", may, "7")]}), mart)
     got = {r.order_id: tuple(r)[2:] for r in changes.changed_orders(spark, mart, before, after).collect()}
     assert got == {"A1": ("changed", 2, 1, 2.0, 1.0), "B1": ("removed", 1, 0, 5.0, 0.0), "C1": ("added", 0, 1, 0.0, 7.0)}
-    rows = changes.changed_rows(spark, mart, "fact_product", before, after).collect()
+    found = changes.changed_rows(spark, mart, "fact_product", before, after)
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 2  # each version is read once
+    rows = found.collect()
     assert sorted((r.order_id, r.change) for r in rows) == [("A1", "removed"), ("B1", "removed"), ("C1", "added")]
     assert changes.changed_orders(spark, mart, after, after).count() == 0
 
