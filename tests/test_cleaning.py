@@ -21,6 +21,13 @@ def test_clean_text(spark):
     assert _apply(spark, got, C.clean_text) == got
 
 
+def test_clean_text_looks_at_both_ends_of_a_named_column(spark):
+    values = ["a b", "!~", "\u3000a", "a\u00a0", "\x1fa", "a\u2028", "é a", "a é ", " ", "", None, "州"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(C.clean_text("v")).collect()]
+    assert got == ["a b", "!~", "a", "a", "a", "a", "é a", "a é", "", "", "", "州"]
+
+
 def test_parse_money(spark):
     got = _apply(spark, ["$1,234.50", "(12.50)", "￥8", "(-5)", "€5", "", None, "nan", "1e5", " 3 "],
                  lambda c: C.parse_money(c).cast("double"))

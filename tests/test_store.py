@@ -8,9 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from marketmart.operators import feeds
 from marketmart.plans import queries, store
 from marketmart.plans.queries import inputs
 from marketmart.schemas import FEED_TABLES, MART_TABLES
+from marketmart.session import METHOD_LIMIT
 from marketmart.sources.tables import Landed
 
 from conftest import rows
@@ -39,6 +41,30 @@ def test_build_then_load_round_trip(spark, small):
     assert again == counts
 
 
+def test_builds_run_in_methods_that_the_jvm_compiles(spark, small, monkeypatch):
+    name, used, write = METHOD_LIMIT[0], set(), store.Draft.write
+
+    def noted(draft, *args, **kwargs):
+        used.add(spark.conf.get(name))
+        return write(draft, *args, **kwargs)
+
+    monkeypatch.setattr(store.Draft, "write", noted)
+    before = spark.conf.get(name)
+    store.build_mart(spark, FakeLanded(spark, {}), tempfile.mkdtemp(prefix="mm-mart-"))
+    assert used == {METHOD_LIMIT[1]} and spark.conf.get(name) == before != METHOD_LIMIT[1]
+
+
+def test_mapping_texts_are_cleaned_before_the_join(spark):
+    mapping = spark.createDataFrame([("Amazon", "1", " E1 ", " "), ("Amazon", "2", None, "M2")],
+                                    "platform string, clean_platform_sku string, erp_sku string, master_sku string")
+    lines = spark.createDataFrame([("Amazon", "1", "", ""), ("Amazon", "2", " own ", ""), ("Amazon", "3", None, None)], mapping.schema)
+    mapped = feeds.map_sku(lines, mapping)
+    assert sorted(tuple(r) for r in mapped.select("erp_sku", "master_sku", "mapped").collect()) == [
+        ("", "", False), ("E1", "", True), ("own", "M2", True)]
+    after_join = mapped._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "_m_erp" in after_join and "trim(coalesce(_m_erp" not in after_join
+
+
 def test_expansion_reads_the_stored_product_fact(spark, small, monkeypatch):
     read, write = {}, store.Draft.write
 
