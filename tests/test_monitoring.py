@@ -108,6 +108,25 @@ def test_suggestions_equal_a_comparison_of_all_names(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_only_names_of_skus_in_question_are_cut_into_words(spark, monkeypatch):
+    kept, materialize = [], analysis.materialize
+    monkeypatch.setattr(analysis, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    names = spark.createDataFrame([("Amazon", "1", "red tea"), ("Amazon", "1", "red tea"), ("Amazon", "2", "green tea")],
+                                  "platform string, clean_platform_sku string, name string")
+    offered = spark.createDataFrame([("E1", "Red Tea")], "erp_sku string, name string")
+    mapping = spark.createDataFrame([], "platform string, clean_platform_sku string, erp_sku string")
+    got = analysis.suggest_erp_sku(names.filter("clean_platform_sku = '1'").select("platform", "clean_platform_sku").distinct(),
+                                   names, offered.select("erp_sku"), offered, mapping)
+    assert [tuple(r) for r in got.collect()] == [("Amazon", "1", "E1", "name", 1.0)]
+    assert [tuple(r) for r in kept[0].collect()] == [("Amazon", "1", "red tea")]
+
+
+def test_cells_that_join_to_the_same_text_are_not_copies(spark):
+    rows = spark.createDataFrame([("a", 1, "1:x", "y"), ("b", 1, "1", ":xy"), ("c", 1, None, "-"), ("d", 1, "-", None), ("e", 1, "-", None)],
+                                 "source_file string, row_no long, p string, q string")
+    assert sorted(r.source_file for r in analysis.delivered_once(rows).collect()) == ["a", "b", "c", "d"]
+
+
 def test_changes_between_versions(spark, capsys):
     def landed(files):
         rows = [{"source_file": f, "row_no": i, "date_time": f"{day} 1:00:00 PM PDT", "type": "Order", "order_id": o, "product_sales": money}
