@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,24 @@ def weighted_mean(past: Column, weight: float) -> Column:
     return F.greatest(mean, F.lit(0.0))
 
 
+def squared_errors(units: np.ndarray, ahead: int) -> list[float]:
+    """For each weight, the squared errors of forecasting up to `ahead` months after each month but the last.
+
+    units: a row for each SKU and a column for each month. The sums behind each mean are carried from month to month.
+    """
+    skus, months = units.shape
+    errors = []
+    for weight in WEIGHTS:
+        total, counted, error = np.zeros(skus), np.zeros(skus), 0.0
+        for month in range(months - 1):
+            sold = units[:, month]
+            total, counted = total * weight + sold, counted * weight + ((counted > 0) | (sold != 0))
+            guess = np.maximum(np.divide(total, counted, out=np.zeros(skus), where=counted > 0), 0.0)
+            error += float(np.square(units[:, month + 1:month + 1 + ahead] - guess[:, None]).sum())
+        errors.append(error)
+    return errors
+
+
 def best_weight(series: DataFrame, months: int, ahead: int) -> float:
     """The weight that would have forecast the first `months` months best, each from the months before it.
 
@@ -31,16 +53,17 @@ def best_weight(series: DataFrame, months: int, ahead: int) -> float:
     """
     if months < 2:
         return WEIGHTS[0]
-    cuts = series.select("units", F.explode(F.sequence(F.lit(1), F.lit(months - 1))).alias("cut"))
-    split = cuts.select(F.slice("units", F.lit(1), F.col("cut")).alias("past"),
-                        F.slice("units", F.col("cut") + 1, F.least(F.lit(ahead), F.lit(months) - F.col("cut"))).alias("next"))
-    guesses = split.select("next", *[weighted_mean(F.col("past"), w).alias(f"guess{i}") for i, w in enumerate(WEIGHTS)])
 
-    def error(guess: str) -> Column:
-        return F.sum(F.aggregate("next", F.lit(0.0), lambda total, units: total + (units - F.col(guess)) ** 2))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                units = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                yield pa.RecordBatch.from_pydict({"errors": [squared_errors(units[:, :months], ahead)]},
+                                                 pa.schema([("errors", pa.list_(pa.float64()))]))
 
-    errors = guesses.agg(*[error(f"guess{i}") for i in range(len(WEIGHTS))]).first()
-    return min(zip(errors, WEIGHTS))[1]
+    errors = series.select("units").mapInArrow(run, "errors array<double>")
+    sums = errors.agg(*[F.sum(F.get("errors", F.lit(i))) for i in range(len(WEIGHTS))]).first()
+    return min(zip(sums, WEIGHTS))[1]
 
 
 def demand_forecast(product_expanded: DataFrame, ahead: int = 3) -> DataFrame:
@@ -67,7 +90,8 @@ def demand_forecast(product_expanded: DataFrame, ahead: int = 3) -> DataFrame:
     coming = weighted_mean(F.col("units"), best_weight(series, months + ahead, ahead))
     step = F.explode(F.sequence(F.lit(1), F.lit(2 * ahead))).alias("step")
     is_test = F.col("step") <= ahead
-    return series.select("erp_sku", "units", test.alias("test"), coming.alias("coming"), step).select(
+    forecasts = series.select("erp_sku", "units", test.alias("test"), coming.alias("coming"))
+    return forecasts.select("*", step).select(
         "erp_sku", F.date_format(F.add_months(F.lit(last).cast("date"), F.col("step") - ahead), "yyyy-MM").alias("month"),
         is_test.alias("is_test"), F.when(is_test, F.get("units", F.col("step") + (months - 1))).alias("units"),
         F.when(is_test, F.col("test")).otherwise(F.col("coming")).alias("forecast"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,13 @@ def test_short_histories(spark, rows, count):
     assert sum(r.units for r in got if r.is_test) == sum(r[2] for r in rows)
 
 
+def test_weights_of_many_long_histories_are_compared_quickly(spark):
+    series = spark.range(1000).select(F.transform(F.sequence(F.lit(1), F.lit(600)), lambda i: (i % 2 * 10).cast("double")).alias("units"))
+    start = time.monotonic()
+    assert forecast.best_weight(series, 600, 3) == 0.9
+    assert time.monotonic() - start < 30
+
+
 def test_forecasts_beat_the_last_month(spark, small):
     rows = queries.demand_forecast(spark, small).filter("is_test").collect()
     start = min(r.month for r in rows)
